@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainpulse.functions.units import GENESIS
-from chainpulse.plans import audit, deals, network, prices, sectors, supply
-from chainpulse.session import configure
+from chainpulse.plans import adhoc, audit, deals, maintenance, network, prices, report, sectors, supply
+from chainpulse.session import configure, scratch_path
 from chainpulse.sources.tables import ChainTables
+from chainpulse.sources.versioned import VersionedTable
 
 
 def _tables(spark: SparkSession, base_dir: str) -> ChainTables:
@@ -27,12 +28,16 @@ def _tables(spark: SparkSession, base_dir: str) -> ChainTables:
     return ChainTables(spark, base_dir)
 
 
-def chain_now(t: ChainTables) -> int:
-    """Latest block timestamp of the export (one scalar aggregate)."""
-    v = t.block_headers.agg(F.max("timestamp")).first()[0]
+def chain_now_of(headers: DataFrame) -> int:
+    """Latest block timestamp of an export (one scalar aggregate)."""
+    v = headers.agg(F.max("timestamp")).first()[0]
     return int(v) if v is not None else 0
 
 
+def chain_now(t: ChainTables) -> int:
+    return chain_now_of(t.block_headers)
+
+
 # ------------------------------------------------------------ network
 
 def network_rb_power_distribution(spark, base_dir):
@@ -310,3 +315,75 @@ def orphan_fact_audit(spark, base_dir):
     return audit.orphan_fact_audit({n: t[n] for n in audit.FACT_TABLES}, t.block_headers)
 
 
+
+
+# ------------------------------------------------- jobs that write tables
+
+def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    return out_dir or scratch_path(spark, name)
+
+
+def price_history_ingest(spark, base_dir, out_dir: str | None = None):
+    """Parse stored payloads into one price per instant; quarantine bad payloads."""
+    t = _tables(spark, base_dir)
+    return maintenance.ingest_price_history(t.price_payloads, _out(spark, "price_history", out_dir))
+
+
+def chain_tables_validate(spark, base_dir, out_dir: str | None = None):
+    """Validate the seven chain tables; write valid and quarantined rows; summarise."""
+    configure(spark)
+    return maintenance.validate_chain_tables(spark, base_dir, _out(spark, "validated", out_dir))
+
+
+def root_time_index_build(spark, base_dir, out_dir: str | None = None):
+    """Write the per-root block time index (first time, first height, blocks)."""
+    t = _tables(spark, base_dir)
+    return maintenance.build_root_time_index(t.block_headers, _out(spark, "root_time_index", out_dir))
+
+
+def current_sector_state_merge(spark, base_dir, out_dir: str | None = None,
+                               batch_id: str = "full"):
+    """Merge the sector table into the current-sectors table under ``out_dir``."""
+    t = _tables(spark, base_dir)
+    table = VersionedTable(spark, _out(spark, "current_sectors", out_dir))
+    return maintenance.merge_sector_state(table, t.miner_sector_infos, batch_id)
+
+
+def current_deal_state_merge(spark, base_dir, out_dir: str | None = None,
+                             batch_id: str = "full"):
+    """Merge deal states and proposals into the current-deals table under ``out_dir``."""
+    t = _tables(spark, base_dir)
+    root = _out(spark, "current_deals", out_dir)
+    return maintenance.merge_deal_state(VersionedTable(spark, f"{root}/states"),
+                                        VersionedTable(spark, f"{root}/proposals"),
+                                        t.market_deal_states, t.market_deal_proposals, batch_id)
+
+
+# ------------------------------------------------------------- report
+
+def _report_tables(spark, base_dir) -> dict:
+    t = _tables(spark, base_dir)
+    t.check(report.REPORT_TABLES)        # fail before any metric if a column is missing
+    return {n: t[n] for n in report.REPORT_TABLES}
+
+
+def health_report_build(spark, base_dir, as_of: int | None = None, out_dir: str | None = None):
+    """Evaluate the fifteen dashboard metrics and write one long report table."""
+    tables = _report_tables(spark, base_dir)
+    as_of = chain_now_of(tables["block_headers"]) if as_of is None else as_of
+    path = _out(spark, "health_report", out_dir)
+    report.write_report(report.health_report(tables, as_of), path)
+    return spark.read.parquet(path).select("position", "metric", "time", "variable", "value")
+
+
+def report_result_sizes(spark, base_dir, as_of: int | None = None):
+    """Row and column counts of each dashboard metric's result."""
+    tables = _report_tables(spark, base_dir)
+    as_of = chain_now_of(tables["block_headers"]) if as_of is None else as_of
+    return report.report_result_sizes(tables, as_of)
+
+
+def ad_hoc_chain_sql(spark, base_dir, query: str | None = None):
+    """Run analyst SQL over the chain tables registered as temporary views."""
+    t = _tables(spark, base_dir)
+    return adhoc.run_sql(spark, t, query or adhoc.EXAMPLE_QUERY)

@@ -85,20 +85,22 @@ def state_counts(states: DataFrame, headers: DataFrame, grain: str, condition,
     return tl.with_time(wide, "date").select("date", name)
 
 
-def with_running_total(df: DataFrame, name: str) -> DataFrame:
-    """Adds ``<name>_cumulated`` ordered by date, the null-date group last."""
-    return (df.withColumn(f"{name}_cumulated", running_total(name, "date").cast("long"))
-            .orderBy(F.col("date").asc_nulls_last()))
+def with_running_total(df: DataFrame, name: str, ordered: bool = True) -> DataFrame:
+    """Adds ``<name>_cumulated`` over dates in order, the null-date group last."""
+    out = df.withColumn(f"{name}_cumulated", running_total(name, "date").cast("long"))
+    return out.orderBy(F.col("date").asc_nulls_last()) if ordered else out
 
 
-def number_of_terminated_deals(states: DataFrame, headers: DataFrame) -> DataFrame:
+def number_of_terminated_deals(states: DataFrame, headers: DataFrame,
+                               ordered: bool = True) -> DataFrame:
     name = "number_of_terminated_deals"
-    return with_running_total(state_counts(states, headers, "day", terminated(), name), name)
+    return with_running_total(state_counts(states, headers, "day", terminated(), name), name,
+                              ordered)
 
 
-def number_of_deals_made(states: DataFrame, headers: DataFrame) -> DataFrame:
+def number_of_deals_made(states: DataFrame, headers: DataFrame, ordered: bool = True) -> DataFrame:
     name = "number_of_deals_made"
-    return with_running_total(state_counts(states, headers, "day", made(), name), name)
+    return with_running_total(state_counts(states, headers, "day", made(), name), name, ordered)
 
 
 def hourly_deals_made(states: DataFrame, headers: DataFrame) -> DataFrame:

@@ -105,29 +105,29 @@ def qa_power_velocity_estimate(powers: DataFrame, headers: DataFrame,
 # --------------------------------------------------------------- rewards
 
 def per_epoch_reward_actual(rewards: DataFrame, headers: DataFrame,
-                            weighting: str = "block") -> DataFrame:
+                            weighting: str = "block", ordered: bool = True) -> DataFrame:
     """Mean reward paid per epoch, in tokens, ordered by time (null last)."""
     means = {"per_epoch_reward_actual": big("new_reward") / F.lit(ATTO)}
     wide = hourly_means(rewards, "state_root", headers, means, weighting)
-    return _long(wide, list(means), ordered=True)
+    return _long(wide, list(means), ordered=ordered)
 
 
 def per_epoch_reward_estimate(rewards: DataFrame, headers: DataFrame,
-                              weighting: str = "block") -> DataFrame:
+                              weighting: str = "block", ordered: bool = True) -> DataFrame:
     """Mean smoothed reward position estimate, in tokens per epoch."""
     means = {"per_epoch_reward_position_estimate":
              big("new_reward_smoothed_position_estimate") * F.lit(1.0 / Q128) / F.lit(ATTO)}
     wide = hourly_means(rewards, "state_root", headers, means, weighting)
-    return _long(wide, list(means), ordered=True)
+    return _long(wide, list(means), ordered=ordered)
 
 
 def per_epoch_reward_velocity_estimate(rewards: DataFrame, headers: DataFrame,
-                                       weighting: str = "block") -> DataFrame:
+                                       weighting: str = "block", ordered: bool = True) -> DataFrame:
     """Mean smoothed reward velocity estimate, in tokens per epoch per epoch."""
     means = {"per_epoch_reward_velocity_estimate":
              big("new_reward_smoothed_velocity_estimate") * F.lit(1.0 / Q128) / F.lit(ATTO)}
     wide = hourly_means(rewards, "state_root", headers, means, weighting)
-    return _long(wide, list(means), ordered=True)
+    return _long(wide, list(means), ordered=ordered)
 
 
 # ----------------------------------------------------------- projections
