@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainpulse.functions.units import GENESIS
-from chainpulse.plans import adhoc, audit, deals, maintenance, network, prices, report, sectors, supply
+from chainpulse.plans import (
+    adhoc, audit, deals, maintenance, network, prices, refresh, report, sectors, supply,
+)
 from chainpulse.session import configure, scratch_path
 from chainpulse.sources.tables import ChainTables
 from chainpulse.sources.versioned import VersionedTable
+from chainpulse.streaming import rollups
 
 
 def _tables(spark: SparkSession, base_dir: str) -> ChainTables:
@@ -387,3 +390,45 @@ def ad_hoc_chain_sql(spark, base_dir, query: str | None = None):
     """Run analyst SQL over the chain tables registered as temporary views."""
     t = _tables(spark, base_dir)
     return adhoc.run_sql(spark, t, query or adhoc.EXAMPLE_QUERY)
+
+
+def health_report_incremental_refresh(spark, base_dir, as_of: int | None = None,
+                                      out_dir: str | None = None):
+    """Bring the report under ``out_dir`` up to date with the tables' new files."""
+    tables = _report_tables(spark, base_dir)
+    as_of = chain_now_of(tables["block_headers"]) if as_of is None else as_of
+    return refresh.run_refresh(spark, base_dir, _out(spark, "health_report_live", out_dir), as_of)
+
+
+# ------------------------------------------------------------ streams
+
+def streaming_reward_rollup_hourly(spark, base_dir, out_dir: str | None = None, **kw):
+    """Hourly per-epoch reward maintained from reward and block streams."""
+    configure(spark)
+    return rollups.reward_rollup_hourly(spark, base_dir, _out(spark, "reward_stream", out_dir), **kw)
+
+
+def streaming_power_rollup_hourly(spark, base_dir, out_dir: str | None = None, **kw):
+    """Hourly QA power series maintained from power and block streams."""
+    configure(spark)
+    return rollups.power_rollup_hourly(spark, base_dir, _out(spark, "power_stream", out_dir), **kw)
+
+
+def streaming_deal_activity_daily(spark, base_dir, out_dir: str | None = None, **kw):
+    """Daily deal states made and terminated, maintained from deal-state and block streams."""
+    configure(spark)
+    return rollups.deal_activity_daily(spark, base_dir, _out(spark, "deal_stream", out_dir), **kw)
+
+
+def streaming_price_ingest(spark, base_dir, out_dir: str | None = None, **kw):
+    """Price payloads ingested as a stream into a de-duplicated price table."""
+    configure(spark)
+    return rollups.price_ingest(spark, base_dir, _out(spark, "price_stream", out_dir), **kw)
+
+
+def streaming_sector_onboarding_daily(spark, base_dir, out_dir: str | None = None,
+                                      genesis: int = GENESIS, **kw):
+    """Daily sector onboarding maintained from a stream of sector rows."""
+    configure(spark)
+    return rollups.sector_onboarding_daily(spark, base_dir, _out(spark, "sector_stream", out_dir),
+                                           genesis, **kw)
