@@ -43,10 +43,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{ALIASES.get(name, name)}.parquet"
 
 
+# Footer schema of each dataset already inspected in this process.  Inferring
+# it costs a Spark job per read; the file listing itself is still done on
+# every read, so files appended to a dataset are always picked up.
+_FILE_SCHEMAS: dict[str, T.StructType] = {}
+
+
+def file_schema(spark: SparkSession, path: str) -> T.StructType:
+    s = _FILE_SCHEMAS.get(path)
+    if s is None:
+        s = _FILE_SCHEMAS[path] = spark.read.parquet(path).schema
+    return s
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one chain table with its declared schema."""
     real = ALIASES.get(name, name)
-    raw = spark.read.parquet(table_path(base_dir, real))
+    path = table_path(base_dir, real)
+    raw = spark.read.schema(file_schema(spark, path)).parquet(path)
     return conform(raw, SCHEMAS[real], real)
 
 
