@@ -58,8 +58,12 @@ def block_index(headers: DataFrame, grain: str) -> DataFrame:
 
 
 def root_first_time(headers: DataFrame) -> DataFrame:
-    """``(_root, _first_ts)``: each root's earliest block timestamp (seconds)."""
-    return (headers.select("parent_state_root", "timestamp")
+    """``(_root, _first_ts)``: each root's earliest block timestamp (seconds).
+
+    Built on the same root-clustered blocks as the block index, so a plan
+    using both shuffles the headers once.
+    """
+    return (distinct_blocks(headers)
             .groupBy(F.col("parent_state_root").alias(ROOT))
             .agg(F.min("timestamp").alias(FIRST)))
 
