@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chainpulse.functions.units import GENESIS
 from chainpulse.plans import (
-    adhoc, audit, deals, maintenance, network, prices, refresh, report, sectors, supply,
+    adhoc, audit, blocks, deals, maintenance, network, prices, refresh, report, sectors, supply,
 )
 from chainpulse.session import configure, scratch_path
 from chainpulse.sources.tables import ChainTables
@@ -246,6 +246,23 @@ def deal_lifecycle_daily(spark, base_dir, genesis: int = GENESIS):
     return deals.deal_lifecycle_daily(t.market_deal_proposals, t.market_deal_states, genesis)
 
 
+def deal_price_summary_daily(spark, base_dir, genesis: int = GENESIS):
+    t = _tables(spark, base_dir)
+    return deals.deal_price_summary_daily(t.market_deal_proposals, genesis)
+
+
+# ------------------------------------------------------------- blocks
+
+def miner_block_wins_daily(spark, base_dir):
+    t = _tables(spark, base_dir)
+    return blocks.miner_block_wins_daily(t.block_headers)
+
+
+def base_fee_hourly(spark, base_dir):
+    t = _tables(spark, base_dir)
+    return blocks.base_fee_hourly(t.block_headers)
+
+
 # ------------------------------------------------------------ sectors
 
 def upcoming_sector_expiration_by_epoch(spark, base_dir, as_of: int | None = None):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainpulse.functions.units import (
-    FALSE_WORDS, GENESIS, TRUE_WORDS, epoch_date, flag_text, is_true, ts, utc_date,
+    FALSE_WORDS, GENESIS, TRUE_WORDS, big, epoch_date, flag_text, is_true, tokens, ts, utc_date,
 )
 from chainpulse.operators import timeline as tl
 from chainpulse.operators.series import running_total
@@ -205,3 +205,27 @@ def deal_lifecycle_daily(proposals: DataFrame, states: DataFrame,
     return events.groupBy("date").agg(
         F.sum("p").cast("long").alias("n_published"), F.sum("a").cast("long").alias("n_activated"),
         F.sum("s").cast("long").alias("n_slashed"))
+
+
+def deal_price_summary_daily(proposals: DataFrame, genesis: int = GENESIS) -> DataFrame:
+    """Per publication date: deal count, data size, storage price and collateral.
+
+    ``mean_price_per_gib_epoch`` is the mean over deals of the storage price per
+    epoch divided by the padded size in GiB (atto-tokens per GiB per epoch);
+    ``free_share`` is the share of deals with a zero price.  Collateral totals
+    are in tokens.  Deal ids are unique among proposals, so rows are deals.
+    """
+    gib = F.col("padded_piece_size") / F.lit(float(2 ** 30))
+    price = big("storage_price_per_epoch")
+    p = proposals.select(
+        epoch_date("height", genesis).alias("date"), "padded_piece_size",
+        F.when(gib > 0, price / gib).alias("_ppg"), (price == 0).alias("_free"),
+        tokens("provider_collateral").alias("_pc"), tokens("client_collateral").alias("_cc"))
+    return p.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_deals"),
+        F.coalesce(F.sum("padded_piece_size"), F.lit(0)).cast("long").alias("padded_bytes"),
+        F.avg("_ppg").alias("mean_price_per_gib_epoch"),
+        F.when(F.count("_free") > 0,
+               F.count(F.when(F.col("_free"), 1)) / F.count("_free")).alias("free_share"),
+        F.coalesce(F.sum("_pc"), F.lit(0.0)).alias("provider_collateral"),
+        F.coalesce(F.sum("_cc"), F.lit(0.0)).alias("client_collateral"))

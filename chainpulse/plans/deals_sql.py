@@ -116,3 +116,16 @@ SELECT date,
        COUNT(DISTINCT deal_id) FILTER (WHERE k = 's') AS n_slashed
 FROM e GROUP BY date
 """
+
+DEAL_PRICE_SUMMARY_DAILY_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM market_deal_proposals)
+SELECT {_EPOCH_DATE.format(g=GENESIS, e='height')} AS date, COUNT(*) AS n_deals,
+       CAST(COALESCE(SUM(padded_piece_size), 0) AS BIGINT) AS padded_bytes,
+       AVG(TRY_CAST(storage_price_per_epoch AS DOUBLE)
+           / NULLIF(padded_piece_size / pow(2, 30), 0)) AS mean_price_per_gib_epoch,
+       COUNT(*) FILTER (WHERE TRY_CAST(storage_price_per_epoch AS DOUBLE) = 0)
+         / COUNT(TRY_CAST(storage_price_per_epoch AS DOUBLE)) AS free_share,
+       COALESCE(SUM(TRY_CAST(provider_collateral AS DOUBLE) / 1e18), 0) AS provider_collateral,
+       COALESCE(SUM(TRY_CAST(client_collateral AS DOUBLE) / 1e18), 0) AS client_collateral
+FROM p GROUP BY 1
+"""

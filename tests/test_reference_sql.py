@@ -12,7 +12,7 @@ import pytest
 
 from chainpulse import jobs, testing
 from chainpulse.plans import (
-    audit_sql, deals_sql, network_sql, prices_sql, report_sql, sectors_sql, supply_sql,
+    audit_sql, blocks_sql, deals_sql, network_sql, prices_sql, report_sql, sectors_sql, supply_sql,
 )
 
 CASES = {
@@ -71,6 +71,9 @@ CASES = {
     "current_deal_state_merge": report_sql.CURRENT_DEAL_STATE_MERGE_SQL,
     "report_result_sizes": report_sql.REPORT_RESULT_SIZES_SQL,
     "health_report_build": report_sql.HEALTH_REPORT_BUILD_SQL,
+    "miner_block_wins_daily": blocks_sql.MINER_BLOCK_WINS_DAILY_SQL,
+    "base_fee_hourly": blocks_sql.BASE_FEE_HOURLY_SQL,
+    "deal_price_summary_daily": deals_sql.DEAL_PRICE_SUMMARY_DAILY_SQL,
 }
 
 ORDERED = {"per_epoch_reward_actual", "relative_token_distribution", "daily_token_supply_dense",
