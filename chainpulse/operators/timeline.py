@@ -50,11 +50,21 @@ def distinct_blocks(headers: DataFrame) -> DataFrame:
 
 
 def block_index(headers: DataFrame, grain: str) -> DataFrame:
-    """``(_root, _bucket, _n_blocks, _first_ts)`` per root and UTC bucket."""
-    return (distinct_blocks(headers)
-            .groupBy(F.col("parent_state_root").alias(ROOT),
-                     floor_seconds("timestamp", grain).alias(BUCKET))
-            .agg(F.count(F.lit(1)).alias(WEIGHT), F.min("timestamp").alias(FIRST)))
+    """``(_root, _bucket, _n_blocks, _first_ts)`` per root and UTC bucket.
+
+    The daily index is rolled up from the hourly one, which is still
+    clustered by root, so every grain shares one shuffle of the headers.
+    """
+    hourly = (distinct_blocks(headers)
+              .groupBy(F.col("parent_state_root").alias(ROOT),
+                       floor_seconds("timestamp", "hour").alias(BUCKET))
+              .agg(F.count(F.lit(1)).alias(WEIGHT), F.min("timestamp").alias(FIRST)))
+    if grain == "hour":
+        return hourly
+    return (hourly.groupBy(ROOT, floor_seconds(BUCKET, grain).alias(BUCKET + "_g"))
+            .agg(F.sum(WEIGHT).alias(WEIGHT), F.min(FIRST).alias(FIRST))
+            .withColumnRenamed(BUCKET + "_g", BUCKET)
+            .select(ROOT, BUCKET, WEIGHT, FIRST))
 
 
 def root_first_time(headers: DataFrame) -> DataFrame:
