@@ -92,3 +92,23 @@ class ChainTables:
         """Load (and so schema-check) every named table before any work starts."""
         for n in names:
             self[n]
+
+
+class CatalogTables(ChainTables):
+    """The chain tables as catalog tables or views (``spark.table``).
+
+    For tables registered in a metastore, or views over any source a
+    DataFrame reader supports (for example ``spark.read.jdbc`` with a
+    partition column, so that the database is read in parallel ranges).
+    """
+
+    def __init__(self, spark: SparkSession, database: str | None = None):
+        super().__init__(spark, "")
+        self.database = database
+
+    def __getitem__(self, name: str) -> DataFrame:
+        real = ALIASES.get(name, name)
+        if real not in self._cache:
+            qualified = f"{self.database}.{real}" if self.database else real
+            self._cache[real] = conform(self.spark.table(qualified), SCHEMAS[real], real)
+        return self._cache[real]

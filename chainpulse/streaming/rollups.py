@@ -25,6 +25,7 @@ from collections.abc import Callable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chainpulse.functions.units import GENESIS, utc_date
 from chainpulse.operators import incremental
@@ -56,18 +57,26 @@ class RowStore:
 
 
 def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-         available_now: bool) -> None:
+         available_now: bool, interval: str = "30 seconds") -> StreamingQuery:
+    """Start the query: drain what is available and stop, or keep running on a timer."""
     w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     q = w.start()
     if available_now:
         q.awaitTermination()
+    return q
+
+
+def _result(table: VersionedTable, query: StreamingQuery, available_now: bool, *cols):
+    """The output table after a drained run, or the running query."""
+    return table.read().select(*cols) if available_now else query
 
 
 def bucket_rollup(spark: SparkSession, base_dir: str, state_dir: str, tables: list[str],
                   compute: Callable[[Mapping[str, DataFrame]], DataFrame], grain: str,
                   time_col: str, available_now: bool = True,
-                  max_files_per_trigger: int | None = None) -> VersionedTable:
+                  max_files_per_trigger: int | None = None
+                  ) -> tuple[VersionedTable, StreamingQuery]:
     """Maintain ``compute(tables)`` from streams of the given tables."""
     store = RowStore(spark, f"{state_dir}/rows")
     out = VersionedTable(spark, f"{state_dir}/output")
@@ -89,29 +98,32 @@ def bucket_rollup(spark: SparkSession, base_dir: str, state_dir: str, tables: li
         out.commit(result, str(batch_id))
 
     streams = {n: table_stream(spark, base_dir, n, max_files_per_trigger) for n in tables}
-    _run(tagged_union(streams), process, f"{state_dir}/checkpoint", available_now)
-    return out
+    return out, _run(tagged_union(streams), process, f"{state_dir}/checkpoint", available_now)
 
 
 # ------------------------------------------------------------- the jobs
 
-def reward_rollup_hourly(spark, base_dir, state_dir, **kw) -> DataFrame:
-    """Hourly block-weighted per-epoch reward, maintained from reward and block streams."""
-    out = bucket_rollup(
+def reward_rollup_hourly(spark, base_dir, state_dir, available_now: bool = True, **kw):
+    """Hourly block-weighted per-epoch reward, maintained from reward and block streams.
+
+    With ``available_now`` (the default) the stream drains what has arrived,
+    stops, and the output table is returned; otherwise the running query is.
+    """
+    out, q = bucket_rollup(
         spark, base_dir, state_dir, ["chain_rewards", "block_headers"],
         lambda t: network.per_epoch_reward_actual(t["chain_rewards"], t["block_headers"],
                                                   ordered=False),
-        "hour", "time", **kw)
-    return out.read().select("time", "variable", "value")
+        "hour", "time", available_now=available_now, **kw)
+    return _result(out, q, available_now, "time", "variable", "value")
 
 
-def power_rollup_hourly(spark, base_dir, state_dir, **kw) -> DataFrame:
+def power_rollup_hourly(spark, base_dir, state_dir, available_now: bool = True, **kw):
     """Hourly quality-adjusted power series, maintained from power and block streams."""
-    out = bucket_rollup(
+    out, q = bucket_rollup(
         spark, base_dir, state_dir, ["chain_powers", "block_headers"],
         lambda t: network.absolute_qa_power_distribution(t["chain_powers"], t["block_headers"]),
-        "hour", "time", **kw)
-    return out.read().select("time", "variable", "value")
+        "hour", "time", available_now=available_now, **kw)
+    return _result(out, q, available_now, "time", "variable", "value")
 
 
 def _day(c):
@@ -129,12 +141,12 @@ def _deal_activity(t: Mapping[str, DataFrame]) -> DataFrame:
                     F.coalesce(x["deals_terminated"], F.lit(0)).cast("long").alias("deals_terminated"))
 
 
-def deal_activity_daily(spark, base_dir, state_dir, **kw) -> DataFrame:
+def deal_activity_daily(spark, base_dir, state_dir, available_now: bool = True, **kw):
     """Daily block-weighted counts of deal states made and terminated, from streams."""
-    out = bucket_rollup(spark, base_dir, state_dir, ["market_deal_states", "block_headers"],
-                        _deal_activity, "day", "time", **kw)
-    return out.read().select(utc_date(F.unix_seconds("time")).alias("day"), "deals_made",
-                             "deals_terminated")
+    out, q = bucket_rollup(spark, base_dir, state_dir, ["market_deal_states", "block_headers"],
+                           _deal_activity, "day", "time", available_now=available_now, **kw)
+    return _result(out, q, available_now, utc_date(F.unix_seconds("time")).alias("day"),
+                   "deals_made", "deals_terminated")
 
 
 def price_ingest(spark, base_dir, state_dir, available_now: bool = True,
@@ -158,8 +170,8 @@ def price_ingest(spark, base_dir, state_dir, available_now: bool = True,
         prices.commit(merged, str(batch_id))
 
     stream = table_stream(spark, base_dir, "price_payloads", max_files_per_trigger)
-    _run(stream, process, f"{state_dir}/checkpoint", available_now)
-    return prices.read().select("timestamp", "price", "payload_id")
+    q = _run(stream, process, f"{state_dir}/checkpoint", available_now)
+    return _result(prices, q, available_now, "timestamp", "price", "payload_id")
 
 
 def sector_onboarding_daily(spark, base_dir, state_dir, genesis: int = GENESIS,
@@ -193,5 +205,5 @@ def sector_onboarding_daily(spark, base_dir, state_dir, genesis: int = GENESIS,
         out.commit(sec.onboarding_from_first(per_sector, genesis), bid)
 
     stream = table_stream(spark, base_dir, "miner_sector_infos", max_files_per_trigger)
-    _run(stream, process, f"{state_dir}/checkpoint", available_now)
-    return out.read().select("date", "n_sectors", "new_gib", "pledge", "n_verified")
+    q = _run(stream, process, f"{state_dir}/checkpoint", available_now)
+    return _result(out, q, available_now, "date", "n_sectors", "new_gib", "pledge", "n_verified")
