@@ -30,8 +30,8 @@ def ingest_price_history(payloads: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = payloads.sparkSession
     parsed = parse_payloads(payloads)
-    quarantine(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    latest_prices(samples_of(parsed)).write.mode("overwrite").parquet(f"{out_dir}/prices")
+    quarantine(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    latest_prices(samples_of(parsed)).write.mode("errorifexists").parquet(f"{out_dir}/prices")
     return spark.read.parquet(f"{out_dir}/prices")
 
 
@@ -56,7 +56,7 @@ def validate_chain_tables(spark: SparkSession, base_dir: str, out_dir: str,
         out = tagged.select(
             *df.columns, F.lit(n).alias("table_name"), "failed_column",
             F.when(F.col("failed_column").isNull(), "valid").otherwise("quarantine").alias("status"))
-        out.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/{n}")
+        out.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/{n}")
         written = spark.read.parquet(f"{out_dir}/{n}")
         summaries.append(audit.validation_summary(written.select(*df.columns, "failed_column"), n))
     return reduce(DataFrame.unionByName, summaries)
@@ -64,7 +64,7 @@ def validate_chain_tables(spark: SparkSession, base_dir: str, out_dir: str,
 
 def build_root_time_index(headers: DataFrame, out_dir: str) -> DataFrame:
     """Write the per-root block time index and return it as read back."""
-    audit.root_time_index(headers).write.mode("overwrite").parquet(out_dir)
+    audit.root_time_index(headers).write.mode("errorifexists").parquet(out_dir)
     return headers.sparkSession.read.parquet(out_dir)
 
 

@@ -129,5 +129,5 @@ def report_result_sizes(tables: Tables, as_of: int) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write the report partitioned by metric (replacing what is there)."""
-    report.write.mode("overwrite").partitionBy("metric").parquet(path)
+    """Write the report partitioned by metric into a new folder."""
+    report.write.mode("errorifexists").partitionBy("metric").parquet(path)

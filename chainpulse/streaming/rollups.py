@@ -3,8 +3,8 @@
 Every job reads its input tables as file streams, tags and unions them into
 one stream, and handles each micro-batch in ``foreachBatch``:
 
-1. the batch's rows are written to a per-table row store, one folder per
-   batch id (overwritten if the batch is replayed, so a replay adds nothing);
+1. the batch's rows are appended to a per-table row store, one folder per
+   batch id (a replayed batch appends copies, which reading drops);
 2. the roots the batch mentions are "touched", and only the buckets those
    roots can change are recomputed from the stores
    (``chainpulse.operators.incremental``), so a late block moves its root's
@@ -38,14 +38,18 @@ from chainpulse.streaming.sources import split, table_stream, tagged_union
 
 
 class RowStore:
-    """Append-only, batch-partitioned copies of the rows a stream has delivered."""
+    """Append-only, batch-partitioned copies of the rows a stream has delivered.
+
+    A replayed batch appends its rows again; readers drop exact repeats, so
+    the copies change nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
     def put(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{name}/batch={batch_id}")
+        rows.write.mode("append").parquet(f"{self.path}/{name}/batch={batch_id}")
 
     def rows(self, name: str) -> DataFrame:
         schema = SCHEMAS[name]
@@ -159,7 +163,7 @@ def price_ingest(spark, base_dir, state_dir, available_now: bool = True,
         if str(batch_id) in prices.applied():
             return
         parsed = parse_payloads(batch.select(*SCHEMAS["price_payloads"].fieldNames()))
-        quarantine(parsed).write.mode("overwrite").parquet(f"{qpath}/batch={batch_id}")
+        quarantine(parsed).write.mode("append").parquet(f"{qpath}/batch={batch_id}")
         new = samples_of(parsed).where(F.col("price").isNotNull() & F.col("timestamp").isNotNull())
         rows = new.select("timestamp", "price", "payload_id", "fetched_at")
         cur = prices.read()
