@@ -18,6 +18,7 @@ from chainpulse.functions.units import (
     safe_ratio, ts,
 )
 from chainpulse.operators import timeline as tl
+from chainpulse.operators.quantiles import exact_percentiles
 from chainpulse.operators.series import to_long
 
 
@@ -206,27 +207,28 @@ def _weighted_projection_values(rewards: DataFrame, powers: DataFrame, headers:
 
 
 def projection_distribution_hourly(rewards: DataFrame, powers: DataFrame,
-                                   headers: DataFrame) -> DataFrame:
+                                   headers: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact five-number summary per hour of both projections.
 
-    A root's k blocks in an hour give k equal values, so the per-root value
-    enters ``percentile`` with frequency k instead of being replicated.  The
-    aggregation buffer holds the distinct values of one hour, which the 30 s
-    epoch bounds (about 120 roots an hour).
+    A root's k blocks in an hour give k equal values, so each per-root value
+    carries weight k instead of being replicated.  Percentiles are exact
+    (``chainpulse.operators.quantiles``): a sketch brackets each target rank
+    and only the values inside the bracket are ranked, so neither an hour nor
+    the null-time group is ever held whole in one task.
     """
     parts = []
     for name in PROJECTIONS:
-        v = _weighted_projection_values(rewards, powers, headers, name)
-        n = F.sum(F.when(F.col("value").isNotNull(), F.col(tl.WEIGHT)).otherwise(0))
-        pct = F.percentile(F.col("value"), [0.25, 0.5, 0.75], F.col(tl.WEIGHT))
-        agg = (v.groupBy(tl.BUCKET)
-               .agg(F.min(tl.FIRST).alias(tl.FIRST), n.cast("long").alias("n_values"),
-                    F.min("value").alias("min_value"), pct.alias("_q"),
-                    F.max("value").alias("max_value")))
-        parts.append(agg.select(
-            F.lit(name).alias("projection"), ts(tl.FIRST).alias("time"), "n_values",
-            "min_value", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-            F.col("_q")[2].alias("q3"), "max_value"))
+        v = _weighted_projection_values(rewards, powers, headers, name).withColumns({
+            "_kb": F.coalesce(F.col(tl.BUCKET), F.lit(0)),
+            "_kn": F.col(tl.BUCKET).isNull()})
+        groups = v.groupBy("_kb", "_kn").agg(F.min(tl.FIRST).alias(tl.FIRST))
+        q = exact_percentiles(v, ["_kb", "_kn"], "value", tl.WEIGHT, [0.25, 0.5, 0.75], accuracy)
+        out = groups.join(q, ["_kb", "_kn"], "left")
+        parts.append(out.select(
+            F.lit(name).alias("projection"), ts(tl.FIRST).alias("time"),
+            F.coalesce(F.col("n_values"), F.lit(0)).cast("long").alias("n_values"),
+            "min_value", F.col("p0").alias("q1"), F.col("p1").alias("median"),
+            F.col("p2").alias("q3"), "max_value"))
     return parts[0].unionByName(parts[1])
 
 
