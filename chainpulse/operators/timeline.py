@@ -37,23 +37,23 @@ FIRST = "_first_ts"
 
 
 def distinct_blocks(headers: DataFrame) -> DataFrame:
-    """Blocks with exact repeats removed, clustered by ``parent_state_root``.
+    """Blocks with exact repeats removed.
 
     Rows equal in ``cid`` are copies of one block, so de-duplicating on the
     columns the metrics use is the same as de-duplicating whole rows, while
-    the wide text columns are never read.  Shuffling once on the root serves
-    both the de-duplication and every later per-root aggregate, and a root
-    holds only the few blocks of one epoch, so the key cannot be hot.
+    the wide text columns are never read.  The de-duplication is hashed on
+    the whole block and combined map-side, so a root with very many blocks
+    (or a block repeated very often) is spread over many tasks; the per-root
+    aggregates that follow combine map-side too.
     """
-    return (headers.select("cid", "parent_state_root", "timestamp", "height")
-            .repartition("parent_state_root").dropDuplicates())
+    return headers.select("cid", "parent_state_root", "timestamp", "height").dropDuplicates()
 
 
 def block_index(headers: DataFrame, grain: str) -> DataFrame:
     """``(_root, _bucket, _n_blocks, _first_ts)`` per root and UTC bucket.
 
-    The daily index is rolled up from the hourly one, which is still
-    clustered by root, so every grain shares one shuffle of the headers.
+    The daily index is rolled up from the hourly one (a small aggregate of an
+    aggregate), so every grain shares the same de-duplicated header shuffle.
     """
     hourly = (distinct_blocks(headers)
               .groupBy(F.col("parent_state_root").alias(ROOT),
@@ -68,11 +68,7 @@ def block_index(headers: DataFrame, grain: str) -> DataFrame:
 
 
 def root_first_time(headers: DataFrame) -> DataFrame:
-    """``(_root, _first_ts)``: each root's earliest block timestamp (seconds).
-
-    Built on the same root-clustered blocks as the block index, so a plan
-    using both shuffles the headers once.
-    """
+    """``(_root, _first_ts)``: each root's earliest block timestamp (seconds)."""
     return (distinct_blocks(headers)
             .groupBy(F.col("parent_state_root").alias(ROOT))
             .agg(F.min("timestamp").alias(FIRST)))

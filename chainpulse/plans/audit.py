@@ -24,9 +24,7 @@ def header_fanout_profile(headers: DataFrame) -> DataFrame:
     """Per UTC hour: blocks, roots, the largest blocks-per-root, and multi-height roots.
 
     A multi-height root has blocks at more than one height anywhere in the
-    table and is counted in the hour of its earliest block.  The distinct
-    blocks are clustered by root, so the per-(root, hour) and per-root
-    aggregates below need no further shuffle.
+    table and is counted in the hour of its earliest block.
     """
     b = tl.distinct_blocks(headers).withColumn("_h", floor_seconds("timestamp", "hour"))
     # After de-duplication each cid occurs once (rows equal in cid are copies).
