@@ -1,9 +1,9 @@
-"""Analyst SQL over the chain tables, as the notebooks run ad hoc queries.
+"""Analyst SQL over the chain tables, for ad hoc questions next to the fixed metrics.
 
 The tables are registered as temporary views under their own names (plus
 ``sector_info``, the older name of the sector table) and the statement runs
 in Spark SQL, so it is planned by Catalyst like any other job.  Spark's
-dialect differs from the dashboard's database in a few places: use
+dialect differs from PostgreSQL's in a few places: use
 ``pow(2, -50)`` rather than ``2^(-50)`` (``^`` is XOR in Spark), ``div`` for
 integer division, ``try_cast(x AS DOUBLE)`` for wide number text, and
 ``NULLS LAST`` where the order of nulls matters.
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainpulse.sources.schemas import ALIASES, SCHEMAS
 
-# An example analyst query: hourly block-weighted deal-state activity, the
-# notebook's "deals made per hour" written in Spark SQL.
+# An example analyst query: hourly deal-state activity, counting state rows
+# (once per block of their root) and distinct deals, written in Spark SQL.
 EXAMPLE_QUERY = """
 SELECT date_trunc('HOUR', timestamp_seconds(bh.timestamp)) AS hour,
        count(s.deal_id) AS state_rows,

@@ -184,9 +184,9 @@ def fault_fee_components(rewards: DataFrame, headers: DataFrame,
                          powers: DataFrame | None = None) -> DataFrame:
     """One row per reward row and distinct block: raw position and velocity term.
 
-    Values stay Q.128-scaled atto-token amounts.  The power join of the
-    notebook contributes no column and, power being unique per root, no
-    rows, so it is left out of the plan.
+    Values stay Q.128-scaled atto-token amounts.  Joining the power row of
+    the block's root would contribute no column and, power being unique per
+    root, no rows, so it is left out of the plan.
     """
     facts = rewards.select(
         "state_root",
