@@ -53,18 +53,14 @@ def _long(wide: DataFrame, names: list[str], ordered: bool) -> DataFrame:
 
 # ----------------------------------------------------------------- power
 
-def network_rb_power_distribution(powers: DataFrame, headers: DataFrame,
-                                  weighting: str = "block") -> DataFrame:
-    """Mean raw-byte power and raw bytes committed per hour, in PiB."""
-    means = {
+def rb_power_means() -> dict[str, Column]:
+    return {
         "total_power": big("total_raw_bytes_power") * F.lit(1.0 / PIB),
         "total_committed": big("total_raw_bytes_committed") * F.lit(1.0 / PIB),
     }
-    wide = hourly_means(powers, "state_root", headers, means, weighting)
-    return _long(wide, list(means), ordered=False)
 
 
-def _qa_means() -> dict[str, Column]:
+def qa_power_means() -> dict[str, Column]:
     return {
         "total_power": big("total_qa_bytes_power") * F.lit(1.0 / PIB),
         "total_committed": big("total_qa_bytes_committed") * F.lit(1.0 / PIB),
@@ -72,12 +68,31 @@ def _qa_means() -> dict[str, Column]:
     }
 
 
+def relative_qa_means() -> dict[str, Column]:
+    """Per-copy ratios to QA power; null when the power is zero."""
+    q = big("total_qa_bytes_power")
+    return {
+        "total_committed": safe_ratio(big("total_qa_bytes_committed"), q),
+        "position_estimate": safe_ratio(big("qa_smoothed_position_estimate") * F.lit(1.0 / Q128), q),
+    }
+
+
+def velocity_means() -> dict[str, Column]:
+    return {"velocity_estimate": big("qa_smoothed_velocity_estimate") * F.lit(1.0 / (Q128 * PIB))}
+
+
+def network_rb_power_distribution(powers: DataFrame, headers: DataFrame,
+                                  weighting: str = "block") -> DataFrame:
+    """Mean raw-byte power and raw bytes committed per hour, in PiB."""
+    means = rb_power_means()
+    return _long(hourly_means(powers, "state_root", headers, means, weighting), list(means), False)
+
+
 def absolute_qa_power_distribution(powers: DataFrame, headers: DataFrame,
                                    weighting: str = "block") -> DataFrame:
     """Mean quality-adjusted power, committed power and position estimate, in PiB."""
-    means = _qa_means()
-    wide = hourly_means(powers, "state_root", headers, means, weighting)
-    return _long(wide, list(means), ordered=False)
+    means = qa_power_means()
+    return _long(hourly_means(powers, "state_root", headers, means, weighting), list(means), False)
 
 
 def relative_qa_power_distribution(powers: DataFrame, headers: DataFrame,
@@ -86,49 +101,49 @@ def relative_qa_power_distribution(powers: DataFrame, headers: DataFrame,
 
     Means of ratios, not ratios of means; a zero power gives a null ratio.
     """
-    q = big("total_qa_bytes_power")
-    means = {
-        "total_committed": safe_ratio(big("total_qa_bytes_committed"), q),
-        "position_estimate": safe_ratio(big("qa_smoothed_position_estimate") * F.lit(1.0 / Q128), q),
-    }
-    wide = hourly_means(powers, "state_root", headers, means, weighting)
-    return _long(wide, list(means), ordered=False)
+    means = relative_qa_means()
+    return _long(hourly_means(powers, "state_root", headers, means, weighting), list(means), False)
 
 
 def qa_power_velocity_estimate(powers: DataFrame, headers: DataFrame,
                                weighting: str = "block") -> DataFrame:
     """Mean smoothed QA-power velocity per hour, in PiB per epoch."""
-    means = {"velocity_estimate": big("qa_smoothed_velocity_estimate") * F.lit(1.0 / (Q128 * PIB))}
-    wide = hourly_means(powers, "state_root", headers, means, weighting)
-    return _long(wide, list(means), ordered=False)
+    means = velocity_means()
+    return _long(hourly_means(powers, "state_root", headers, means, weighting), list(means), False)
 
 
 # --------------------------------------------------------------- rewards
 
+def reward_means(kind: str) -> dict[str, Column]:
+    """The per-epoch reward measure: ``actual``, ``estimate`` or ``velocity``."""
+    if kind == "actual":
+        return {"per_epoch_reward_actual": big("new_reward") / F.lit(ATTO)}
+    col = {"estimate": "new_reward_smoothed_position_estimate",
+           "velocity": "new_reward_smoothed_velocity_estimate"}[kind]
+    name = {"estimate": "per_epoch_reward_position_estimate",
+            "velocity": "per_epoch_reward_velocity_estimate"}[kind]
+    return {name: big(col) * F.lit(1.0 / Q128) / F.lit(ATTO)}
+
+
 def per_epoch_reward_actual(rewards: DataFrame, headers: DataFrame,
                             weighting: str = "block", ordered: bool = True) -> DataFrame:
     """Mean reward paid per epoch, in tokens, ordered by time (null last)."""
-    means = {"per_epoch_reward_actual": big("new_reward") / F.lit(ATTO)}
-    wide = hourly_means(rewards, "state_root", headers, means, weighting)
-    return _long(wide, list(means), ordered=ordered)
+    means = reward_means("actual")
+    return _long(hourly_means(rewards, "state_root", headers, means, weighting), list(means), ordered)
 
 
 def per_epoch_reward_estimate(rewards: DataFrame, headers: DataFrame,
                               weighting: str = "block", ordered: bool = True) -> DataFrame:
     """Mean smoothed reward position estimate, in tokens per epoch."""
-    means = {"per_epoch_reward_position_estimate":
-             big("new_reward_smoothed_position_estimate") * F.lit(1.0 / Q128) / F.lit(ATTO)}
-    wide = hourly_means(rewards, "state_root", headers, means, weighting)
-    return _long(wide, list(means), ordered=ordered)
+    means = reward_means("estimate")
+    return _long(hourly_means(rewards, "state_root", headers, means, weighting), list(means), ordered)
 
 
 def per_epoch_reward_velocity_estimate(rewards: DataFrame, headers: DataFrame,
                                        weighting: str = "block", ordered: bool = True) -> DataFrame:
     """Mean smoothed reward velocity estimate, in tokens per epoch per epoch."""
-    means = {"per_epoch_reward_velocity_estimate":
-             big("new_reward_smoothed_velocity_estimate") * F.lit(1.0 / Q128) / F.lit(ATTO)}
-    wide = hourly_means(rewards, "state_root", headers, means, weighting)
-    return _long(wide, list(means), ordered=ordered)
+    means = reward_means("velocity")
+    return _long(hourly_means(rewards, "state_root", headers, means, weighting), list(means), ordered)
 
 
 # ----------------------------------------------------------- projections
