@@ -127,7 +127,7 @@ REQUIRED_FIELDS = {
 
 # Columns that identify a row; rows equal in these are copies of one another.
 IDENTITY_COLUMNS = {
-    "block_headers": ["cid"],
+    "block_headers": ["parent_state_root", "cid"],
     "chain_economics": ["parent_state_root"],
     "chain_powers": ["state_root"],
     "chain_rewards": ["state_root"],
