@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainpulse.sources.schemas import ALIASES, SCHEMAS
 
-# An example analyst query: hourly deal-state activity, counting state rows
-# (once per block of their root) and distinct deals, written in Spark SQL.
+# An example analyst query: hourly deal-state activity, counting distinct
+# state rows (once per block of their root) and distinct deals.
 EXAMPLE_QUERY = """
 SELECT date_trunc('HOUR', timestamp_seconds(bh.timestamp)) AS hour,
        count(s.deal_id) AS state_rows,
        count(DISTINCT s.deal_id) AS deals,
        min(timestamp_seconds(bh.timestamp)) AS first_block
-FROM market_deal_states s
+FROM (SELECT DISTINCT * FROM market_deal_states) s
 LEFT JOIN (SELECT DISTINCT cid, parent_state_root, timestamp FROM block_headers) bh
   ON bh.parent_state_root = s.state_root
 WHERE s.last_update_epoch > 0

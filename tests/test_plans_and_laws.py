@@ -110,3 +110,22 @@ def test_approximations_within_stated_error(spark, sf001):
         for a, b in ((r.q1, e.q1), (r.median, e.median), (r.q3, e.q3)):
             assert e.min_value <= a <= e.max_value
             assert a == pytest.approx(b, rel=0.01)
+
+
+def test_repeating_every_block_doubles_counts(spark, sf001):
+    t = ChainTables(spark, sf001)
+    h = t.block_headers
+    doubled = h.unionByName(h.withColumn("cid", F.concat("cid", F.lit("-copy"))))
+    from chainpulse.plans import deals
+    a = {r.date: r.number_of_deals_made for r in deals.hourly_deals_made(t.market_deal_states, h).collect()}
+    b = {r.date: r.number_of_deals_made
+         for r in deals.hourly_deals_made(t.market_deal_states, doubled).collect()}
+    assert {k: (v if k is None else 2 * v) for k, v in a.items()} == b
+
+
+def test_ad_hoc_sql_agrees_with_the_hourly_job(spark, sf001):
+    adhoc = jobs.ad_hoc_chain_sql(spark, sf001)
+    hourly = jobs.hourly_deals_made(spark, sf001)
+    a = sorted((r.first_block, r.state_rows) for r in adhoc.where("hour IS NOT NULL").collect())
+    b = sorted((r.date, r.number_of_deals_made) for r in hourly.where("date IS NOT NULL").collect())
+    assert a == b
