@@ -17,6 +17,13 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Static settings worth giving when the session is created (they cannot be
+# changed later): capturing the Python call site of every Column function
+# roughly doubles the driver time to build a plan and only enriches errors.
+AT_STARTUP = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings above to a running session."""
