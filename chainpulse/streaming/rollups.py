@@ -3,8 +3,8 @@
 Every job reads its input tables as file streams, tags and unions them into
 one stream, and handles each micro-batch in ``foreachBatch``:
 
-1. the batch's rows are appended to a per-table row store, one folder per
-   batch id (a replayed batch appends copies, which reading drops);
+1. the batch's rows that are not stored yet are appended to a per-table row
+   store, one folder per batch id (a replayed batch appends nothing);
 2. the roots the batch mentions are "touched", and only the buckets those
    roots can change are recomputed from the stores
    (``chainpulse.operators.incremental``), so a late block moves its root's
@@ -14,7 +14,7 @@ one stream, and handles each micro-batch in ``foreachBatch``:
 
 Stream progress lives in the checkpoint folder, so a stop at any point
 resumes with the first uncommitted batch: no row is lost or counted twice.
-Exact repeats are removed when the stores are read.  Nothing is dropped for
+Exact repeats are removed when rows are stored.  Nothing is dropped for
 lateness: there is no watermark, because every late row must count in full.
 """
 
@@ -40,24 +40,42 @@ from chainpulse.streaming.sources import split, table_stream, tagged_union
 class RowStore:
     """Append-only, batch-partitioned copies of the rows a stream has delivered.
 
-    A replayed batch appends its rows again; readers drop exact repeats, so
-    the copies change nothing.
+    Rows are de-duplicated when they are stored: a batch keeps only rows
+    whose identity is not yet stored, checked against the stored rows of the
+    batch's own roots (a broadcast semi-join of the few touched roots, not a
+    shuffle of the store).  Reading therefore needs no de-duplication.  A
+    replayed batch finds its rows already stored and appends nothing; a batch
+    that failed before its write committed left no files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def put(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("append").parquet(f"{self.path}/{name}/batch={batch_id}")
-
-    def rows(self, name: str) -> DataFrame:
+    def _stored(self, name: str) -> DataFrame | None:
         schema = SCHEMAS[name]
         try:
             df = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return df.select(*schema.fieldNames()).dropDuplicates(IDENTITY_COLUMNS[name])
+            return None
+        return df.select(*schema.fieldNames())
+
+    def put(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch that are not stored yet."""
+        keys = IDENTITY_COLUMNS[name]
+        root = ROOT_COLUMN[name]
+        rows = rows.dropDuplicates(keys)
+        stored = self._stored(name)
+        if stored is not None:
+            roots = rows.select(F.col(root).alias("_tr")).distinct()
+            mine = stored.join(roots, stored[root].eqNullSafe(roots["_tr"]), "left_semi")
+            cond = [rows[k].eqNullSafe(mine[k]) for k in keys]
+            rows = rows.join(mine.select(*keys), cond, "left_anti")
+        rows.write.mode("append").parquet(f"{self.path}/{name}/batch={batch_id}")
+
+    def rows(self, name: str) -> DataFrame:
+        stored = self._stored(name)
+        return stored if stored is not None else self.spark.createDataFrame([], SCHEMAS[name])
 
 
 def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
