@@ -44,99 +44,99 @@ def chain_now(t: ChainTables) -> int:
 
 # ------------------------------------------------------------ network
 
-def network_rb_power_distribution(spark, base_dir):
+def network_rb_power_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly block-weighted mean raw-byte power and raw bytes committed, in PiB."""
     t = _tables(spark, base_dir)
     return network.network_rb_power_distribution(t.chain_powers, t.block_headers)
 
 
-def absolute_qa_power_distribution(spark, base_dir):
+def absolute_qa_power_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly block-weighted mean QA power, QA committed and smoothed position, in PiB."""
     t = _tables(spark, base_dir)
     return network.absolute_qa_power_distribution(t.chain_powers, t.block_headers)
 
 
-def absolute_qa_power_distribution_root_weighted(spark, base_dir):
+def absolute_qa_power_distribution_root_weighted(spark: SparkSession, base_dir: str) -> DataFrame:
     """The QA power series with each state root counted once, not once per block."""
     t = _tables(spark, base_dir)
     return network.absolute_qa_power_distribution(t.chain_powers, t.block_headers, weighting="root")
 
 
-def relative_qa_power_distribution(spark, base_dir):
+def relative_qa_power_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly mean ratios of committed power and smoothed position to QA power."""
     t = _tables(spark, base_dir)
     return network.relative_qa_power_distribution(t.chain_powers, t.block_headers)
 
 
-def qa_power_velocity_estimate(spark, base_dir):
+def qa_power_velocity_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly mean smoothed velocity of QA power, in PiB per epoch."""
     t = _tables(spark, base_dir)
     return network.qa_power_velocity_estimate(t.chain_powers, t.block_headers)
 
 
-def per_epoch_reward_actual(spark, base_dir):
+def per_epoch_reward_actual(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly block-weighted mean reward paid per epoch, in tokens, null-time group last."""
     t = _tables(spark, base_dir)
     return network.per_epoch_reward_actual(t.chain_rewards, t.block_headers)
 
 
-def per_epoch_reward_actual_root_weighted(spark, base_dir):
+def per_epoch_reward_actual_root_weighted(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly per-epoch reward with each state root counted once."""
     t = _tables(spark, base_dir)
     return network.per_epoch_reward_actual(t.chain_rewards, t.block_headers, weighting="root")
 
 
-def per_epoch_reward_estimate(spark, base_dir):
+def per_epoch_reward_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly mean smoothed estimate of the per-epoch reward, in tokens."""
     t = _tables(spark, base_dir)
     return network.per_epoch_reward_estimate(t.chain_rewards, t.block_headers)
 
 
-def per_epoch_reward_velocity_estimate(spark, base_dir):
+def per_epoch_reward_velocity_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly mean smoothed velocity of the per-epoch reward."""
     t = _tables(spark, base_dir)
     return network.per_epoch_reward_velocity_estimate(t.chain_rewards, t.block_headers)
 
 
-def initial_storage_pledge_per_32gib(spark, base_dir):
+def initial_storage_pledge_per_32gib(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly mean projected initial pledge per 32 GiB of QA power (20-day horizon)."""
     t = _tables(spark, base_dir)
     return network.initial_storage_pledge_per_32gib(t.chain_rewards, t.chain_powers, t.block_headers)
 
 
-def projection_of_the_fault_fee_per_unit_of_qa_power(spark, base_dir):
+def projection_of_the_fault_fee_per_unit_of_qa_power(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly mean projected fault fee per PiB of QA power (2.14-day horizon)."""
     t = _tables(spark, base_dir)
     return network.projection_of_the_fault_fee_per_unit_of_qa_power(
         t.chain_rewards, t.chain_powers, t.block_headers)
 
 
-def fault_fee_components(spark, base_dir):
+def fault_fee_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unaggregated fault-fee components per reward row and block, still Q.128 scaled."""
     t = _tables(spark, base_dir)
     return network.fault_fee_components(t.chain_rewards, t.block_headers, t.chain_powers)
 
 
-def projection_distribution_hourly(spark, base_dir):
+def projection_distribution_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact five-number summary per hour of both reward projections."""
     t = _tables(spark, base_dir)
     return network.projection_distribution_hourly(t.chain_rewards, t.chain_powers, t.block_headers)
 
 
-def approx_projection_quantiles_hourly(spark, base_dir):
+def approx_projection_quantiles_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch-estimated quartiles per hour of the pledge projection."""
     t = _tables(spark, base_dir)
     return network.approx_projection_quantiles_hourly(t.chain_rewards, t.chain_powers, t.block_headers)
 
 
-def hourly_network_overview(spark, base_dir):
+def hourly_network_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """One wide row per UTC hour of mean power, reward and supply figures."""
     t = _tables(spark, base_dir)
     return network.hourly_network_overview(t.chain_powers, t.chain_rewards, t.chain_economics,
                                            t.block_headers)
 
 
-def reward_value_usd_hourly(spark, base_dir):
+def reward_value_usd_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly block-weighted reward valued at the latest price at or before the hour's time."""
     t = _tables(spark, base_dir)
     r = network.per_epoch_reward_actual(t.chain_rewards, t.block_headers)
@@ -148,31 +148,31 @@ def reward_value_usd_hourly(spark, base_dir):
 
 # ------------------------------------------------------------- supply
 
-def relative_token_distribution(spark, base_dir):
+def relative_token_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly mean share of each token status, pairing roots that share a timestamp."""
     t = _tables(spark, base_dir)
     return supply.relative_token_distribution(t.chain_economics, t.block_headers)
 
 
-def relative_token_distribution_by_root(spark, base_dir):
+def relative_token_distribution_by_root(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly mean share of each token status in its own root's supply."""
     t = _tables(spark, base_dir)
     return supply.relative_token_distribution_by_root(t.chain_economics, t.block_headers)
 
 
-def absolute_token_distribution(spark, base_dir):
+def absolute_token_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly mean token amount per status, each root once."""
     t = _tables(spark, base_dir)
     return supply.absolute_token_distribution(t.chain_economics, t.block_headers)
 
 
-def daily_token_supply_dense(spark, base_dir):
+def daily_token_supply_dense(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense daily calendar of mean token amounts with the daily change of mined tokens."""
     t = _tables(spark, base_dir)
     return supply.daily_token_supply_dense(t.chain_economics, t.block_headers)
 
 
-def circulating_value_usd_daily(spark, base_dir):
+def circulating_value_usd_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense daily circulating supply valued at the last price before the next day."""
     t = _tables(spark, base_dir)
     d = supply.daily_supply(t.chain_economics, t.block_headers).select(
@@ -183,19 +183,19 @@ def circulating_value_usd_daily(spark, base_dir):
                      (F.col("circulating") * F.col("usd_price")).alias("circulating_usd"))
 
 
-def reward_vesting_per_day(spark, base_dir):
+def reward_vesting_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily supply, sector onboarding and 180-day linear vesting of mined tokens."""
     t = _tables(spark, base_dir)
     return supply.reward_vesting_per_day(t.chain_economics, t.block_headers, t.sector_info)
 
 
-def reward_vesting_per_day_carry(spark, base_dir):
+def reward_vesting_per_day_carry(spark: SparkSession, base_dir: str) -> DataFrame:
     """The vesting series with the mined total carried across days without data."""
     t = _tables(spark, base_dir)
     return supply.reward_vesting_per_day_carry(t.chain_economics, t.block_headers, t.sector_info)
 
 
-def reward_vesting_per_day_root_weighted(spark, base_dir):
+def reward_vesting_per_day_root_weighted(spark: SparkSession, base_dir: str) -> DataFrame:
     """The vesting series with sector pledge and capacity counted once per sector row."""
     t = _tables(spark, base_dir)
     return supply.reward_vesting_per_day_root_weighted(t.chain_economics, t.block_headers,
@@ -204,85 +204,85 @@ def reward_vesting_per_day_root_weighted(spark, base_dir):
 
 # -------------------------------------------------------------- deals
 
-def verified_client_deals_proportion(spark, base_dir):
+def verified_client_deals_proportion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly verified share of proposals by truncating integer division."""
     t = _tables(spark, base_dir)
     return deals.verified_client_deals_proportion(t.market_deal_proposals, t.block_headers)
 
 
-def verified_share_preview(spark, base_dir):
+def verified_share_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first ten hourly rows of the verified fraction, earliest first."""
     t = _tables(spark, base_dir)
     return deals.verified_share_preview(t.market_deal_proposals, t.block_headers)
 
 
-def verified_deal_share_hourly(spark, base_dir):
+def verified_deal_share_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly true verified share of proposals, with the number of copies."""
     t = _tables(spark, base_dir)
     return deals.verified_deal_share_hourly(t.market_deal_proposals, t.block_headers)
 
 
-def number_of_terminated_deals(spark, base_dir):
+def number_of_terminated_deals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily block-weighted count of terminated deal-state rows and its running total."""
     t = _tables(spark, base_dir)
     return deals.number_of_terminated_deals(t.market_deal_states, t.block_headers)
 
 
-def number_of_deals_made(spark, base_dir):
+def number_of_deals_made(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily block-weighted count of updated deal-state rows and its running total."""
     t = _tables(spark, base_dir)
     return deals.number_of_deals_made(t.market_deal_states, t.block_headers)
 
 
-def hourly_deals_made(spark, base_dir):
+def hourly_deals_made(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly block-weighted count of updated deal-state rows."""
     t = _tables(spark, base_dir)
     return deals.hourly_deals_made(t.market_deal_states, t.block_headers)
 
 
-def daily_deals_made(spark, base_dir):
+def daily_deals_made(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily block-weighted count of updated deal-state rows."""
     t = _tables(spark, base_dir)
     return deals.daily_deals_made(t.market_deal_states, t.block_headers)
 
 
-def distinct_deals_made_daily(spark, base_dir):
+def distinct_deals_made_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct deals per day of their first update, with running total."""
     t = _tables(spark, base_dir)
     return deals.distinct_deals_made_daily(t.market_deal_states, t.block_headers)
 
 
-def distinct_deals_terminated_daily(spark, base_dir):
+def distinct_deals_terminated_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct deals per day of their first termination, with running total."""
     t = _tables(spark, base_dir)
     return deals.distinct_deals_terminated_daily(t.market_deal_states, t.block_headers)
 
 
-def approx_distinct_deals_made_daily(spark, base_dir):
+def approx_distinct_deals_made_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """HLL estimate of distinct updated deals per block-time day."""
     t = _tables(spark, base_dir)
     return deals.approx_distinct_deals_made_daily(t.market_deal_states, t.block_headers)
 
 
-def provider_deal_summary(spark, base_dir):
+def provider_deal_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per provider: deals, verified deals, padded bytes, activated and slashed deals."""
     t = _tables(spark, base_dir)
     return deals.provider_deal_summary(t.market_deal_proposals, t.market_deal_states)
 
 
-def verified_data_onboarded_daily(spark, base_dir, genesis: int = GENESIS):
+def verified_data_onboarded_daily(spark: SparkSession, base_dir: str, genesis: int = GENESIS):
     """Per publication date: deals and padded bytes by verified class."""
     t = _tables(spark, base_dir)
     return deals.verified_data_onboarded_daily(t.market_deal_proposals, genesis)
 
 
-def deal_lifecycle_daily(spark, base_dir, genesis: int = GENESIS):
+def deal_lifecycle_daily(spark: SparkSession, base_dir: str, genesis: int = GENESIS):
     """Per date: deals published, first activated and first slashed."""
     t = _tables(spark, base_dir)
     return deals.deal_lifecycle_daily(t.market_deal_proposals, t.market_deal_states, genesis)
 
 
-def deal_price_summary_daily(spark, base_dir, genesis: int = GENESIS):
+def deal_price_summary_daily(spark: SparkSession, base_dir: str, genesis: int = GENESIS):
     """Per publication date: deals, bytes, price per GiB-epoch, free share, collateral."""
     t = _tables(spark, base_dir)
     return deals.deal_price_summary_daily(t.market_deal_proposals, genesis)
@@ -290,13 +290,13 @@ def deal_price_summary_daily(spark, base_dir, genesis: int = GENESIS):
 
 # ------------------------------------------------------------- blocks
 
-def miner_block_wins_daily(spark, base_dir):
+def miner_block_wins_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per provider and day: blocks, election wins and share of the day's blocks."""
     t = _tables(spark, base_dir)
     return blocks.miner_block_wins_daily(t.block_headers)
 
 
-def base_fee_hourly(spark, base_dir):
+def base_fee_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hour: blocks and mean, lowest and highest base fee."""
     t = _tables(spark, base_dir)
     return blocks.base_fee_hourly(t.block_headers)
@@ -304,14 +304,14 @@ def base_fee_hourly(spark, base_dir):
 
 # ------------------------------------------------------------ sectors
 
-def upcoming_sector_expiration_by_epoch(spark, base_dir, as_of: int | None = None):
+def upcoming_sector_expiration_by_epoch(spark: SparkSession, base_dir: str, as_of: int | None = None):
     """Hourly count of sector rows whose expiration, read as Unix seconds, is after as_of."""
     t = _tables(spark, base_dir)
     as_of = chain_now(t) if as_of is None else as_of
     return sectors.upcoming_sector_expiration_by_epoch(t.miner_sector_infos, t.block_headers, as_of)
 
 
-def upcoming_sector_expiration_observed(spark, base_dir, as_of: int | None = None,
+def upcoming_sector_expiration_observed(spark: SparkSession, base_dir: str, as_of: int | None = None,
                                         genesis: int = GENESIS):
     """Hourly count of sector rows whose expiry height falls after as_of."""
     t = _tables(spark, base_dir)
@@ -320,7 +320,7 @@ def upcoming_sector_expiration_observed(spark, base_dir, as_of: int | None = Non
                                                        as_of, genesis)
 
 
-def sector_expiration_schedule_daily(spark, base_dir, as_of: int | None = None,
+def sector_expiration_schedule_daily(spark: SparkSession, base_dir: str, as_of: int | None = None,
                                      genesis: int = GENESIS):
     """Sectors, providers and pledge due to expire per future day (latest records)."""
     t = _tables(spark, base_dir)
@@ -328,25 +328,25 @@ def sector_expiration_schedule_daily(spark, base_dir, as_of: int | None = None,
     return sectors.sector_expiration_schedule_daily(t.miner_sector_infos, as_of, genesis)
 
 
-def daily_sector_onboarding(spark, base_dir, genesis: int = GENESIS):
+def daily_sector_onboarding(spark: SparkSession, base_dir: str, genesis: int = GENESIS):
     """Sectors, capacity, pledge and verified sectors per activation day."""
     t = _tables(spark, base_dir)
     return sectors.daily_sector_onboarding(t.miner_sector_infos, genesis)
 
 
-def miner_onboarding_daily(spark, base_dir, genesis: int = GENESIS):
+def miner_onboarding_daily(spark: SparkSession, base_dir: str, genesis: int = GENESIS):
     """Sectors and pledge per provider and activation day."""
     t = _tables(spark, base_dir)
     return sectors.miner_onboarding_daily(t.miner_sector_infos, genesis)
 
 
-def provider_sector_summary(spark, base_dir):
+def provider_sector_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per provider: sectors, records, current pledge, first activation, last expiration."""
     t = _tables(spark, base_dir)
     return sectors.provider_sector_summary(t.miner_sector_infos)
 
 
-def approx_active_providers_daily(spark, base_dir):
+def approx_active_providers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """HLL estimate of distinct providers with sector rows per block-time day."""
     t = _tables(spark, base_dir)
     return sectors.approx_active_providers_daily(t.miner_sector_infos, t.block_headers)
@@ -354,19 +354,19 @@ def approx_active_providers_daily(spark, base_dir):
 
 # ------------------------------------------------------------- prices
 
-def token_price_history(spark, base_dir):
+def token_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price per stored instant after 2020-09-01, latest fetch winning."""
     t = _tables(spark, base_dir)
     return prices.token_price_history(t.price_payloads)
 
 
-def price_payload_samples(spark, base_dir):
+def price_payload_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every price pair of every usable payload, before de-duplication."""
     t = _tables(spark, base_dir)
     return prices.payload_samples(t.price_payloads)
 
 
-def price_daily_close(spark, base_dir):
+def price_daily_close(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last price sample of each UTC day and the day's sample count."""
     t = _tables(spark, base_dir)
     return prices.price_daily_close(t.price_payloads)
@@ -374,13 +374,13 @@ def price_daily_close(spark, base_dir):
 
 # -------------------------------------------------------------- audits
 
-def header_fanout_profile(spark, base_dir):
+def header_fanout_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hour: blocks, roots, most blocks on one root, roots with several heights."""
     t = _tables(spark, base_dir)
     return audit.header_fanout_profile(t.block_headers)
 
 
-def orphan_fact_audit(spark, base_dir):
+def orphan_fact_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fact table: rows and roots, and those whose root has no block."""
     t = _tables(spark, base_dir)
     return audit.orphan_fact_audit({n: t[n] for n in audit.FACT_TABLES}, t.block_headers)
@@ -394,25 +394,25 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or scratch_path(spark, name)
 
 
-def price_history_ingest(spark, base_dir, out_dir: str | None = None):
+def price_history_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None):
     """Parse stored payloads into one price per instant; quarantine bad payloads."""
     t = _tables(spark, base_dir)
     return maintenance.ingest_price_history(t.price_payloads, _out(spark, "price_history", out_dir))
 
 
-def chain_tables_validate(spark, base_dir, out_dir: str | None = None):
+def chain_tables_validate(spark: SparkSession, base_dir: str, out_dir: str | None = None):
     """Validate the seven chain tables; write valid and quarantined rows; summarise."""
     configure(spark)
     return maintenance.validate_chain_tables(spark, base_dir, _out(spark, "validated", out_dir))
 
 
-def root_time_index_build(spark, base_dir, out_dir: str | None = None):
+def root_time_index_build(spark: SparkSession, base_dir: str, out_dir: str | None = None):
     """Write the per-root block time index (first time, first height, blocks)."""
     t = _tables(spark, base_dir)
     return maintenance.build_root_time_index(t.block_headers, _out(spark, "root_time_index", out_dir))
 
 
-def current_sector_state_merge(spark, base_dir, out_dir: str | None = None,
+def current_sector_state_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                batch_id: str = "full"):
     """Merge the sector table into the current-sectors table under ``out_dir``."""
     t = _tables(spark, base_dir)
@@ -420,7 +420,7 @@ def current_sector_state_merge(spark, base_dir, out_dir: str | None = None,
     return maintenance.merge_sector_state(table, t.miner_sector_infos, batch_id)
 
 
-def current_deal_state_merge(spark, base_dir, out_dir: str | None = None,
+def current_deal_state_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              batch_id: str = "full"):
     """Merge deal states and proposals into the current-deals table under ``out_dir``."""
     t = _tables(spark, base_dir)
@@ -432,13 +432,13 @@ def current_deal_state_merge(spark, base_dir, out_dir: str | None = None,
 
 # ------------------------------------------------------------- report
 
-def _report_tables(spark, base_dir) -> dict:
+def _report_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     t = _tables(spark, base_dir)
     t.check(report.REPORT_TABLES)        # fail before any metric if a column is missing
     return {n: t[n] for n in report.REPORT_TABLES}
 
 
-def health_report_build(spark, base_dir, as_of: int | None = None, out_dir: str | None = None):
+def health_report_build(spark: SparkSession, base_dir: str, as_of: int | None = None, out_dir: str | None = None):
     """Evaluate the fifteen dashboard metrics and write one long report table."""
     tables = _report_tables(spark, base_dir)
     as_of = chain_now_of(tables["block_headers"]) if as_of is None else as_of
@@ -447,20 +447,20 @@ def health_report_build(spark, base_dir, as_of: int | None = None, out_dir: str
     return spark.read.parquet(path).select("position", "metric", "time", "variable", "value")
 
 
-def report_result_sizes(spark, base_dir, as_of: int | None = None):
+def report_result_sizes(spark: SparkSession, base_dir: str, as_of: int | None = None):
     """Row and column counts of each dashboard metric's result."""
     tables = _report_tables(spark, base_dir)
     as_of = chain_now_of(tables["block_headers"]) if as_of is None else as_of
     return report.report_result_sizes(tables, as_of)
 
 
-def ad_hoc_chain_sql(spark, base_dir, query: str | None = None):
+def ad_hoc_chain_sql(spark: SparkSession, base_dir: str, query: str | None = None):
     """Run analyst SQL over the chain tables registered as temporary views."""
     t = _tables(spark, base_dir)
     return adhoc.run_sql(spark, t, query or adhoc.EXAMPLE_QUERY)
 
 
-def health_report_incremental_refresh(spark, base_dir, as_of: int | None = None,
+def health_report_incremental_refresh(spark: SparkSession, base_dir: str, as_of: int | None = None,
                                       out_dir: str | None = None):
     """Bring the report under ``out_dir`` up to date with the tables' new files."""
     tables = _report_tables(spark, base_dir)
@@ -470,31 +470,31 @@ def health_report_incremental_refresh(spark, base_dir, as_of: int | None = None,
 
 # ------------------------------------------------------------ streams
 
-def streaming_reward_rollup_hourly(spark, base_dir, out_dir: str | None = None, **kw):
+def streaming_reward_rollup_hourly(spark: SparkSession, base_dir: str, out_dir: str | None = None, **kw):
     """Hourly per-epoch reward maintained from reward and block streams."""
     configure(spark)
     return rollups.reward_rollup_hourly(spark, base_dir, _out(spark, "reward_stream", out_dir), **kw)
 
 
-def streaming_power_rollup_hourly(spark, base_dir, out_dir: str | None = None, **kw):
+def streaming_power_rollup_hourly(spark: SparkSession, base_dir: str, out_dir: str | None = None, **kw):
     """Hourly QA power series maintained from power and block streams."""
     configure(spark)
     return rollups.power_rollup_hourly(spark, base_dir, _out(spark, "power_stream", out_dir), **kw)
 
 
-def streaming_deal_activity_daily(spark, base_dir, out_dir: str | None = None, **kw):
+def streaming_deal_activity_daily(spark: SparkSession, base_dir: str, out_dir: str | None = None, **kw):
     """Daily deal states made and terminated, maintained from deal-state and block streams."""
     configure(spark)
     return rollups.deal_activity_daily(spark, base_dir, _out(spark, "deal_stream", out_dir), **kw)
 
 
-def streaming_price_ingest(spark, base_dir, out_dir: str | None = None, **kw):
+def streaming_price_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None, **kw):
     """Price payloads ingested as a stream into a de-duplicated price table."""
     configure(spark)
     return rollups.price_ingest(spark, base_dir, _out(spark, "price_stream", out_dir), **kw)
 
 
-def streaming_sector_onboarding_daily(spark, base_dir, out_dir: str | None = None,
+def streaming_sector_onboarding_daily(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                       genesis: int = GENESIS, **kw):
     """Daily sector onboarding maintained from a stream of sector rows."""
     configure(spark)
