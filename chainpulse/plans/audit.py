@@ -100,23 +100,33 @@ def validation_summary(tagged: DataFrame, table: str) -> DataFrame:
     """rows_read, rows_valid, rows_invalid and rows_repeated of one tagged table.
 
     Repeats are rows identical in every column to another; one copy of each
-    is not a repeat.  This is an exact whole-row distinct count.
+    is not a repeat.  Rather than shuffling whole rows, a 64-bit hash of each
+    row is counted first; only rows whose hash occurs more than once (true
+    repeats and rare collisions) are then grouped on every column, which
+    keeps the count exact while the full-width shuffle touches only them.
     """
     data_cols = [c for c in tagged.columns if c != "failed_column"]
-    # Identical rows share their failure, so one aggregate per distinct row
-    # yields all four counts in a single shuffle.
-    per_row = tagged.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_c"),
-                                             F.first("failed_column").alias("_f"))
-    totals = per_row.agg(
-        F.sum("_c").alias("rows_read"),
-        F.sum(F.when(F.col("_f").isNotNull(), F.col("_c")).otherwise(0)).alias("rows_invalid"),
-        F.count(F.lit(1)).alias("_d"))
-    return totals.select(
+    hashed = tagged.withColumn("_h", F.xxhash64(*data_cols))
+    totals = hashed.agg(F.count(F.lit(1)).alias("rows_read"),
+                        F.count("failed_column").alias("rows_invalid"))
+    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("_h")
+    candidates = hashed.join(shared, "_h", "left_semi")
+    repeats = (candidates.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_c"))
+               .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("rows_repeated")))
+    # Both sides are single-row aggregates; the union below stacks them and a
+    # final aggregate puts them on one row without a join.
+    both = (totals.select("rows_read", "rows_invalid", F.lit(None).cast("long").alias("rows_repeated"))
+            .unionByName(repeats.select(F.lit(None).cast("long").alias("rows_read"),
+                                        F.lit(None).cast("long").alias("rows_invalid"),
+                                        "rows_repeated"))
+            .agg(F.max("rows_read").alias("rows_read"), F.max("rows_invalid").alias("rows_invalid"),
+                 F.max("rows_repeated").alias("rows_repeated")))
+    return both.select(
         F.lit(table).alias("table_name"),
         F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"),
         F.coalesce(F.col("rows_read") - F.col("rows_invalid"), F.lit(0)).cast("long").alias("rows_valid"),
         F.coalesce("rows_invalid", F.lit(0)).cast("long").alias("rows_invalid"),
-        F.coalesce(F.col("rows_read") - F.col("_d"), F.lit(0)).cast("long").alias("rows_repeated"))
+        F.coalesce("rows_repeated", F.lit(0)).cast("long").alias("rows_repeated"))
 
 
 def root_time_index(headers: DataFrame) -> DataFrame:
