@@ -154,13 +154,19 @@ def _shared_results(tables: Tables, chosen: list[Metric]) -> dict[str, DataFrame
     return out
 
 
+def metric_results(tables: Tables, as_of: int,
+                   metrics: list[Metric] | None = None) -> dict[str, DataFrame]:
+    """Each chosen metric's own result, shared families computed once."""
+    chosen = metrics or DASHBOARD
+    shared = _shared_results(tables, chosen)
+    return {m.name: shared[m.name] if m.name in shared else m.build(tables, as_of) for m in chosen}
+
+
 def health_report(tables: Tables, as_of: int, metrics: list[Metric] | None = None) -> DataFrame:
     """The long report of the dashboard metrics (all fifteen by default)."""
     chosen = metrics or DASHBOARD
-    shared = _shared_results(tables, chosen)
-    parts = [as_report_rows(m, DASHBOARD.index(m) + 1,
-                            shared[m.name] if m.name in shared else m.build(tables, as_of))
-             for m in chosen]
+    results = metric_results(tables, as_of, chosen)
+    parts = [as_report_rows(m, DASHBOARD.index(m) + 1, results[m.name]) for m in chosen]
     return reduce(DataFrame.unionByName, parts)
 
 
