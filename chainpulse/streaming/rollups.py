@@ -77,6 +77,15 @@ class RowStore:
         stored = self._stored(name)
         return stored if stored is not None else self.spark.createDataFrame([], SCHEMAS[name])
 
+    def rows_before(self, name: str, batch_id: int) -> DataFrame:
+        """The rows stored by earlier batches (a partition filter on the batch id)."""
+        schema = SCHEMAS[name]
+        try:
+            df = self.spark.read.parquet(f"{self.path}/{name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return df.where(F.col("batch") < F.lit(batch_id)).select(*schema.fieldNames())
+
 
 def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool, interval: str = "30 seconds") -> StreamingQuery:
@@ -107,16 +116,23 @@ def bucket_rollup(spark: SparkSession, base_dir: str, state_dir: str, tables: li
     def process(batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in out.applied():
             return
-        touched = []
+        touched, parts = [], {}
         for n in tables:
-            part = split(batch, n)
-            store.put(n, part, batch_id)
-            touched.append(part.select(F.col(ROOT_COLUMN[n]).alias("_root")))
+            parts[n] = split(batch, n)
+            store.put(n, parts[n], batch_id)
+            touched.append(parts[n].select(F.col(ROOT_COLUMN[n]).alias("_root")))
         current = {n: store.rows(n) for n in tables}
         roots = touched[0]
         for t in touched[1:]:
             roots = roots.unionByName(t)
-        result = incremental.refresh(out.read(), current, roots, compute, grain, time_col, root_cols)
+        previous = out.read()
+        facts = [n for n in tables if n != "block_headers"]
+        may_change = previous is None or incremental.null_group_may_change(
+            {n: parts[n] for n in facts}, parts["block_headers"],
+            store.rows_before("block_headers", batch_id), current["block_headers"],
+            {n: current[n] for n in facts}, root_cols)
+        result = incremental.refresh(previous, current, roots, compute, grain, time_col,
+                                     root_cols, null_may_change=may_change)
         out.commit(result, str(batch_id))
 
     streams = {n: table_stream(spark, base_dir, n, max_files_per_trigger) for n in tables}

@@ -103,3 +103,34 @@ def test_deal_activity_stream(spark, sf001, tmp_path):
             for r in jobs.daily_deals_made(spark, data).collect()}
     got = {r.day: r.deals_made for r in out.collect() if r.deals_made}
     assert got == {k: v for k, v in made.items() if v}
+
+
+def test_stream_keeps_the_null_group_when_a_batch_cannot_change_it(spark, tmp_path, monkeypatch):
+    """Second batch: a reward whose root already has a block; the orphan D stays put."""
+    from chainpulse.operators import incremental
+    from tests.helpers import atto, block, table
+
+    decisions = []
+    check = incremental.null_group_may_change
+
+    def recording(*args, **kwargs):
+        decisions.append(check(*args, **kwargs))
+        return decisions[-1]
+
+    monkeypatch.setattr(incremental, "null_group_may_change", recording)
+
+    data = str(tmp_path / "data")
+    table(spark, "block_headers", [block("A", 3600), block("B", 3660), block("C", 7200)]) \
+        .coalesce(1).write.parquet(f"{data}/block_headers.parquet")
+    r1 = table(spark, "chain_rewards", [{"state_root": "A", "height": 1, "new_reward": atto(10)},
+                                        {"state_root": "D", "height": 4, "new_reward": atto(7)}])
+    r1.coalesce(1).write.parquet(f"{data}/chain_rewards.parquet")
+    state = str(tmp_path / "s")
+    jobs.streaming_reward_rollup_hourly(spark, data, out_dir=state, max_files_per_trigger=1)
+    table(spark, "chain_rewards", [{"state_root": "B", "height": 2, "new_reward": atto(40)}]) \
+        .coalesce(1).write.mode("append").parquet(f"{data}/chain_rewards.parquet")
+    out = jobs.streaming_reward_rollup_hourly(spark, data, out_dir=state, max_files_per_trigger=1)
+    got = sorted((r.time is None, r.value) for r in out.collect())
+    assert got == [(False, 25.0), (True, 7.0)]
+    assert decisions == [False]
+    _same(out, jobs.per_epoch_reward_actual(spark, data))
