@@ -134,3 +134,32 @@ def test_stream_keeps_the_null_group_when_a_batch_cannot_change_it(spark, tmp_pa
     assert got == [(False, 25.0), (True, 7.0)]
     assert decisions == [False]
     _same(out, jobs.per_epoch_reward_actual(spark, data))
+
+
+def test_report_refresh_keeps_null_group_for_facts_with_blocks(spark, sf001, tmp_path, monkeypatch):
+    from chainpulse.operators import incremental
+
+    decisions = []
+    check = incremental.null_group_may_change
+
+    def recording(*args, **kwargs):
+        decisions.append(check(*args, **kwargs))
+        return decisions[-1]
+
+    monkeypatch.setattr(incremental, "null_group_may_change", recording)
+    data = str(tmp_path / "data")
+    others = [t for t in TABLES if t != "chain_rewards"]
+    _stage(spark, sf001, data, others, [0], 1)
+    rewards = read_table(spark, sf001, "chain_rewards")
+    roots = read_table(spark, sf001, "block_headers").select(
+        F.col("parent_state_root").alias("state_root")).distinct()
+    with_block = rewards.join(roots, "state_root", "left_semi")
+    late = _part(with_block, 0, 2)
+    rewards.join(late, "state_root", "left_anti").coalesce(1).write.parquet(
+        f"{data}/chain_rewards.parquet")
+    report_dir = str(tmp_path / "report")
+    jobs.health_report_incremental_refresh(spark, data, as_of=1716091200, out_dir=report_dir)
+    late.coalesce(1).write.mode("append").parquet(f"{data}/chain_rewards.parquet")
+    out = jobs.health_report_incremental_refresh(spark, data, as_of=1716091200, out_dir=report_dir)
+    assert decisions == [False]
+    _same(out, jobs.health_report_build(spark, data, as_of=1716091200, out_dir=str(tmp_path / "b")))
