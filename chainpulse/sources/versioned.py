@@ -12,9 +12,8 @@ storage the path names.  Nothing is ever overwritten.
 One writer at a time: two jobs committing to the same folder concurrently
 could both claim the next version number.  The log is only ever aggregated
 (its highest version, or whether one batch id is in it), never collected
-whole.  Versions this object committed and then
-superseded are removed, keeping the newest ``keep``; folders written by other
-runs are left alone.
+whole.  Versions this object committed and then superseded are removed,
+keeping the newest ``keep``; folders written by other runs are left alone.
 """
 
 from __future__ import annotations
