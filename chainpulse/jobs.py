@@ -136,6 +136,12 @@ def hourly_network_overview(spark: SparkSession, base_dir: str) -> DataFrame:
                                            t.block_headers)
 
 
+def power_growth_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense daily raw and QA power with day-over-day and 7-day growth."""
+    t = _tables(spark, base_dir)
+    return network.power_growth_daily(t.chain_powers, t.block_headers)
+
+
 def reward_value_usd_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly block-weighted reward valued at the latest price at or before the hour's time."""
     t = _tables(spark, base_dir)

@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainpulse.functions.units import (
     ATTO, EPOCHS_PER_DAY, FAULT_FEE_DAYS, GIB32, PIB, PLEDGE_DAYS, Q128, big, floor_seconds,
-    safe_ratio, ts,
+    safe_ratio, ts, utc_date,
 )
 from chainpulse.operators import timeline as tl
 from chainpulse.operators.quantiles import exact_percentiles
-from chainpulse.operators.series import to_long
+from chainpulse.operators.series import on_calendar, to_long
 
 
 def _root_weighted(facts: DataFrame, root: str, headers: DataFrame,
@@ -311,3 +311,27 @@ def hourly_network_overview(powers: DataFrame, rewards: DataFrame, economics: Da
     # number of distinct roots in the hour.
     out = j.groupBy(tl.BUCKET).agg(*aggs, F.count(F.lit(1)).alias("n_roots"))
     return out.select(ts(tl.BUCKET).alias("hour"), *names, "n_roots")
+
+
+def power_growth_daily(powers: DataFrame, headers: DataFrame) -> DataFrame:
+    """Dense daily raw and QA power (PiB) with day-over-day and 7-day growth.
+
+    Each state root counts once, on the UTC date of its earliest block; roots
+    without a block are left out.  Changes are null where either day has no
+    value; the 7-day change compares with the same calendar day a week
+    earlier (the calendar is dense, so 7 rows are 7 days).
+    """
+    first = tl.root_first_time(headers)
+    p = powers.select("state_root", (big("total_raw_bytes_power") / F.lit(PIB)).alias("_raw"),
+                      (big("total_qa_bytes_power") / F.lit(PIB)).alias("_qa"))
+    j = p.join(first, p["state_root"] == first[tl.ROOT], "inner")
+    daily = j.groupBy(utc_date(tl.FIRST).alias("date")).agg(
+        F.avg("_raw").alias("raw_power_pib"), F.avg("_qa").alias("qa_power_pib"))
+    dense = on_calendar(daily, "date")
+    w = Window.orderBy("date")
+    return dense.select(
+        "date", "raw_power_pib", "qa_power_pib",
+        (F.col("raw_power_pib") - F.lag("raw_power_pib").over(w)).alias("raw_change"),
+        (F.col("qa_power_pib") - F.lag("qa_power_pib").over(w)).alias("qa_change"),
+        (F.col("qa_power_pib") - F.lag("qa_power_pib", 7).over(w)).alias("qa_change_7d"),
+    ).orderBy("date")

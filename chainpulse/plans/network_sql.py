@@ -162,3 +162,17 @@ SELECT {TS.format(x='h')} AS hour, AVG(raw_power_pib) AS raw_power_pib,
        AVG(circulating) AS circulating, AVG(locked) AS locked, COUNT(DISTINCT r) AS n_roots
 FROM c GROUP BY h
 """
+
+POWER_GROWTH_DAILY_SQL = f"""
+WITH r AS (SELECT parent_state_root, MIN("timestamp") AS t FROM block_headers GROUP BY 1),
+d AS (SELECT r.t // 86400 AS d, AVG(TRY_CAST(total_raw_bytes_power AS DOUBLE) * pow(2, -50)) AS raw,
+        AVG(TRY_CAST(total_qa_bytes_power AS DOUBLE) * pow(2, -50)) AS qa
+      FROM chain_powers p JOIN r ON r.parent_state_root = p.state_root GROUP BY 1),
+cal AS (SELECT range AS d FROM range((SELECT MIN(d) FROM d), (SELECT MAX(d) FROM d) + 1))
+SELECT DATE '1970-01-01' + CAST(cal.d AS INTEGER) AS date, raw AS raw_power_pib, qa AS qa_power_pib,
+       raw - LAG(raw) OVER (ORDER BY cal.d) AS raw_change,
+       qa - LAG(qa) OVER (ORDER BY cal.d) AS qa_change,
+       qa - LAG(qa, 7) OVER (ORDER BY cal.d) AS qa_change_7d
+FROM cal LEFT JOIN d USING (d)
+ORDER BY date
+"""

@@ -74,11 +74,12 @@ CASES = {
     "miner_block_wins_daily": blocks_sql.MINER_BLOCK_WINS_DAILY_SQL,
     "base_fee_hourly": blocks_sql.BASE_FEE_HOURLY_SQL,
     "deal_price_summary_daily": deals_sql.DEAL_PRICE_SUMMARY_DAILY_SQL,
+    "power_growth_daily": network_sql.POWER_GROWTH_DAILY_SQL,
 }
 
 ORDERED = {"per_epoch_reward_actual", "relative_token_distribution", "daily_token_supply_dense",
            "reward_vesting_per_day", "number_of_terminated_deals", "token_price_history",
-           "verified_share_preview"}
+           "verified_share_preview", "power_growth_daily"}
 
 
 def _check(spark, base, name, tmp_path):
