@@ -294,6 +294,13 @@ def deal_price_summary_daily(spark: SparkSession, base_dir: str, genesis: int =
     return deals.deal_price_summary_daily(t.market_deal_proposals, genesis)
 
 
+def deal_duration_quantiles_daily(spark: SparkSession, base_dir: str,
+                                  genesis: int = GENESIS) -> DataFrame:
+    """Per publication date: deals and exact quartiles of deal duration in days."""
+    t = _tables(spark, base_dir)
+    return deals.deal_duration_quantiles_daily(t.market_deal_proposals, genesis)
+
+
 # ------------------------------------------------------------- blocks
 
 def miner_block_wins_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainpulse.functions.units import (
-    FALSE_WORDS, GENESIS, TRUE_WORDS, big, epoch_date, flag_text, is_true, tokens, ts, utc_date,
+    EPOCHS_PER_DAY, FALSE_WORDS, GENESIS, TRUE_WORDS, big, epoch_date, flag_text, is_true, tokens, ts, utc_date,
 )
 from chainpulse.operators import timeline as tl
+from chainpulse.operators.quantiles import exact_percentiles
 from chainpulse.operators.series import running_total
 
 
@@ -229,3 +230,21 @@ def deal_price_summary_daily(proposals: DataFrame, genesis: int = GENESIS) -> Da
                F.count(F.when(F.col("_free"), 1)) / F.count("_free")).alias("free_share"),
         F.coalesce(F.sum("_pc"), F.lit(0.0)).alias("provider_collateral"),
         F.coalesce(F.sum("_cc"), F.lit(0.0)).alias("client_collateral"))
+
+
+def deal_duration_quantiles_daily(proposals: DataFrame, genesis: int = GENESIS) -> DataFrame:
+    """Per publication date: deals and the five-number summary of deal duration in days.
+
+    Duration is ``(end_epoch - start_epoch) / 2880``.  Percentiles are exact
+    (linear interpolation between closest ranks) and come from the bracketed
+    percentile operator, so a day with very many deals is never ranked whole
+    in one task.
+    """
+    d = proposals.select(
+        epoch_date("height", genesis).alias("date"),
+        ((F.col("end_epoch") - F.col("start_epoch")) / F.lit(float(EPOCHS_PER_DAY))).alias("_days"),
+        F.lit(1).alias("_w"))
+    q = exact_percentiles(d, ["date"], "_days", "_w", [0.25, 0.5, 0.75])
+    return q.select("date", F.col("n_values").alias("n_deals"), F.col("min_value").alias("min_days"),
+                    F.col("p0").alias("q1_days"), F.col("p1").alias("median_days"),
+                    F.col("p2").alias("q3_days"), F.col("max_value").alias("max_days"))

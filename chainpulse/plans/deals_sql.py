@@ -129,3 +129,13 @@ SELECT {_EPOCH_DATE.format(g=GENESIS, e='height')} AS date, COUNT(*) AS n_deals,
        COALESCE(SUM(TRY_CAST(client_collateral AS DOUBLE) / 1e18), 0) AS client_collateral
 FROM p GROUP BY 1
 """
+
+DEAL_DURATION_QUANTILES_DAILY_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM market_deal_proposals),
+d AS (SELECT {_EPOCH_DATE.format(g=GENESIS, e='height')} AS date,
+        (end_epoch - start_epoch) / 2880.0 AS days FROM p)
+SELECT date, COUNT(days) AS n_deals, MIN(days) AS min_days,
+       quantile_cont(days, 0.25) AS q1_days, quantile_cont(days, 0.5) AS median_days,
+       quantile_cont(days, 0.75) AS q3_days, MAX(days) AS max_days
+FROM d WHERE days IS NOT NULL GROUP BY date
+"""

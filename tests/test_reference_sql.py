@@ -75,6 +75,7 @@ CASES = {
     "base_fee_hourly": blocks_sql.BASE_FEE_HOURLY_SQL,
     "deal_price_summary_daily": deals_sql.DEAL_PRICE_SUMMARY_DAILY_SQL,
     "power_growth_daily": network_sql.POWER_GROWTH_DAILY_SQL,
+    "deal_duration_quantiles_daily": deals_sql.DEAL_DURATION_QUANTILES_DAILY_SQL,
 }
 
 ORDERED = {"per_epoch_reward_actual", "relative_token_distribution", "daily_token_supply_dense",
