@@ -226,25 +226,29 @@ def projection_distribution_hourly(rewards: DataFrame, powers: DataFrame,
     """Exact five-number summary per hour of both projections.
 
     A root's k blocks in an hour give k equal values, so each per-root value
-    carries weight k instead of being replicated.  Percentiles are exact
+    carries weight k instead of being replicated.  Both projections are
+    attached to the block index in one join and stacked, the projection name
+    becoming part of the group key.  Percentiles are exact
     (``chainpulse.operators.quantiles``): a sketch brackets each target rank
     and only the values inside the bracket are ranked, so neither an hour nor
     the null-time group is ever held whole in one task.
     """
-    parts = []
-    for name in PROJECTIONS:
-        v = _weighted_projection_values(rewards, powers, headers, name).withColumns({
-            "_kb": F.coalesce(F.col(tl.BUCKET), F.lit(0)),
-            "_kn": F.col(tl.BUCKET).isNull()})
-        groups = v.groupBy("_kb", "_kn").agg(F.min(tl.FIRST).alias(tl.FIRST))
-        q = exact_percentiles(v, ["_kb", "_kn"], "value", tl.WEIGHT, [0.25, 0.5, 0.75], accuracy)
-        out = groups.join(q, ["_kb", "_kn"], "left")
-        parts.append(out.select(
-            F.lit(name).alias("projection"), ts(tl.FIRST).alias("time"),
-            F.coalesce(F.col("n_values"), F.lit(0)).cast("long").alias("n_values"),
-            "min_value", F.col("p0").alias("q1"), F.col("p1").alias("median"),
-            F.col("p2").alias("q3"), "max_value"))
-    return parts[0].unionByName(parts[1])
+    facts = rewards_with_power(rewards, powers).select(
+        "state_root", *[projection(*PROJECTIONS[n]).alias(n) for n in PROJECTIONS])
+    attached = tl.attach_blocks(facts, "state_root", tl.block_index(headers, "hour"))
+    stacked = attached.unpivot(
+        [tl.BUCKET, tl.FIRST, tl.WEIGHT], list(PROJECTIONS), "projection", "value")
+    v = stacked.withColumns({"_kb": F.coalesce(F.col(tl.BUCKET), F.lit(0)),
+                             "_kn": F.col(tl.BUCKET).isNull()})
+    keys = ["projection", "_kb", "_kn"]
+    groups = v.groupBy(*keys).agg(F.min(tl.FIRST).alias(tl.FIRST))
+    q = exact_percentiles(v, keys, "value", tl.WEIGHT, [0.25, 0.5, 0.75], accuracy)
+    out = groups.join(q, keys, "left")
+    return out.select(
+        "projection", ts(tl.FIRST).alias("time"),
+        F.coalesce(F.col("n_values"), F.lit(0)).cast("long").alias("n_values"),
+        "min_value", F.col("p0").alias("q1"), F.col("p1").alias("median"),
+        F.col("p2").alias("q3"), "max_value")
 
 
 def approx_projection_quantiles_hourly(rewards: DataFrame, powers: DataFrame,
