@@ -133,6 +133,6 @@ def test_ad_hoc_sql_agrees_with_the_hourly_job(spark, sf001):
 
 @pytest.mark.parametrize("name,column", [("number_of_deals_made", "last_update_epoch"),
                                          ("number_of_terminated_deals", "slash_epoch")])
-def test_sentinel_filters_reach_the_scan(spark, sf001, name, column):
+def test_epoch_marker_filters_reach_the_scan(spark, sf001, name, column):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert f"GreaterThan({column},0)" in plan
