@@ -2,8 +2,9 @@
 
 ``<job>(spark, base_dir, **options) -> DataFrame``.  A job reads the chain
 tables it needs from ``base_dir`` (one Parquet dataset per table, see
-``chainpulse.sources.tables``) and returns the lazy result; nothing is
-collected.  Jobs that keep state (ingest, validation, merges, the report and
+``chainpulse.sources.tables``) and returns the lazy result; the only value
+brought to the driver is the export's latest block time, when an ``as_of``
+default needs it.  Jobs that keep state (ingest, validation, merges, the report and
 the streams) write under a folder given as ``out_dir``, or else under the
 session's shared ``spark.checkpoint.dir``.
 
