@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chainpulse.functions.units import GENESIS, utc_date
+from chainpulse.functions.units import GENESIS, SECTOR_GIB, utc_date
 from chainpulse.operators import incremental
 from chainpulse.plans import deals, network
 from chainpulse.plans import sectors as sec
@@ -214,34 +214,57 @@ def price_ingest(spark, base_dir, state_dir, available_now: bool = True,
 
 def sector_onboarding_daily(spark, base_dir, state_dir, genesis: int = GENESIS,
                             available_now: bool = True,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None):
     """Daily sector onboarding from a stream of sector rows, each sector counted once.
 
-    Per-sector state keeps the sector's earliest record (smallest height,
-    then smallest expiration); a late earlier record replaces it.  The daily
-    table is re-aggregated from that state after every batch.
+    A sector counts on the date of its earliest record (smallest height, then
+    smallest expiration).  The daily counts and sums are decomposable, so a
+    batch updates them by deltas: for the sectors the batch mentions, the
+    contribution of their earliest record before the batch is subtracted and
+    that of their earliest record now is added.  A late earlier record thus
+    moves its sector to the right date, a repeat or a later record changes
+    nothing, and the work per batch is proportional to the batch.
     """
-    state = VersionedTable(spark, f"{state_dir}/sectors")
+    name = "miner_sector_infos"
+    store = RowStore(spark, f"{state_dir}/rows")
     out = VersionedTable(spark, f"{state_dir}/output")
+    keys = ["miner_id", "sector_id"]
     fields = ["activation_epoch", "expiration_epoch", "initial_pledge", "verified_deal_weight",
               "height", "state_root"]
 
+    def first_records(rows: DataFrame) -> DataFrame:
+        first = F.min_by(F.struct(*fields), F.struct("height", "expiration_epoch", "state_root"))
+        return rows.groupBy(*keys).agg(first.alias("first"))
+
+    def contribution(per_sector: DataFrame, sign: int) -> DataFrame:
+        o = sec.onboarding_rows(per_sector, genesis)
+        return o.select("date", F.lit(sign).alias("n"),
+                        (F.lit(float(sign)) * F.coalesce("_pledge", F.lit(0.0))).alias("p"),
+                        (F.lit(sign) * F.col("_verified").cast("int")).alias("v"))
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        bid = str(batch_id)
-        if bid in out.applied():
+        if str(batch_id) in out.applied():
             return
-        if bid not in state.applied():
-            rows = batch.select("miner_id", "sector_id", *fields)
-            cur = state.read()
-            if cur is not None:
-                rows = cur.unionByName(rows)
-            first = F.min_by(F.struct(*fields), F.struct("height", "expiration_epoch", "state_root"))
-            state.commit(rows.groupBy("miner_id", "sector_id").agg(first.alias("_f"))
-                         .select("miner_id", "sector_id", "_f.*"), bid)
-        per_sector = state.read().select(
-            "miner_id", "sector_id", F.struct(*fields).alias("first"))
-        out.commit(sec.onboarding_from_first(per_sector, genesis), bid)
-
-    stream = table_stream(spark, base_dir, "miner_sector_infos", max_files_per_trigger)
+        part = batch.select(*SCHEMAS[name].fieldNames())
+        store.put(name, part, batch_id)
+        touched = part.select(*keys).distinct()
+        before = store.rows_before(name, batch_id).join(touched, keys, "left_semi")
+        now = store.rows(name).join(touched, keys, "left_semi")
+        delta = contribution(first_records(now), 1).unionByName(
+            contribution(first_records(before), -1))
+        prev = out.read()
+        if prev is not None:
+            delta = delta.unionByName(prev.select(
+                "date", F.col("n_sectors").alias("n"), F.col("pledge").alias("p"),
+                F.col("n_verified").alias("v")))
+        daily = (delta.groupBy("date").agg(F.sum("n").alias("n"), F.sum("p").alias("p"),
+                                           F.sum("v").alias("v"))
+                 .where(F.col("n") > 0)
+                 .select("date", F.col("n").cast("long").alias("n_sectors"),
+                         (F.col("n") * F.lit(SECTOR_GIB)).cast("long").alias("new_gib"),
+                         F.col("p").alias("pledge"), F.col("v").cast("long").alias("n_verified")))
+        out.commit(daily, str(batch_id))
+
+    stream = table_stream(spark, base_dir, name, max_files_per_trigger)
     q = _run(stream, process, f"{state_dir}/checkpoint", available_now)
     return _result(out, q, available_now, "date", "n_sectors", "new_gib", "pledge", "n_verified")
