@@ -136,3 +136,17 @@ def test_ad_hoc_sql_agrees_with_the_hourly_job(spark, sf001):
 def test_epoch_marker_filters_reach_the_scan(spark, sf001, name, column):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert f"GreaterThan({column},0)" in plan
+
+
+def test_active_providers_estimate_within_stated_error(spark, sf001):
+    est = {r.date: r.est_providers for r in jobs.approx_active_providers_daily(spark, sf001).collect()}
+    exact = testing.duckdb_frame("""
+        WITH b AS (SELECT DISTINCT * FROM block_headers),
+        c AS (SELECT s.miner_id, b."timestamp" AS bt FROM miner_sector_infos s
+              LEFT JOIN b ON b.parent_state_root = s.state_root)
+        SELECT make_timestamp(MIN(bt) * 1000000) AS date, COUNT(DISTINCT miner_id) AS n
+        FROM c GROUP BY bt // 86400""", sf001)
+    assert len(est) == len(exact)
+    for d, n in zip(exact["date"], exact["n"]):
+        key = None if str(d) == "NaT" else d.to_pydatetime()
+        assert abs(est[key] - n) <= (2 if n < 40 else 0.05 * n)
