@@ -66,11 +66,11 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, epochs: float = 1.0,
     rates = rates.select(F.col("source").alias("_source"), F.col("totals").alias("_totals"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
     copies = F.size(F.filter(F.col("_totals"), lambda total: total <= F.col("_draw")))
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != "copy"]
-    return (docs.withColumn("_draw", draw)
-            .join(rates, F.col("source").eqNullSafe(F.col("_source")))
+    names = {c: f"_c{i}" for i, c in enumerate(docs.columns) if c != "copy"}
+    rows = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()), draw.alias("_draw"))
+    return (rows.join(rates, F.col(names["source"]).eqNullSafe(F.col("_source")))
             .withColumn("_copies", copies).filter("_copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-            .withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id", "copy", "_draw"))
+            .withColumn("_place", F.xxhash64(F.lit(seed + 1), names["doc_id"], "copy", "_draw"))
             .repartition("_place").sortWithinPartitions("_place")
-            .select(*columns, "copy"))
+            .select(*(F.col(n).alias(c) for c, n in names.items()), "copy"))

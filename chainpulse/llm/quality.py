@@ -149,7 +149,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns unchanged."""
-    own = "_verdict"
-    while own in docs.columns:
-        own += "_"
-    return judge(docs, into=own).filter(F.col(own)["kept"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    names = {c: f"_c{i}" for i, c in enumerate(docs.columns)}
+    rows = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()))
+    return (judge(rows, text=names["text"]).filter("quality.kept")
+            .select(*(F.col(n).alias(c) for c, n in names.items())))

@@ -20,6 +20,7 @@ from chainpulse.llm.tables import stored
 
 SCALE = 256
 _LIMIT = 1 << 22
+_NO_ID = (1 << 63) - 1
 _BLOCK = 4096
 _QUERIES = 1024
 
@@ -90,13 +91,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """Each query's ``k`` vectors of the highest inner product: query_id, rank (from 1), vec_id, score.
 
     ``vectors`` has (vec_id, embedding); rows where ``is_query`` holds are compared with
-    every other row, and ties go to the smaller ``vec_id``.  Null vectors, empty ones and
+    every other row, and ties go to the smaller ``vec_id``, a null one last.  Null vectors, empty ones and
     those with a null or non-finite component take no part, and only vectors of one
     length are compared.  A repeated row is a candidate like any other, and a query of
     its own.  If there are fewer than ``k`` candidates, all are returned.
     """
     rows = stored(vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"), quantised(F.col("embedding")).alias("v"),
+        F.coalesce(F.col("vec_id").cast("long"), F.lit(_NO_ID)).alias("vec_id"), quantised(F.col("embedding")).alias("v"),
         F.coalesce(is_query, F.lit(False)).alias("asks"), F.monotonically_increasing_id().alias("row"),
     ).filter("size(v) > 0").withColumn("size", F.size("v")), "vectors")
     n_blocks = -(-rows.count() // _BLOCK) or 1
@@ -121,7 +122,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     found = queries.join(index, ["size", "block"]).mapInArrow(search, "row long, query_id long, vec_id long, score long")
     order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+        F.nullif("query_id", F.lit(_NO_ID)).alias("query_id"), "rank", F.nullif("vec_id", F.lit(_NO_ID)).alias("vec_id"), "score")
 
 
 def nearest_by_inner_product(vectors: DataFrame, every: int = 50) -> DataFrame:
