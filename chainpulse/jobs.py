@@ -319,9 +319,8 @@ def base_fee_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ sectors
 
 def upcoming_sector_expiration_by_epoch(spark: SparkSession, base_dir: str, as_of: int | None = None):
-    """Hourly count of sector rows whose expiration, read as Unix seconds, is after as_of."""
+    """Hourly count of sector rows whose expiration, read as Unix seconds, is after as_of (default: now)."""
     t = _tables(spark, base_dir)
-    as_of = chain_now(t) if as_of is None else as_of
     return sectors.upcoming_sector_expiration_by_epoch(t.miner_sector_infos, t.block_headers, as_of)
 
 

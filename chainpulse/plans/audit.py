@@ -100,18 +100,15 @@ def validation_summary(tagged: DataFrame, table: str) -> DataFrame:
     """rows_read, rows_valid, rows_invalid and rows_repeated of one tagged table.
 
     Repeats are rows identical in every column to another; one copy of each
-    is not a repeat.  Rather than shuffling whole rows, a 64-bit hash of each
-    row is counted first; only rows whose hash occurs more than once (true
-    repeats and rare collisions) are then grouped on every column, which
-    keeps the count exact while the full-width shuffle touches only them.
+    is not a repeat.  Rows are told apart by 128 bits of hash over their values
+    and which of them are null, so only these 16 bytes are shuffled, and a row
+    repeated very often is counted where it is read.
     """
     data_cols = [c for c in tagged.columns if c != "failed_column"]
-    hashed = tagged.withColumn("_h", F.xxhash64(*data_cols))
-    totals = hashed.agg(F.count(F.lit(1)).alias("rows_read"),
-                        F.count("failed_column").alias("rows_invalid"))
-    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("_h")
-    candidates = hashed.join(shared, "_h", "left_semi")
-    repeats = (candidates.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_c"))
+    values = [*data_cols, *(F.col(c).isNull() for c in data_cols)]
+    totals = tagged.agg(F.count(F.lit(1)).alias("rows_read"), F.count("failed_column").alias("rows_invalid"))
+    repeats = (tagged.groupBy(F.xxhash64(F.lit(1), *values).alias("_a"), F.xxhash64(F.lit(2), *values).alias("_b"))
+               .agg(F.count(F.lit(1)).alias("_c"))
                .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("rows_repeated")))
     # Both sides are single-row aggregates; the union below stacks them and a
     # final aggregate puts them on one row without a join.

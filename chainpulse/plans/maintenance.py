@@ -16,7 +16,7 @@ from chainpulse.functions.units import as_boolean
 from chainpulse.plans import audit
 from chainpulse.sources.prices import latest_prices, parse_payloads, quarantine, samples_of
 from chainpulse.sources.schemas import CHAIN_TABLES
-from chainpulse.sources.tables import read_table
+from chainpulse.sources.tables import check_files, read_table
 from chainpulse.sources.versioned import VersionedTable
 
 # ------------------------------------------------------------ prices
@@ -49,7 +49,8 @@ def validate_chain_tables(spark: SparkSession, base_dir: str, out_dir: str,
     ``failed_column``.  Returns one summary row per table.
     """
     names = tables or list(CHAIN_TABLES)
-    frames = {n: read_table(spark, base_dir, n) for n in names}   # schema check first
+    check_files(spark, base_dir, names)
+    frames = {n: read_table(spark, base_dir, n) for n in names}
     summaries = []
     for n, df in frames.items():
         tagged = audit.tag_rows(df, n)
@@ -85,9 +86,9 @@ def reduce_sector_state(rows: DataFrame) -> DataFrame:
     The reduction is associative and commutative (a max under a total order
     and a set union), so any batching and any order give the same table.
     """
-    latest = F.max_by(F.struct(*SECTOR_FIELDS), F.struct("height", "expiration_epoch"))
+    latest = F.max_by(F.struct(*SECTOR_FIELDS), F.struct("height", "expiration_epoch", "state_root"))
     return (rows.groupBy("miner_id", "sector_id")
-            .agg(latest.alias("_l"), F.array_distinct(F.flatten(F.collect_list("_roots"))).alias("_roots"))
+            .agg(latest.alias("_l"), F.array_distinct(F.flatten(F.collect_set("_roots"))).alias("_roots"))
             .select("miner_id", "sector_id", *[F.col(f"_l.{c}").alias(c) for c in SECTOR_FIELDS],
                     "_roots"))
 

@@ -18,7 +18,7 @@ from chainpulse.functions.units import (
     safe_ratio, ts, utc_date,
 )
 from chainpulse.operators import timeline as tl
-from chainpulse.operators.quantiles import exact_percentiles
+from chainpulse.operators.quantiles import estimated_percentiles, exact_percentiles
 from chainpulse.operators.series import on_calendar, to_long
 
 
@@ -222,16 +222,16 @@ def _weighted_projection_values(rewards: DataFrame, powers: DataFrame, headers:
 
 
 def projection_distribution_hourly(rewards: DataFrame, powers: DataFrame,
-                                   headers: DataFrame, accuracy: int = 10000) -> DataFrame:
+                                   headers: DataFrame) -> DataFrame:
     """Exact five-number summary per hour of both projections.
 
     A root's k blocks in an hour give k equal values, so each per-root value
     carries weight k instead of being replicated.  Both projections are
     attached to the block index in one join and stacked, the projection name
     becoming part of the group key.  Percentiles are exact
-    (``chainpulse.operators.quantiles``): a sketch brackets each target rank
-    and only the values inside the bracket are ranked, so neither an hour nor
-    the null-time group is ever held whole in one task.
+    (``chainpulse.operators.quantiles``): only values in the narrow bins that hold
+    a wanted rank are ranked, so neither an hour nor the null-time group is ever
+    held whole in one task.
     """
     facts = rewards_with_power(rewards, powers).select(
         "state_root", *[projection(*PROJECTIONS[n]).alias(n) for n in PROJECTIONS])
@@ -242,7 +242,7 @@ def projection_distribution_hourly(rewards: DataFrame, powers: DataFrame,
                              "_kn": F.col(tl.BUCKET).isNull()})
     keys = ["projection", "_kb", "_kn"]
     groups = v.groupBy(*keys).agg(F.min(tl.FIRST).alias(tl.FIRST))
-    q = exact_percentiles(v, keys, "value", tl.WEIGHT, [0.25, 0.5, 0.75], accuracy)
+    q = exact_percentiles(v, keys, "value", tl.WEIGHT, [0.25, 0.5, 0.75])
     out = groups.join(q, keys, "left")
     return out.select(
         "projection", ts(tl.FIRST).alias("time"),
@@ -252,25 +252,20 @@ def projection_distribution_hourly(rewards: DataFrame, powers: DataFrame,
 
 
 def approx_projection_quantiles_hourly(rewards: DataFrame, powers: DataFrame,
-                                       headers: DataFrame, accuracy: int = 100000) -> DataFrame:
-    """Sketch-based quartiles per hour of the pledge projection.
+                                       headers: DataFrame) -> DataFrame:
+    """Estimated quartiles per hour of the pledge projection, within 1% of the exact ones.
 
-    ``percentile_approx`` keeps a bounded, mergeable summary per group, so
-    the memory per hour does not grow with the rows.  Each root's value is
-    fed once per block (``array_repeat``), preserving block weighting; the
-    count stays exact.
+    Values are counted in bins 0.5% wide, so the memory per hour does not grow with
+    the rows.  A root's value weighs as much as it has blocks; the count is exact.
     """
     v = _weighted_projection_values(rewards, powers, headers, "pledge_per_32gib")
-    v = v.where(F.col("value").isNotNull())
-    rep = v.select(tl.BUCKET, tl.FIRST, tl.WEIGHT,
-                   F.explode(F.array_repeat("value", F.col(tl.WEIGHT).cast("int"))).alias("value"))
-    q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    agg = (rep.groupBy(tl.BUCKET)
-           .agg(F.min(tl.FIRST).alias(tl.FIRST), F.count("value").alias("n_values"),
-                q.alias("_q")))
-    return agg.select(ts(tl.FIRST).alias("time"), "n_values",
-                      F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                      F.col("_q")[2].alias("q3"))
+    v = (v.where(F.col("value").isNotNull())
+         .withColumns({"_kb": F.coalesce(F.col(tl.BUCKET), F.lit(0)), "_kn": F.col(tl.BUCKET).isNull()}))
+    keys = ["_kb", "_kn"]
+    counts = v.groupBy(*keys).agg(F.min(tl.FIRST).alias(tl.FIRST), F.sum(tl.WEIGHT).cast("long").alias("n_values"))
+    return (counts.join(estimated_percentiles(v, keys, "value", tl.WEIGHT, [0.25, 0.5, 0.75]), keys)
+            .select(ts(tl.FIRST).alias("time"), "n_values", F.col("p0").alias("q1"), F.col("p1").alias("median"),
+                    F.col("p2").alias("q3")))
 
 
 # ------------------------------------------------------------- overview

@@ -9,6 +9,9 @@ and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,25 +46,25 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{ALIASES.get(name, name)}.parquet"
 
 
-# Footer schema of each dataset already inspected in this process.  Inferring
-# it costs a Spark job per read; the file listing itself is still done on
-# every read, so files appended to a dataset are always picked up.
-_FILE_SCHEMAS: dict[str, T.StructType] = {}
+def check_files(spark: SparkSession, base_dir: str, names: Iterable[str]) -> None:
+    """Fail unless every file of the named tables has all declared columns.
 
+    A dataset's own schema comes from one of its files; a column that other files
+    lack would silently read as null there.
+    """
+    def check(name: str, file: str) -> None:
+        conform(spark.read.parquet(file), SCHEMAS[name], f"{name} ({file})")
 
-def file_schema(spark: SparkSession, path: str) -> T.StructType:
-    s = _FILE_SCHEMAS.get(path)
-    if s is None:
-        s = _FILE_SCHEMAS[path] = spark.read.parquet(path).schema
-    return s
+    real = {ALIASES.get(n, n) for n in names}
+    files = [(n, f) for n in sorted(real) for f in spark.read.parquet(table_path(base_dir, n)).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda x: check(*x), files))
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one chain table with its declared schema."""
     real = ALIASES.get(name, name)
-    path = table_path(base_dir, real)
-    raw = spark.read.schema(file_schema(spark, path)).parquet(path)
-    return conform(raw, SCHEMAS[real], real)
+    return conform(spark.read.parquet(table_path(base_dir, real)), SCHEMAS[real], real)
 
 
 class ChainTables:
@@ -89,9 +92,8 @@ class ChainTables:
         return self[name]
 
     def check(self, names: list[str]) -> None:
-        """Load (and so schema-check) every named table before any work starts."""
-        for n in names:
-            self[n]
+        """Check every file of the named tables before any work starts."""
+        check_files(self.spark, self.base_dir, names)
 
 
 class CatalogTables(ChainTables):
@@ -112,3 +114,8 @@ class CatalogTables(ChainTables):
             qualified = f"{self.database}.{real}" if self.database else real
             self._cache[real] = conform(self.spark.table(qualified), SCHEMAS[real], real)
         return self._cache[real]
+
+    def check(self, names: list[str]) -> None:
+        """Load (and so schema-check) every named table before any work starts."""
+        for n in names:
+            self[n]

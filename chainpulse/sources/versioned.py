@@ -33,6 +33,11 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, keep: int = 2):
         self.spark = spark
@@ -47,7 +52,9 @@ class VersionedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
             return None
 
     def _latest(self):

@@ -33,7 +33,7 @@ from chainpulse.plans import deals, network
 from chainpulse.plans import sectors as sec
 from chainpulse.sources.prices import parse_payloads, quarantine, samples_of
 from chainpulse.sources.schemas import IDENTITY_COLUMNS, ROOT_COLUMN, SCHEMAS
-from chainpulse.sources.versioned import VersionedTable
+from chainpulse.sources.versioned import VersionedTable, is_missing
 from chainpulse.streaming.sources import split, table_stream, tagged_union
 
 
@@ -56,7 +56,9 @@ class RowStore:
         schema = SCHEMAS[name]
         try:
             df = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        except AnalysisException:
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
             return None
         return df.select(*schema.fieldNames())
 
@@ -82,7 +84,9 @@ class RowStore:
         schema = SCHEMAS[name]
         try:
             df = self.spark.read.parquet(f"{self.path}/{name}")
-        except AnalysisException:
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
             return self.spark.createDataFrame([], schema)
         return df.where(F.col("batch") < F.lit(batch_id)).select(*schema.fieldNames())
 
@@ -197,7 +201,7 @@ def price_ingest(spark, base_dir, state_dir, available_now: bool = True,
         if str(batch_id) in prices.applied():
             return
         parsed = parse_payloads(batch.select(*SCHEMAS["price_payloads"].fieldNames()))
-        quarantine(parsed).write.mode("append").parquet(f"{qpath}/batch={batch_id}")
+        quarantine(parsed).write.mode("overwrite").parquet(f"{qpath}/batch={batch_id}")
         new = samples_of(parsed).where(F.col("price").isNotNull() & F.col("timestamp").isNotNull())
         rows = new.select("timestamp", "price", "payload_id", "fetched_at")
         cur = prices.read()
@@ -240,7 +244,7 @@ def sector_onboarding_daily(spark, base_dir, state_dir, genesis: int = GENESIS,
         o = sec.onboarding_rows(per_sector, genesis)
         return o.select("date", F.lit(sign).alias("n"),
                         (F.lit(float(sign)) * F.coalesce("_pledge", F.lit(0.0))).alias("p"),
-                        (F.lit(sign) * F.col("_verified").cast("int")).alias("v"))
+                        (F.lit(sign) * F.coalesce("_verified", F.lit(False)).cast("int")).alias("v"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in out.applied():
