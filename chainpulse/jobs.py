@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chainpulse.functions.units import GENESIS
 from chainpulse.plans import (
-    adhoc, audit, blocks, deals, maintenance, network, prices, refresh, report, sectors, supply,
+    adhoc, audit, blocks, deals, maintenance, network, prices, providers, refresh, report, sectors, supply,
 )
 from chainpulse.session import configure, scratch_path
 from chainpulse.sources.tables import ChainTables
@@ -316,6 +316,11 @@ def base_fee_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return blocks.base_fee_hourly(t.block_headers)
 
 
+def provider_power_share_daily(spark: SparkSession, base_dir: str, genesis: int = GENESIS) -> DataFrame:
+    """Per provider and date: quality-adjusted power and its share of the network's."""
+    return providers.provider_power_share_daily(_tables(spark, base_dir).power_actor_claims, genesis)
+
+
 # ------------------------------------------------------------ sectors
 
 def upcoming_sector_expiration_by_epoch(spark: SparkSession, base_dir: str, as_of: int | None = None):

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainpulse.sources.schemas import ALIASES, SCHEMAS
+from chainpulse.sources.schemas import ALIASES, CHAIN_TABLES
 
 # An example analyst query: hourly deal-state activity, counting distinct
 # state rows (once per block of their root) and distinct deals.
@@ -32,7 +32,7 @@ GROUP BY 1
 
 def register_views(tables) -> None:
     """Register every chain table (and its aliases) as a temporary view."""
-    for name in SCHEMAS:
+    for name in (*CHAIN_TABLES, "price_payloads"):
         tables[name].createOrReplaceTempView(name)
     for alias, real in ALIASES.items():
         tables[real].createOrReplaceTempView(alias)

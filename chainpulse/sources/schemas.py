@@ -66,7 +66,12 @@ PRICE_PAYLOADS = _schema(
     ("payload_id", L), ("fetched_at", T.TimestampType()), ("http_status", I), ("body", S),
 )
 
+POWER_ACTOR_CLAIMS = _schema(
+    ("miner_id", S), ("state_root", S), ("height", L), ("raw_byte_power", S), ("quality_adj_power", S),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
+    "power_actor_claims": POWER_ACTOR_CLAIMS,
     "block_headers": BLOCK_HEADERS,
     "chain_economics": CHAIN_ECONOMICS,
     "chain_powers": CHAIN_POWERS,

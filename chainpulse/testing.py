@@ -14,7 +14,7 @@ import pandas as pd
 
 TABLES = [
     "block_headers", "chain_economics", "chain_powers", "chain_rewards", "miner_sector_infos",
-    "market_deal_proposals", "market_deal_states", "price_payloads",
+    "market_deal_proposals", "market_deal_states", "price_payloads", "power_actor_claims",
 ]
 
 

@@ -12,10 +12,12 @@ import pytest
 
 from chainpulse import jobs, testing
 from chainpulse.plans import (
-    audit_sql, blocks_sql, deals_sql, network_sql, prices_sql, report_sql, sectors_sql, supply_sql,
+    audit_sql, blocks_sql, deals_sql, network_sql, prices_sql, providers_sql, report_sql, sectors_sql,
+    supply_sql,
 )
 
 CASES = {
+    "provider_power_share_daily": providers_sql.PROVIDER_POWER_SHARE_DAILY_SQL,
     "per_epoch_reward_actual": network_sql.PER_EPOCH_REWARD_ACTUAL_SQL,
     "per_epoch_reward_estimate": network_sql.PER_EPOCH_REWARD_ESTIMATE_SQL,
     "per_epoch_reward_velocity_estimate": network_sql.PER_EPOCH_REWARD_VELOCITY_ESTIMATE_SQL,
