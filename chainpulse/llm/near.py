@@ -3,8 +3,9 @@
 Each text is a set of five-word shingles, sketched by 64 minima.  A run samples a few
 tokens of each sketch, at a rate of 1 / threshold per set, and sets that chose the same
 token meet in a bucket.  Large buckets are split again by further samples, which pairs
-below the threshold rarely survive; small ones are compared by brute force.  Runs are
-repeated until a pair at the threshold is found with the wanted probability.
+below the threshold rarely survive, until they are small enough to be compared by brute
+force.  Runs are repeated until a pair at the threshold is found with the wanted
+probability.
 
 What meets this way only proposes groups.  Within a group the whole shingle sets are
 compared, so every link that is reported is exact.
@@ -27,10 +28,12 @@ from chainpulse.llm.words import WORD_PATTERN, WordSlice, mix, word_slices
 SHINGLE = 5
 THRESHOLD = 0.8
 #: Chance to find a pair that is just at the threshold and lies in the most crowded buckets.
-RECALL = 0.95
+RECALL = 0.999
 _NO_ID = (1 << 63) - 1
 _BINS = 64
 _SPLITS = 6
+#: Samples of the first split: more of them cost crowded buckets only, more runs cost every text.
+_FIRST_SAMPLES = 4
 _BUCKET = 128
 _BLOCK = 512
 #: Five standard deviations of a 64-minima estimate near the threshold.
@@ -42,12 +45,21 @@ def _identity() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_doc"), F.xxhash64("text").alias("_text")]
 
 
-def runs_for(recall: float, splits: int = _SPLITS) -> int:
-    """Runs needed for a pair at the threshold that must agree once and after each split."""
-    chance = 1.0
-    for _ in range(splits + 1):
-        chance = 1 - math.exp(-chance)
-    return math.ceil(math.log(1 - recall) / math.log(1 - chance))
+def runs_for(recall: float, threshold: float = THRESHOLD) -> int:
+    """Runs needed for a pair at the threshold that must agree once and after each split.
+
+    All runs sample the same two sketches, so the chance is a mean over the number of
+    minima that the pair has in common.
+    """
+    common = np.arange(_BINS + 1)
+    weight = np.array([math.comb(_BINS, m) * threshold**m * (1 - threshold) ** (_BINS - m) for m in common.tolist()])
+    rate, chance = min(1.0, 1 / (threshold * _BINS)), np.ones(_BINS + 1)
+    for samples in [1] * (_SPLITS - 1) + [_FIRST_SAMPLES, 1]:
+        chance = 1 - (1 - rate * chance) ** (common * samples)
+    runs = 1
+    while weight @ (1 - chance) ** runs > 1 - recall:
+        runs += 1
+    return runs
 
 
 def _shingles(s: WordSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -121,21 +133,21 @@ def _sketched(runs: int, threshold: float):
 
 
 def _split(threshold: float):
-    """Follows each member of a crowded bucket along further samples; where none is left, the path ends."""
+    """Follows each member of a crowded bucket along further samples; gives the buckets of every split on its way."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        again = mix(np.arange(1, _FIRST_SAMPLES + 1, dtype=np.uint64))
+        for batch in (b.slice(i, _BLOCK) for b in batches for i in range(0, b.num_rows, _BLOCK)):
             tokens = _tokens(_sketch_column(batch["sketch"]))
-            rows, nodes = np.arange(len(tokens)), batch["node"].to_numpy().view(np.uint64)
-            for _ in range(_SPLITS):
-                kept, nodes = _chosen(tokens[rows], nodes, threshold)
-                rows = rows[kept]
-            take = pa.array(rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch["set"].take(take), batch["sketch"].take(take), pa.array(nodes.view(np.int64))],
-                ["set", "sketch", "node"])
+            rows = np.repeat(np.arange(len(tokens)), _FIRST_SAMPLES)
+            nodes = (batch["node"].to_numpy().view(np.uint64)[:, None] ^ again).reshape(-1)
+            for depth in range(1, _SPLITS + 1):
+                kept, chosen = _chosen(tokens[rows], nodes, threshold)
+                rows, parents, nodes = rows[kept], nodes[kept], chosen
+                yield pa.RecordBatch.from_arrays(
+                    [batch["set"].take(pa.array(rows)), pa.array(nodes.view(np.int64)), pa.array(parents.view(np.int64)),
+                     pa.array(np.full(len(rows), depth, dtype=np.int32))],
+                    ["set", "node", "parent", "depth"])
 
     return of
 
@@ -192,18 +204,24 @@ def _proposed_links(sets: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) between shingle sets that met and look alike."""
     members = sets.select("set", F.explode("nodes").alias("node"))
     sizes = members.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
-    met = members.join(sizes, "node").join(sets.select("set", "sketch"), "set")
-    columns = ("set", "sketch", "node")
-    deep = stored(met.filter(F.col("n") > _BUCKET).select(*columns).mapInArrow(
-        _split(threshold), "set long, sketch binary, node long"), "split")
-    deep_sizes = deep.groupBy("node").agg(F.count("*").alias("n"), F.min("set").alias("b")).filter("n > 1")
-    deep = deep.join(deep_sizes, "node")
-    small = (met.filter(F.col("n") <= _BUCKET).select(*columns)
-             .unionByName(deep.filter(F.col("n") <= _BUCKET).select(*columns)))
+    met = members.join(sizes, "node")
+    sketches = sets.select("set", "sketch")
+    deep = stored(met.filter(F.col("n") > _BUCKET).join(sketches, "set").select("set", "sketch", "node").mapInArrow(
+        _split(threshold), "set long, node long, parent long, depth int"), "split")
+    buckets = stored(deep.groupBy("node").agg(F.count("*").alias("n"), F.min("set").alias("b"), F.first("parent").alias("parent"),
+                                              F.first("depth").alias("depth")).filter("n > 1"), "buckets")
+    # A bucket is compared as soon as it is small: its own parts need no further look.
+    crowded = buckets.filter(F.col("n") > _BUCKET)
+    small = buckets.filter(F.col("n") <= _BUCKET)
+    reached = small.filter("depth = 1").select("node").unionByName(
+        small.filter("depth > 1").join(crowded.select(F.col("node").alias("parent")), "parent", "left_semi").select("node"))
+    compared = (met.filter(F.col("n") <= _BUCKET).select("set", "node").unionByName(deep.join(reached, "node").select("set", "node"))
+                .join(sketches, "set"))
     # Only near copies stay together through all splits: they go on to the exact comparison as they are.
-    crowds = deep.filter(F.col("n") > _BUCKET).select(F.col("set").alias("a"), "b")
-    return (small.repartition("node").sortWithinPartitions("node").mapInArrow(_compared(threshold), "a long, b long")
-            .unionByName(crowds))
+    crowds = (deep.filter(F.col("depth") == _SPLITS).join(crowded.filter(F.col("depth") == _SPLITS).select("node", "b"), "node")
+              .select(F.col("set").alias("a"), "b"))
+    return (compared.select("set", "sketch", "node").repartition("node").sortWithinPartitions("node")
+            .mapInArrow(_compared(threshold), "a long, b long").unionByName(crowds))
 
 
 def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +291,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     """
     texts = docs.select(*_identity(), "text")
     rows = stored(texts.mapInArrow(
-        _sketched(runs_for(recall), threshold), "_doc long, _text long, set long, sketch binary, nodes array<long>"),
+        _sketched(runs_for(recall, threshold), threshold), "_doc long, _text long, set long, sketch binary, nodes array<long>"),
         "sketches")
     sets = rows.groupBy("set").agg(F.first("sketch").alias("sketch"), F.first("nodes").alias("nodes"))
     classes = rows.groupBy("set").agg(F.count("*").alias("copies"), F.min(F.struct("_doc", "_text")).alias("source"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -88,6 +89,19 @@ def test_near_groups_larger_than_a_block(spark, monkeypatch):
     assert rows_of(near.near_duplicate_groups(many)) == Counter((i, 0, 39) for i in range(40))
 
 
+def test_near_pairs_made_of_widespread_passages(spark, monkeypatch):
+    monkeypatch.setattr(near, "_BUCKET", 8)
+    draw, rows = random.Random(5), []
+    for i in range(150):  # made-up texts: each pair shares 18 of 22 passages, which half of all texts have
+        chosen = draw.sample(range(40), 22)
+        rows += [(2 * i, chosen[:20]), (2 * i + 1, chosen[:18] + chosen[20:])]
+    rows = [(i, " ".join(f"p{p}w{j}" for p in sorted(chosen) for j in range(60))) for i, chosen in rows]
+    links = linked(rows)
+    assert sum(map(len, links)) >= 150
+    got = near.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["n_links"] for r in got.collect()} == {i: len(x) for (i, _), x in zip(rows, links, strict=True)}
+
+
 def repeat_digest(texts):
     first = {}
     for doc_id, text in texts:
