@@ -74,7 +74,8 @@ def _shingles(s: WordSlice) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.concatenate([hashes, s.run_hashes(s.bounds[short], s.bounds[short + 1])])
     row = np.concatenate([row, short]).astype(np.uint64)
     codes = np.unique(row << np.uint64(52) | hashes >> np.uint64(12))
-    return codes, np.searchsorted(codes, np.arange(s.n_texts + 1, dtype=np.uint64) << np.uint64(52))
+    starts = np.searchsorted(codes, np.arange(s.n_texts, dtype=np.uint64) << np.uint64(52))
+    return codes, np.append(starts, len(codes))  # one more text than 12 bits can number has no code to search for
 
 
 def _chosen(tokens: np.ndarray, seeds: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:

@@ -10,10 +10,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from chainpulse.llm import language_model, mixing, near, packing, quality, repeats, sharding
+from chainpulse.llm.words import SLICE_TEXTS
 from tests.llm.conftest import WORDS
 
 LAST = (1 << 63) - 1
@@ -102,6 +104,15 @@ def test_near_pairs_made_of_widespread_passages(spark, monkeypatch):
     assert {r["doc_id"]: r["n_links"] for r in got.collect()} == {i: len(x) for (i, _), x in zip(rows, links, strict=True)}
 
 
+def test_last_of_a_full_slice_of_short_texts():
+    texts = [f"made up text {i}" for i in range(SLICE_TEXTS - 1)]
+    for last, n in ((texts[7], SLICE_TEXTS), ("", SLICE_TEXTS - 1), (None, SLICE_TEXTS - 1)):
+        batch = pa.record_batch({"_doc": range(SLICE_TEXTS), "_text": range(SLICE_TEXTS), "text": [*texts, last]})
+        shingles = [x for b in near._with_shingles(iter([batch])) for x in b["text"].to_pylist()]
+        assert shingles[-1] == (shingles[7] if last else b"") and len(shingles) == SLICE_TEXTS
+        assert sum(b.num_rows for b in near._sketched(1, 0.8)(iter([batch]))) == n
+
+
 def repeat_digest(texts):
     first = {}
     for doc_id, text in texts:
