@@ -2,7 +2,8 @@
 
 Equal texts form an atomic group.  Groups are ordered by a hash of their text, and a
 binary search finds the smallest capacity at which a greedy pass needs no more than
-the given number of shards.  Groups whose hashes begin alike are planned as one, so
+the given number of shards.  A group above that capacity has a shard to itself, so one
+huge text doesn't leave other shards empty.  Groups whose hashes begin alike are planned as one, so
 the plan looks at 65,536 sizes at most however many texts there are.
 """
 
@@ -18,7 +19,10 @@ _GROUP_BITS = 16
 
 
 def greedy_cuts(sizes: list[int], capacity: int) -> list[int]:
-    """Where each shard ends if it takes groups in order until the next would exceed ``capacity``."""
+    """Where each shard ends if it takes groups in order until the next would exceed ``capacity``.
+
+    A group above ``capacity`` has a shard to itself.
+    """
     cuts, filled = [], 0
     for i, size in enumerate(sizes):
         if filled + size > capacity and filled:
@@ -29,15 +33,26 @@ def greedy_cuts(sizes: list[int], capacity: int) -> list[int]:
 
 
 def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
-    """Cuts into at most ``shards`` runs whose largest sum is as small as can be."""
-    low, high = max([0, *sizes]), sum(sizes)
+    """Cuts into at most ``shards`` runs whose largest sum is as small as can be.
+
+    So is the largest sum among the runs of more than one group: a group that is larger
+    stands alone, and the runs before and after it are levelled by themselves.
+    """
+    low, high = 0, sum(sizes)
     while low < high:
         capacity = (low + high) // 2
         if len(greedy_cuts(sizes, capacity)) < shards:
             high = capacity
         else:
             low = capacity + 1
-    return greedy_cuts(sizes, low)
+    large = [i for i, size in enumerate(sizes) if size > low]
+    if not large:
+        return greedy_cuts(sizes, low)
+    cuts = {edge for i in large for edge in (i, i + 1)}
+    for start, end in zip([0, *(i + 1 for i in large)], [*large, len(sizes)], strict=True):
+        run = sizes[start:end]
+        cuts.update(start + cut for cut in minimax_cuts(run, len(greedy_cuts(run, low)) + 1))
+    return sorted(cuts - {0, len(sizes)})
 
 
 def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:

@@ -206,6 +206,15 @@ def test_smallest_largest_shard():
     assert sharding.minimax_cuts(sizes, 9) and sharding.minimax_cuts([], 3) == []
 
 
+def test_shards_beside_an_oversized_text_are_near_equal():
+    sizes = [10] * 300 + [5000] + [10] * 700
+    ends = [0, *sharding.minimax_cuts(sizes, 8), len(sizes)]
+    shares = sorted(sum(sizes[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True))
+    assert len(shares) == 8 and shares[-1] == 5000 and 1400 <= shares[0] and shares[-2] <= 1500
+    assert sharding.minimax_cuts([6, 5, 100], 3) == [1, 2]
+    assert sharding.minimax_cuts([6, 5, 1, 100], 3) == [1, 3]
+
+
 def test_mix_meets_target_weights(spark, docs, no_docs):
     many = spark.range(60_000).selectExpr("id as doc_id", "'same length' as text", "if(id % 10 = 0, 'a', 'b') as source")
     weights = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("never seen", 5.0), ("b", None)], "source string, weight double")
