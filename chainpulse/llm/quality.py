@@ -98,6 +98,12 @@ def repeated_words(words: Column, size: int = WINDOW) -> Column:
         F.size(hashes) <= size, F.lit(0)).otherwise(_run_keys(hashes, size, covered)))
 
 
+def _bare(word: Column) -> Column:
+    """The word in lower case without one full stop or comma at its end: a sentence's ends hide no stop word."""
+    end = F.right(word, F.lit(1)).isin(".", ",").cast("int")
+    return F.lower(F.substr(word, F.lit(1), F.length(word) - end))
+
+
 def measures(text: Column) -> Column:
     """Struct of all counts that the rules use; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
@@ -109,7 +115,7 @@ def measures(text: Column) -> Column:
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             repeated_words(w).cast("long").alias("n_repeat_words"),
-            F.size(F.array_intersect(w, F.array(*map(F.lit, STOP_WORDS)))).alias("n_stop_words"))
+            F.size(F.array_intersect(F.transform(w, _bare), F.array(*map(F.lit, STOP_WORDS)))).alias("n_stop_words"))
 
     def of_lines(x: Column) -> Column:
         return F.struct(

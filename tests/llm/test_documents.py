@@ -52,6 +52,13 @@ def test_quality_filter_keeps_columns_and_good_texts(docs, no_docs):
     assert quality.keep_good(no_docs).count() == 0
 
 
+def test_stop_words_count_at_the_ends_of_sentences(spark):
+    rare = " ".join(f"palabra{i}" for i in range(20))  # made-up texts
+    rows = [(1, f"{rare} la."), (2, f"{rare} no, {rare[:9]}"), (3, f"{rare} la.."), (4, f"{rare} ."), (5, f"Las {rare}")]
+    got = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_stop_words"], r["kept"]) for r in got} == {1: (1, True), 2: (1, True), 3: (0, False), 4: (0, False), 5: (1, True)}
+
+
 def linked(texts, least=0.8):
     sets = []
     for _, text in texts:
