@@ -1,7 +1,7 @@
 """Licence scans: texts are matched with licence templates, then directories pass licences down.
 
-Lines, paragraphs and whole texts are compared with each template by the cosine of
-their TF-IDF vectors.  Only terms that occur in a template need an index; all others
+Whole texts, paragraphs, sentences and lines are compared with notices and whole licences
+by the cosine of their TF-IDF vectors; an SPDX tag names its licence itself.  Only terms that occur in a template need an index; all others
 count as rare terms that no template has.  A file without a licence of its own takes
 that of the nearest directory above it that has a licence file.
 """
@@ -9,19 +9,25 @@ that of the nearest directory above it that has a licence file.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files as package_files
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainpulse.llm.words import WordSlice, word_slices
+from chainpulse.llm.words import SEPARATORS, WordSlice, word_slices
 
 #: Notices by which works declare a licence: SPDX identifier and text.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License."),
@@ -29,6 +35,21 @@ TEMPLATES = [
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License, "
                 "or (at your option) any later version."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation, either version 2 of the License, "
+                "or (at your option) any later version."),
+    ("LGPL-2.1", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, "
+                 "or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, "
+                 "or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the License, "
+                 "or (at your option) any later version."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -36,9 +57,16 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 MIN_COSINE = 0.8
+_SPDX_TAG = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 
 
+def all_templates() -> list[tuple[str, str]]:
+    """The notices, and the whole texts of common licences."""
+    texts = sorted((f for f in package_files(__package__).joinpath("license_texts").iterdir()), key=lambda f: f.name)
+    return TEMPLATES + [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in texts]
+
+
 def _terms(texts: pa.Array) -> Iterator[WordSlice]:
     return word_slices(texts, lower=True, terms=True)
 
@@ -62,7 +90,10 @@ class _Templates:
         return np.where(self.terms[at] == hashes, at, -1)
 
     def cosines(self, columns: np.ndarray, passage: np.ndarray, weights: np.ndarray, rare: float) -> np.ndarray:
-        """Cosine of each passage with each template; ``passage`` numbers the terms' passages from 0."""
+        """Cosine of each passage with each template; ``passage`` numbers the terms' passages from 0.
+
+        It is 0 for a passage of less than half the template's length: a few common words are no licence.
+        """
         n, width = int(passage[-1]) + 1, len(self.terms)
         known = columns >= 0
         cell, count = np.unique(passage[known] * width + columns[known], return_counts=True)
@@ -71,20 +102,32 @@ class _Templates:
         square = np.bincount(row, value**2, n) + np.bincount(passage[~known], minlength=n) * rare**2
         vectors = self.counts * weights
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        return np.stack([np.bincount(row, value * v[term], n) for v in vectors], axis=1) / np.sqrt(square)[:, None]
+        long_enough = 2 * np.bincount(passage)[:, None] >= self.counts.sum(axis=1)
+        found = np.stack([np.bincount(row, value * v[term], n) for v in vectors], axis=1) / np.sqrt(square)[:, None]
+        return np.where(long_enough, found, 0)
 
 
 def _passages(s: WordSlice) -> list[np.ndarray]:
-    """For each term, the number of its line, of its paragraph, and of its text."""
-    ends = np.flatnonzero(s.data == 10)
-    blank = ends[1:][np.diff(ends) == 1]
-    text = s.text_of_word
-    return [np.unique(np.searchsorted(breaks, s.starts) + text, return_inverse=True)[1] for breaks in (ends, blank, ends[:0])]
+    """For each term, the number of its text, of its paragraph, of its sentence, and of its line.
+
+    Lines without terms part paragraphs; a sentence may go on over several lines.
+    """
+    other_text = np.diff(s.text_of_word) != 0
+    lines = np.diff(np.searchsorted(np.flatnonzero(s.data == 10), s.starts))
+    stop, space = s.data[s.ends[:-1]], s.data[np.minimum(s.ends[:-1] + 1, len(s.data) - 1)]
+    first = s.data[s.starts[1:]]
+    paragraph = other_text | (lines > 1)
+    sentence = paragraph | (np.isin(stop, list(b".!?")) & np.isin(space, list(SEPARATORS)) & (first >= 65) & (first <= 90))
+    return [np.cumsum(np.append(False, x)) for x in (other_text, paragraph, sentence, other_text | (lines > 0))]
 
 
-def match_templates(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = MIN_COSINE) -> DataFrame:
-    """Adds ``_license`` and ``_cosine`` of the most similar template, null and below ``least`` if none is."""
-    model = _Templates(templates)
+def match_templates(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = MIN_COSINE) -> DataFrame:
+    """Adds ``_license`` and ``_cosine`` of the most similar template, null and below ``least`` if none is.
+
+    An SPDX tag counts before all templates.  A text that is a licence as a whole has that
+    one, whatever its parts resemble: licences share paragraphs.
+    """
+    model = _Templates(all_templates() if templates is None else templates)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = np.zeros(len(model.terms), dtype=np.int64), 0
@@ -108,23 +151,30 @@ def match_templates(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
                 if not len(s.hashes):
                     continue
                 columns, text = model.columns(s.hashes), s.first + s.text_of_word
-                for passage in _passages(s):
+                whole = np.zeros(batch.num_rows, dtype=bool)
+                for level, passage in enumerate(_passages(s)):
                     cosines = model.cosines(columns, passage, weights, rare)
                     owner = text[np.searchsorted(passage, np.arange(len(cosines)))]
                     top, value = cosines.argmax(axis=1), cosines.max(axis=1)
                     order = np.lexsort((value, owner))
                     last = order[np.flatnonzero(np.diff(owner[order], append=-1))]
-                    better = last[value[last] > best[owner[last]] + 1e-12]
+                    better = last[(value[last] > best[owner[last]] + 1e-12) & ~whole[owner[last]]]
                     best[owner[better]], which[owner[better]] = value[better], top[better]
+                    if level == 0:
+                        whole = best >= least
             names = [model.names[w] if b >= least else None for w, b in zip(which, best, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(best)],
                                              [*batch.schema.names, "_license", "_cosine"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(match, f"{kinds}, _license string, _cosine double").drop("text")
+    tag = F.regexp_extract("text", _SPDX_TAG, 1)
+    tagged = F.col("_tag") != ""
+    return (docs.withColumn("_tag", tag).mapInArrow(match, f"{kinds}, _tag string, _license string, _cosine double")
+            .withColumn("_license", F.when(tagged, F.col("_tag")).otherwise(F.col("_license")))
+            .withColumn("_cosine", F.when(tagged, 1.0).otherwise(F.col("_cosine"))).drop("text", "_tag"))
 
 
-def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """The licence of every file: doc_id, path, license, cosine, inherited_from.
 
     ``files`` has (doc_id, path, text), with ``/`` between directories.  A file whose text

@@ -75,6 +75,19 @@ def test_licenses_pass_down_directories(spark):
     assert licenses.scan_licenses(files.limit(0)).count() == 0
 
 
+def test_real_licence_files_and_headers(spark):
+    whole = {name: text for name, text in licenses.all_templates() if len(text) > 900}
+    apache = "Licensed under the Apache License, Version 2.0."
+    rows = [(f"{name}/LICENSE", f"{name} licence\n\nCopyright (c) 2020 Somebody Made Up\n\n{text}", name) for name, text in whole.items()]
+    rows += [("MIT/a.py", "x = 1", "MIT"), ("b.c", "// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+             ("c.c", "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */", "(GPL-2.0-only OR MIT)"),
+             ("d.txt", f"Some words of our own come first here. {apache} Then the story goes on with other words.", "Apache-2.0"),
+             ("e.txt", "of the and to the or a of the", None)]
+    files = spark.createDataFrame([(i, path, text) for i, (path, text, _) in enumerate(rows)], "doc_id long, path string, text string")
+    assert len(whole) == 10
+    assert {r["path"]: r["license"] for r in licenses.scan_licenses(files).collect()} == {path: name for path, _, name in rows}
+
+
 @pytest.mark.parametrize("edges", [[(i, i + 1) for i in range(60)], [(5, 9), (9, 5), (7, 7), (1, 9), (20, 30), (None, 3)], []])
 def test_components(spark, edges):
     smallest = {x: x for e in edges if None not in e and e[0] != e[1] for x in e}
