@@ -1,14 +1,16 @@
 """Runnable jobs over a folder of corpus tables: ``job(spark, tables_dir) -> DataFrame``.
 
-Each reads one whole table (``documents``, ``pages`` or ``embeddings``) and applies one
-operator of this package with the settings used in production.
+Each reads whole tables (``documents``, ``benchmark``, ``pages`` or ``embeddings``) and applies
+one operator of this package with the settings used in production.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainpulse.llm import language_model, mixing, near, packing, quality, repeats, sharding, urls, vectors
+from chainpulse.llm import (
+    decontamination, language_model, lexical, mixing, near, packing, quality, repeats, sharding, urls, vectors,
+)
 
 #: Host, path and verdict of the crawl's URL rules.
 URL_RULES = [
@@ -68,3 +70,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a language model of nine tenths of them."""
     return language_model.score_held_out(_read(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in test items, and a digest of these items."""
+    return decontamination.contamination_digests(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each test item best."""
+    return lexical.search(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))

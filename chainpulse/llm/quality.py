@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,6 +130,14 @@ def measures(text: Column) -> Column:
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols")))
 
 
+def _base_failed(m: Column) -> Column:
+    return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
+
+
+def _passes(m: Column, rules: list[Rule]) -> Column:
+    return reduce(lambda kept, rule: kept & ~rule.fails(m), rules, ~_base_failed(m))
+
+
 def judge(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES, into: str = "quality") -> DataFrame:
     """Adds one struct column ``into``, replacing one of that name, with all counts and the verdict.
 
@@ -138,14 +147,15 @@ def judge(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES, into:
     itself: repeated rows get equal results, empty and null texts fail, and other
     columns pass through whatever their names.
     """
-    m = F.col("_measures")
-    base_failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
-    failed = F.array_compact(F.array(*(F.when(r.fails(m), F.lit(r.name)) for r in rules)))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_lines",
               "n_ellipsis_lines")
-    return docs.withColumn("_measures", measures(F.col(text))).withColumn(into, F.struct(
-        *(m[c].alias(c) for c in counts), base_failed.alias("base_failed"), failed.alias("failed"),
-        (~base_failed & (F.size(failed) == 0)).alias("kept"))).drop("_measures")
+
+    def verdict(m: Column) -> Column:
+        failed = F.array_compact(F.array(*(F.when(r.fails(m), F.lit(r.name)) for r in rules)))
+        return F.struct(*(m[c].alias(c) for c in counts), _base_failed(m).alias("base_failed"), failed.alias("failed"),
+                        _passes(m, rules).alias("kept"))
+
+    return docs.withColumn(into, _let(measures(F.col(text)), verdict))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -153,9 +163,6 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     return judge(docs.select("doc_id", "text")).select("doc_id", "quality.*")
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns unchanged."""
-    names = {c: f"_c{i}" for i, c in enumerate(docs.columns)}
-    rows = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()))
-    return (judge(rows, text=names["text"]).filter("quality.kept")
-            .select(*(F.col(n).alias(c) for c, n in names.items())))
+def keep_good(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
+    """The documents that pass, with their columns unchanged; empty and null texts fail."""
+    return docs.filter(_let(measures(F.col("text")), lambda m: _passes(m, rules)))

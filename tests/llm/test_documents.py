@@ -279,3 +279,12 @@ def test_language_model_predicts_held_out_text(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     total = language_model.score_held_out(docs).filter("held_out").selectExpr("sum(score)", "sum(base_score)").first()
     assert total[0] > total[1]
+
+
+def test_filtering_measures_each_text_once(docs):
+    kept = quality.keep_good(docs)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[#*$%&|<>]") == 1
+    judged = quality.judge(docs).filter("quality.kept")
+    assert kept.columns == docs.columns
+    assert sorted(r["_doc"] for r in kept.collect()) == sorted(r["_doc"] for r in judged.collect())
