@@ -23,7 +23,7 @@ from chainpulse.plans import (
 )
 from chainpulse.session import configure, scratch_path
 from chainpulse.sources.tables import ChainTables
-from chainpulse.sources.versioned import VersionedTable
+from chainpulse.sources.bucketed import BucketedTables
 from chainpulse.streaming import rollups
 
 
@@ -434,18 +434,16 @@ def current_sector_state_merge(spark: SparkSession, base_dir: str, out_dir: str
                                batch_id: str = "full"):
     """Merge the sector table into the current-sectors table under ``out_dir``."""
     t = _tables(spark, base_dir)
-    table = VersionedTable(spark, _out(spark, "current_sectors", out_dir))
-    return maintenance.merge_sector_state(table, t.miner_sector_infos, batch_id)
+    tables = BucketedTables(spark, _out(spark, "current_sectors", out_dir))
+    return maintenance.merge_sector_state(tables, t.miner_sector_infos, batch_id)
 
 
 def current_deal_state_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              batch_id: str = "full"):
     """Merge deal states and proposals into the current-deals table under ``out_dir``."""
     t = _tables(spark, base_dir)
-    root = _out(spark, "current_deals", out_dir)
-    return maintenance.merge_deal_state(VersionedTable(spark, f"{root}/states"),
-                                        VersionedTable(spark, f"{root}/proposals"),
-                                        t.market_deal_states, t.market_deal_proposals, batch_id)
+    tables = BucketedTables(spark, _out(spark, "current_deals", out_dir))
+    return maintenance.merge_deal_state(tables, t.market_deal_states, t.market_deal_proposals, batch_id)
 
 
 # ------------------------------------------------------------- report

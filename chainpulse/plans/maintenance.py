@@ -1,8 +1,9 @@
 """Table maintenance jobs: price ingest, validation, the root index, current-state merges.
 
 These jobs write tables.  Each takes an output folder; the current-state
-tables are ``VersionedTable`` folders, so a merge that stops part-way leaves
-the previous state in force and re-running the same batch changes nothing.
+tables are ``BucketedTables``: a merge rewrites only the buckets of the batch's
+keys, one that stops part-way leaves the previous state in force, and
+re-running the same batch changes nothing.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from chainpulse.functions.units import as_boolean
 from chainpulse.plans import audit
+from chainpulse.sources.bucketed import BucketedTables
 from chainpulse.sources.prices import latest_prices, parse_payloads, quarantine, samples_of
 from chainpulse.sources.schemas import CHAIN_TABLES
 from chainpulse.sources.tables import check_files, read_table
-from chainpulse.sources.versioned import VersionedTable
 
 # ------------------------------------------------------------ prices
 
@@ -75,9 +76,9 @@ SECTOR_FIELDS = ["state_root", "activation_epoch", "expiration_epoch", "initial_
 
 
 def _sector_state_rows(batch: DataFrame) -> DataFrame:
-    """Batch rows in the shape of the current-sectors state."""
+    """Batch rows in the shape of the current-sectors state; a record is known by a hash of its root."""
     return batch.select("miner_id", "sector_id", *SECTOR_FIELDS,
-                        F.array(F.col("state_root")).alias("_roots"))
+                        F.array(F.xxhash64("state_root")).alias("_roots"))
 
 
 def reduce_sector_state(rows: DataFrame) -> DataFrame:
@@ -98,15 +99,12 @@ def sector_state_view(state: DataFrame) -> DataFrame:
                         F.size("_roots").cast("long").alias("n_records"))
 
 
-def merge_sector_state(table: VersionedTable, batch: DataFrame, batch_id: str) -> DataFrame:
+def merge_sector_state(tables: BucketedTables, batch: DataFrame, batch_id: str) -> DataFrame:
     """Upsert a batch of sector rows into the current-sectors table."""
-    if batch_id not in table.applied():
-        current = table.read()
-        rows = _sector_state_rows(batch)
-        if current is not None:
-            rows = current.unionByName(rows)
-        table.commit(reduce_sector_state(rows), batch_id)
-    return sector_state_view(table.read())
+    if not tables.is_applied(batch_id):
+        tables.commit(batch_id, tables.change(
+            "sectors", ["miner_id", "sector_id"], reduce_sector_state(_sector_state_rows(batch)), reduce_sector_state))
+    return sector_state_view(tables.read("sectors"))
 
 
 DEAL_FIELDS = ["height", "sector_start_epoch", "last_update_epoch", "slash_epoch"]
@@ -142,20 +140,13 @@ def deal_state_view(states: DataFrame, props: DataFrame | None) -> DataFrame:
                     "padded_piece_size", "verified")
 
 
-def merge_deal_state(states_table: VersionedTable, props_table: VersionedTable,
-                     states: DataFrame, proposals: DataFrame | None, batch_id: str) -> DataFrame:
+def merge_deal_state(tables: BucketedTables, states: DataFrame, proposals: DataFrame | None, batch_id: str) -> DataFrame:
     """Upsert deal state rows (and any new proposals) into the current-deals table."""
-    if batch_id not in states_table.applied():
-        cur = states_table.read()
-        rows = states.select("deal_id", *DEAL_FIELDS)
-        if cur is not None:
-            rows = cur.unionByName(rows)
-        states_table.commit(reduce_deal_state(rows), batch_id)
-    if proposals is not None and batch_id not in props_table.applied():
-        cur = props_table.read()
-        rows = proposals.select("deal_id", "height", "provider_id", "client_id", "padded_piece_size",
-                                as_boolean("is_verified").alias("verified"))
-        if cur is not None:
-            rows = cur.unionByName(rows)
-        props_table.commit(reduce_deal_proposals(rows), batch_id)
-    return deal_state_view(states_table.read(), props_table.read())
+    if not tables.is_applied(batch_id):
+        changes = [tables.change("states", ["deal_id"], states.select("deal_id", *DEAL_FIELDS), reduce_deal_state)]
+        if proposals is not None:
+            rows = proposals.select("deal_id", "height", "provider_id", "client_id", "padded_piece_size",
+                                    as_boolean("is_verified").alias("verified"))
+            changes.append(tables.change("proposals", ["deal_id"], rows, reduce_deal_proposals))
+        tables.commit(batch_id, *changes)
+    return deal_state_view(tables.read("states"), tables.read("proposals"))

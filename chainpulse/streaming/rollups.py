@@ -1,94 +1,41 @@
 """Structured Streaming jobs that keep hourly and daily series current.
 
-Every job reads its input tables as file streams, tags and unions them into
-one stream, and handles each micro-batch in ``foreachBatch``:
-
-1. the batch's rows that are not stored yet are appended to a per-table row
-   store, one folder per batch id (a replayed batch appends nothing);
-2. the roots the batch mentions are "touched", and only the buckets those
-   roots can change are recomputed from the stores
-   (``chainpulse.operators.incremental``), so a late block moves its root's
-   facts out of the null-time group and late facts land in old hours;
-3. the new output is committed as the next version of a ``VersionedTable``
-   under the batch id; a batch id that has committed is skipped.
-
-Stream progress lives in the checkpoint folder, so a stop at any point
-resumes with the first uncommitted batch: no row is lost or counted twice.
-Exact repeats are removed when rows are stored.  Nothing is dropped for
-lateness: there is no watermark, because every late row must count in full.
+Every job reads its input tables as file streams and handles each micro-batch in
+``foreachBatch``.  Its state lies in hash buckets (``chainpulse.sources.bucketed``), and a
+batch reads and rewrites only the buckets that its own rows fall into:
+
+* ``seen`` has a digest of every row, so that repeats count once;
+* ``roots`` has, per state root, the sums of its facts and its blocks per hour or day;
+* ``totals`` has the sums of each hour or day, which give the series.
+
+What the batch's roots added to ``totals`` before the batch is taken out, and what they add
+now is put in.  A late block so moves its root's facts out of the null-time group, and late
+facts land in old hours.  Sums are decimals, so taking a part out leaves no rounding
+behind.  All tables of a batch are committed at once under the batch id, and a batch id that
+has committed is skipped: a stop at any point neither loses a row nor counts it twice.
+Nothing is dropped for lateness: there is no watermark, because every late row must count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chainpulse.functions.units import GENESIS, SECTOR_GIB, utc_date
-from chainpulse.operators import incremental
+from chainpulse.functions.units import GENESIS, SECTOR_GIB, floor_seconds, ts, utc_date
 from chainpulse.plans import deals, network
 from chainpulse.plans import sectors as sec
+from chainpulse.sources.bucketed import BucketedTables
 from chainpulse.sources.prices import parse_payloads, quarantine, samples_of
 from chainpulse.sources.schemas import IDENTITY_COLUMNS, ROOT_COLUMN, SCHEMAS
-from chainpulse.sources.versioned import VersionedTable, is_missing
 from chainpulse.streaming.sources import split, table_stream, tagged_union
 
-
-class RowStore:
-    """Append-only, batch-partitioned copies of the rows a stream has delivered.
-
-    Rows are de-duplicated when they are stored: a batch keeps only rows
-    whose identity is not yet stored, checked against the stored rows of the
-    batch's own roots (a broadcast semi-join of the few touched roots, not a
-    shuffle of the store).  Reading therefore needs no de-duplication.  A
-    replayed batch finds its rows already stored and appends nothing; a batch
-    that failed before its write committed left no files.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _stored(self, name: str) -> DataFrame | None:
-        schema = SCHEMAS[name]
-        try:
-            df = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        except AnalysisException as e:
-            if not is_missing(e):
-                raise
-            return None
-        return df.select(*schema.fieldNames())
-
-    def put(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch that are not stored yet."""
-        keys = IDENTITY_COLUMNS[name]
-        root = ROOT_COLUMN[name]
-        rows = rows.dropDuplicates(keys)
-        stored = self._stored(name)
-        if stored is not None:
-            roots = rows.select(F.col(root).alias("_tr")).distinct()
-            mine = stored.join(roots, stored[root].eqNullSafe(roots["_tr"]), "left_semi")
-            cond = [rows[k].eqNullSafe(mine[k]) for k in keys]
-            rows = rows.join(mine.select(*keys), cond, "left_anti")
-        rows.write.mode("append").parquet(f"{self.path}/{name}/batch={batch_id}")
-
-    def rows(self, name: str) -> DataFrame:
-        stored = self._stored(name)
-        return stored if stored is not None else self.spark.createDataFrame([], SCHEMAS[name])
-
-    def rows_before(self, name: str, batch_id: int) -> DataFrame:
-        """The rows stored by earlier batches (a partition filter on the batch id)."""
-        schema = SCHEMAS[name]
-        try:
-            df = self.spark.read.parquet(f"{self.path}/{name}")
-        except AnalysisException as e:
-            if not is_missing(e):
-                raise
-            return self.spark.createDataFrame([], schema)
-        return df.where(F.col("batch") < F.lit(batch_id)).select(*schema.fieldNames())
+#: Sums are kept exact, so that what was added can be taken out again.
+_EXACT = "decimal(38,18)"
+_HEADERS = "block_headers"
 
 
 def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
@@ -102,45 +49,85 @@ def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoin
     return q
 
 
-def _result(table: VersionedTable, query: StreamingQuery, available_now: bool, *cols):
+def _result(store: BucketedTables, view: Callable[[DataFrame], DataFrame], name: str, query: StreamingQuery, available_now: bool):
     """The output table after a drained run, or the running query."""
-    return table.read().select(*cols) if available_now else query
+    return view(store.read(name)) if available_now else query
 
 
-def bucket_rollup(spark: SparkSession, base_dir: str, state_dir: str, tables: list[str],
-                  compute: Callable[[Mapping[str, DataFrame]], DataFrame], grain: str,
-                  time_col: str, available_now: bool = True,
-                  max_files_per_trigger: int | None = None
-                  ) -> tuple[VersionedTable, StreamingQuery]:
-    """Maintain ``compute(tables)`` from streams of the given tables."""
-    store = RowStore(spark, f"{state_dir}/rows")
-    out = VersionedTable(spark, f"{state_dir}/output")
-    root_cols = {n: ROOT_COLUMN.get(n) for n in tables}
+# ------------------------------------------------------------- series by block time
+
+def _fresh(store: BucketedTables, parts: Mapping[str, DataFrame]):
+    """The rows that no earlier batch brought, each once, and the change that remembers them."""
+    digests = {}
+    for name, rows in parts.items():
+        keys = IDENTITY_COLUMNS[name]
+        digests[name] = rows.dropDuplicates(keys).withColumns({
+            "_a": F.xxhash64(F.lit(name), *keys), "_b": F.xxhash64(*keys, F.lit(name))})
+    ids = reduce(DataFrame.unionByName, (d.select("_a", "_b") for d in digests.values()))
+    seen = store.change("seen", ["_a"], ids, DataFrame.dropDuplicates)
+    return {name: d.join(seen.before, ["_a", "_b"], "left_anti") for name, d in digests.items()}, seen
+
+
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    """``total`` (of known values), ``n`` (their number), ``copies`` (with unknown ones) and earliest time per key."""
+    return rows.groupBy(*keys).agg(
+        F.sum("total").cast(_EXACT).alias("total"), F.sum("n").alias("n"), F.sum("copies").alias("copies"),
+        F.min("first").alias("first"))
+
+
+def _root_rows(facts: DataFrame, root: str, measures: Mapping[str, Column], blocks: DataFrame, grain: str) -> DataFrame:
+    """Facts as one row per root and measure, blocks as one per root and bucket (these without a name)."""
+    values = F.explode(F.array(*(F.struct(F.lit(name).alias("name"), e.cast("double").cast(_EXACT).alias("total"))
+                                 for name, e in measures.items())))
+    of_facts = facts.select(F.col(root).alias("root"), values.alias("m")).select(
+        "root", "m.name", F.lit(None).cast("long").alias("bucket"), "m.total",
+        F.col("m.total").isNotNull().cast("long").alias("n"), F.lit(1).cast("long").alias("copies"),
+        F.lit(None).cast("long").alias("first"))
+    of_blocks = blocks.select(
+        F.col("parent_state_root").alias("root"), F.lit(None).cast("string").alias("name"),
+        floor_seconds("timestamp", grain).alias("bucket"), F.lit(None).cast(_EXACT).alias("total"),
+        F.lit(1).cast("long").alias("n"), F.lit(1).cast("long").alias("copies"), F.col("timestamp").alias("first"))
+    return _summed(of_facts.unionByName(of_blocks), "root", "name", "bucket")
+
+
+def _added(roots: DataFrame, sign: int) -> DataFrame:
+    """What roots add to each bucket: their facts once per block, or once to the null bucket without a block."""
+    blocks = roots.where(F.col("name").isNull()).select("root", "bucket", "first", F.col("n").alias("times"))
+    times = F.coalesce("times", F.lit(1)) * F.lit(sign)
+    return roots.where(F.col("name").isNotNull()).drop("bucket", "first").join(blocks, "root", "left").select(
+        "bucket", "name", (F.col("total").cast("double") * times).cast(_EXACT).alias("total"),
+        (F.col("n") * times).alias("n"), (F.col("copies") * times).alias("copies"), "first")
+
+
+def _update_totals(store: BucketedTables, before: DataFrame, after: DataFrame, added: Callable[[DataFrame, int], DataFrame]):
+    """The change of ``totals`` when ``before`` becomes ``after``."""
+    difference = _summed(added(before, -1).unionByName(added(after, 1)), "bucket", "name").where(
+        "copies != 0 OR n != 0 OR coalesce(total, 0) != 0")
+    return store.change("totals", ["bucket", "name"], difference,
+                        lambda rows: _summed(rows, "bucket", "name").where("copies > 0"))
+
+
+def block_time_series(spark: SparkSession, base_dir: str, state_dir: str, table: str, measures: Mapping[str, Column],
+                      grain: str, available_now: bool = True, max_files_per_trigger: int | None = None
+                      ) -> tuple[BucketedTables, StreamingQuery]:
+    """Maintain block-weighted sums and counts of each measure per hour or day."""
+    store = BucketedTables(spark, f"{state_dir}/state")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in out.applied():
+        if store.is_applied(str(batch_id)):
             return
-        touched, parts = [], {}
-        for n in tables:
-            parts[n] = split(batch, n)
-            store.put(n, parts[n], batch_id)
-            touched.append(parts[n].select(F.col(ROOT_COLUMN[n]).alias("_root")))
-        current = {n: store.rows(n) for n in tables}
-        roots = touched[0]
-        for t in touched[1:]:
-            roots = roots.unionByName(t)
-        previous = out.read()
-        facts = [n for n in tables if n != "block_headers"]
-        may_change = previous is None or incremental.null_group_may_change(
-            {n: parts[n] for n in facts}, parts["block_headers"],
-            store.rows_before("block_headers", batch_id), current["block_headers"],
-            {n: current[n] for n in facts}, root_cols)
-        result = incremental.refresh(previous, current, roots, compute, grain, time_col,
-                                     root_cols, null_may_change=may_change)
-        out.commit(result, str(batch_id))
-
-    streams = {n: table_stream(spark, base_dir, n, max_files_per_trigger) for n in tables}
-    return out, _run(tagged_union(streams), process, f"{state_dir}/checkpoint", available_now)
+        fresh, seen = _fresh(store, {n: split(batch, n) for n in (table, _HEADERS)})
+        new = _root_rows(fresh[table], ROOT_COLUMN[table], measures, fresh[_HEADERS], grain)
+        roots = store.change("roots", ["root"], new, lambda rows: _summed(rows, "root", "name", "bucket"))
+        store.commit(str(batch_id), seen, roots, _update_totals(store, roots.before, roots.after, _added))
+
+    streams = {n: table_stream(spark, base_dir, n, max_files_per_trigger) for n in (table, _HEADERS)}
+    return store, _run(tagged_union(streams), process, f"{state_dir}/checkpoint", available_now)
+
+
+def _means(totals: DataFrame) -> DataFrame:
+    return totals.select(ts("first").alias("time"), F.col("name").alias("variable"),
+                         F.when(F.col("n") > 0, F.col("total").cast("double") / F.col("n")).alias("value"))
 
 
 # ------------------------------------------------------------- the jobs
@@ -151,69 +138,52 @@ def reward_rollup_hourly(spark, base_dir, state_dir, available_now: bool = True,
     With ``available_now`` (the default) the stream drains what has arrived,
     stops, and the output table is returned; otherwise the running query is.
     """
-    out, q = bucket_rollup(
-        spark, base_dir, state_dir, ["chain_rewards", "block_headers"],
-        lambda t: network.per_epoch_reward_actual(t["chain_rewards"], t["block_headers"],
-                                                  ordered=False),
-        "hour", "time", available_now=available_now, **kw)
-    return _result(out, q, available_now, "time", "variable", "value")
+    store, q = block_time_series(spark, base_dir, state_dir, "chain_rewards", network.reward_means("actual"), "hour",
+                                 available_now, **kw)
+    return _result(store, _means, "totals", q, available_now)
 
 
 def power_rollup_hourly(spark, base_dir, state_dir, available_now: bool = True, **kw):
     """Hourly quality-adjusted power series, maintained from power and block streams."""
-    out, q = bucket_rollup(
-        spark, base_dir, state_dir, ["chain_powers", "block_headers"],
-        lambda t: network.absolute_qa_power_distribution(t["chain_powers"], t["block_headers"]),
-        "hour", "time", available_now=available_now, **kw)
-    return _result(out, q, available_now, "time", "variable", "value")
-
-
-def _day(c):
-    return F.floor(F.unix_seconds(c) / F.lit(86400))
-
-
-def _deal_activity(t: Mapping[str, DataFrame]) -> DataFrame:
-    s, h = t["market_deal_states"], t["block_headers"]
-    m = deals.state_counts(s, h, "day", deals.made(), "deals_made")
-    x = deals.state_counts(s, h, "day", deals.terminated(), "deals_terminated")
-    j = m.join(x, _day(m["date"]).eqNullSafe(_day(x["date"])), "full")
-    t0 = F.least(m["date"], x["date"])
-    return j.select(t0.alias("time"),
-                    F.coalesce(m["deals_made"], F.lit(0)).cast("long").alias("deals_made"),
-                    F.coalesce(x["deals_terminated"], F.lit(0)).cast("long").alias("deals_terminated"))
+    store, q = block_time_series(spark, base_dir, state_dir, "chain_powers", network.qa_power_means(), "hour",
+                                 available_now, **kw)
+    return _result(store, _means, "totals", q, available_now)
 
 
 def deal_activity_daily(spark, base_dir, state_dir, available_now: bool = True, **kw):
     """Daily block-weighted counts of deal states made and terminated, from streams."""
-    out, q = bucket_rollup(spark, base_dir, state_dir, ["market_deal_states", "block_headers"],
-                           _deal_activity, "day", "time", available_now=available_now, **kw)
-    return _result(out, q, available_now, utc_date(F.unix_seconds("time")).alias("day"),
-                   "deals_made", "deals_terminated")
+    counts = {"deals_made": F.when(deals.made(), 1), "deals_terminated": F.when(deals.terminated(), 1)}
+    store, q = block_time_series(spark, base_dir, state_dir, "market_deal_states", counts, "day", available_now, **kw)
+
+    def by_day(totals: DataFrame) -> DataFrame:
+        return totals.where("n > 0").groupBy(utc_date("bucket").alias("day")).agg(
+            *(F.coalesce(F.sum(F.when(F.col("name") == c, F.col("n"))), F.lit(0)).alias(c) for c in counts))
+
+    return _result(store, by_day, "totals", q, available_now)
 
 
 def price_ingest(spark, base_dir, state_dir, available_now: bool = True,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert stream-delivered price payloads into a one-price-per-instant table."""
-    prices = VersionedTable(spark, f"{state_dir}/prices")
+    store = BucketedTables(spark, f"{state_dir}/prices")
     qpath = f"{state_dir}/quarantine"
 
+    def latest(rows: DataFrame) -> DataFrame:
+        best = F.max_by(F.struct("price", "payload_id", "fetched_at"), F.struct("fetched_at", "payload_id"))
+        return rows.groupBy("timestamp").agg(best.alias("_b")).select("timestamp", "_b.*")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in prices.applied():
+        if store.is_applied(str(batch_id)):
             return
         parsed = parse_payloads(batch.select(*SCHEMAS["price_payloads"].fieldNames()))
         quarantine(parsed).write.mode("overwrite").parquet(f"{qpath}/batch={batch_id}")
         new = samples_of(parsed).where(F.col("price").isNotNull() & F.col("timestamp").isNotNull())
         rows = new.select("timestamp", "price", "payload_id", "fetched_at")
-        cur = prices.read()
-        if cur is not None:
-            rows = cur.unionByName(rows)
-        best = F.max_by(F.struct("price", "payload_id", "fetched_at"), F.struct("fetched_at", "payload_id"))
-        merged = rows.groupBy("timestamp").agg(best.alias("_b")).select("timestamp", "_b.*")
-        prices.commit(merged, str(batch_id))
+        store.commit(str(batch_id), store.change("prices", ["timestamp"], rows, latest))
 
     stream = table_stream(spark, base_dir, "price_payloads", max_files_per_trigger)
     q = _run(stream, process, f"{state_dir}/checkpoint", available_now)
-    return _result(prices, q, available_now, "timestamp", "price", "payload_id")
+    return _result(store, lambda p: p.select("timestamp", "price", "payload_id"), "prices", q, available_now)
 
 
 def sector_onboarding_daily(spark, base_dir, state_dir, genesis: int = GENESIS,
@@ -222,53 +192,39 @@ def sector_onboarding_daily(spark, base_dir, state_dir, genesis: int = GENESIS,
     """Daily sector onboarding from a stream of sector rows, each sector counted once.
 
     A sector counts on the date of its earliest record (smallest height, then
-    smallest expiration).  The daily counts and sums are decomposable, so a
-    batch updates them by deltas: for the sectors the batch mentions, the
-    contribution of their earliest record before the batch is subtracted and
-    that of their earliest record now is added.  A late earlier record thus
-    moves its sector to the right date, a repeat or a later record changes
-    nothing, and the work per batch is proportional to the batch.
+    smallest expiration), and only that record is kept.  A late earlier record
+    moves its sector to the right date; a repeat or a later record changes nothing.
     """
-    name = "miner_sector_infos"
-    store = RowStore(spark, f"{state_dir}/rows")
-    out = VersionedTable(spark, f"{state_dir}/output")
+    table = "miner_sector_infos"
+    store = BucketedTables(spark, f"{state_dir}/state")
     keys = ["miner_id", "sector_id"]
     fields = ["activation_epoch", "expiration_epoch", "initial_pledge", "verified_deal_weight",
               "height", "state_root"]
 
-    def first_records(rows: DataFrame) -> DataFrame:
+    def earliest(rows: DataFrame) -> DataFrame:
         first = F.min_by(F.struct(*fields), F.struct("height", "expiration_epoch", "state_root"))
-        return rows.groupBy(*keys).agg(first.alias("first"))
+        return rows.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")
 
-    def contribution(per_sector: DataFrame, sign: int) -> DataFrame:
-        o = sec.onboarding_rows(per_sector, genesis)
-        return o.select("date", F.lit(sign).alias("n"),
-                        (F.lit(float(sign)) * F.coalesce("_pledge", F.lit(0.0))).alias("p"),
-                        (F.lit(sign) * F.coalesce("_verified", F.lit(False)).cast("int")).alias("v"))
+    def added(sectors: DataFrame, sign: int) -> DataFrame:
+        o = sec.onboarding_rows(sectors.select(*keys, F.struct(*fields).alias("first")), genesis)
+        of_pledge = F.struct(F.lit("pledge").alias("name"), (F.coalesce("_pledge", F.lit(0.0)) * sign).cast(_EXACT).alias("total"))
+        verified = F.when(F.col("_verified"), F.struct(F.lit("verified").alias("name"), F.lit(0).cast(_EXACT).alias("total")))
+        return o.select(F.unix_date("date").cast("long").alias("bucket"), F.explode(F.array_compact(F.array(of_pledge, verified))).alias("m")).select(
+            "bucket", "m.*", F.lit(sign).cast("long").alias("n"), F.lit(sign).cast("long").alias("copies"),
+            F.lit(None).cast("long").alias("first"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in out.applied():
+        if store.is_applied(str(batch_id)):
             return
-        part = batch.select(*SCHEMAS[name].fieldNames())
-        store.put(name, part, batch_id)
-        touched = part.select(*keys).distinct()
-        before = store.rows_before(name, batch_id).join(touched, keys, "left_semi")
-        now = store.rows(name).join(touched, keys, "left_semi")
-        delta = contribution(first_records(now), 1).unionByName(
-            contribution(first_records(before), -1))
-        prev = out.read()
-        if prev is not None:
-            delta = delta.unionByName(prev.select(
-                "date", F.col("n_sectors").alias("n"), F.col("pledge").alias("p"),
-                F.col("n_verified").alias("v")))
-        daily = (delta.groupBy("date").agg(F.sum("n").alias("n"), F.sum("p").alias("p"),
-                                           F.sum("v").alias("v"))
-                 .where(F.col("n") > 0)
-                 .select("date", F.col("n").cast("long").alias("n_sectors"),
-                         (F.col("n") * F.lit(SECTOR_GIB)).cast("long").alias("new_gib"),
-                         F.col("p").alias("pledge"), F.col("v").cast("long").alias("n_verified")))
-        out.commit(daily, str(batch_id))
-
-    stream = table_stream(spark, base_dir, name, max_files_per_trigger)
+        sectors = store.change("sectors", keys, earliest(batch), earliest)
+        store.commit(str(batch_id), sectors, _update_totals(store, sectors.before, sectors.after, added))
+
+    def by_day(totals: DataFrame) -> DataFrame:
+        n = {name: F.coalesce(F.sum(F.when(F.col("name") == name, F.col("n"))), F.lit(0)) for name in ("pledge", "verified")}
+        return totals.groupBy(F.date_from_unix_date(F.col("bucket").cast("int")).alias("date")).agg(
+            n["pledge"].alias("n_sectors"), (n["pledge"] * SECTOR_GIB).alias("new_gib"),
+            F.sum("total").cast("double").alias("pledge"), n["verified"].alias("n_verified"))
+
+    stream = table_stream(spark, base_dir, table, max_files_per_trigger)
     q = _run(stream, process, f"{state_dir}/checkpoint", available_now)
-    return _result(out, q, available_now, "date", "n_sectors", "new_gib", "pledge", "n_verified")
+    return _result(store, by_day, "totals", q, available_now)

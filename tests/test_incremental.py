@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chainpulse import jobs, testing
 from chainpulse.plans import maintenance
+from chainpulse.sources.bucketed import BucketedTables
 from chainpulse.sources.tables import read_table
-from chainpulse.sources.versioned import VersionedTable
 
 TABLES = ["block_headers", "chain_economics", "chain_powers", "chain_rewards", "miner_sector_infos",
           "market_deal_states", "market_deal_proposals", "price_payloads"]
@@ -36,8 +36,8 @@ def _same(a, b):
 
 def test_sector_merge_in_batches_equals_build(spark, sf001, tmp_path):
     sectors = read_table(spark, sf001, "miner_sector_infos")
-    full = maintenance.merge_sector_state(VersionedTable(spark, str(tmp_path / "one")), sectors, "all")
-    t = VersionedTable(spark, str(tmp_path / "batches"))
+    full = maintenance.merge_sector_state(BucketedTables(spark, str(tmp_path / "one")), sectors, "all")
+    t = BucketedTables(spark, str(tmp_path / "batches"), rows_per_bucket=1000)
     for k in (2, 0, 1):                      # any order
         out = maintenance.merge_sector_state(t, _part(sectors, k, 3), f"b{k}")
     out = maintenance.merge_sector_state(t, _part(sectors, 1, 3), "b1")   # a replay is a no-op
@@ -47,12 +47,10 @@ def test_sector_merge_in_batches_equals_build(spark, sf001, tmp_path):
 def test_deal_merge_in_batches_equals_build(spark, sf001, tmp_path):
     states = read_table(spark, sf001, "market_deal_states")
     props = read_table(spark, sf001, "market_deal_proposals")
-    one = maintenance.merge_deal_state(VersionedTable(spark, str(tmp_path / "s1")),
-                                       VersionedTable(spark, str(tmp_path / "p1")),
-                                       states, props, "all")
-    s, p = VersionedTable(spark, str(tmp_path / "s2")), VersionedTable(spark, str(tmp_path / "p2"))
+    one = maintenance.merge_deal_state(BucketedTables(spark, str(tmp_path / "one")), states, props, "all")
+    t = BucketedTables(spark, str(tmp_path / "batches"), rows_per_bucket=1000)
     for k in (1, 0):
-        out = maintenance.merge_deal_state(s, p, _part(states, k, 2), _part(props, k, 2), f"b{k}")
+        out = maintenance.merge_deal_state(t, _part(states, k, 2), _part(props, k, 2), f"b{k}")
     _same(out, one)
 
 
@@ -105,20 +103,10 @@ def test_deal_activity_stream(spark, sf001, tmp_path):
     assert got == {k: v for k, v in made.items() if v}
 
 
-def test_stream_keeps_the_null_group_when_a_batch_cannot_change_it(spark, tmp_path, monkeypatch):
+def test_late_rows_reach_only_their_own_group(spark, tmp_path):
     """Second batch: a reward whose root already has a block; the orphan D stays put."""
-    from chainpulse.operators import incremental
     from tests.helpers import atto, block, table
 
-    decisions = []
-    check = incremental.null_group_may_change
-
-    def recording(*args, **kwargs):
-        decisions.append(check(*args, **kwargs))
-        return decisions[-1]
-
-    monkeypatch.setattr(incremental, "null_group_may_change", recording)
-
     data = str(tmp_path / "data")
     table(spark, "block_headers", [block("A", 3600), block("B", 3660), block("C", 7200)]) \
         .coalesce(1).write.parquet(f"{data}/block_headers.parquet")
@@ -132,7 +120,26 @@ def test_stream_keeps_the_null_group_when_a_batch_cannot_change_it(spark, tmp_pa
     out = jobs.streaming_reward_rollup_hourly(spark, data, out_dir=state, max_files_per_trigger=1)
     got = sorted((r.time is None, r.value) for r in out.collect())
     assert got == [(False, 25.0), (True, 7.0)]
-    assert decisions == [False]
+    _same(out, jobs.per_epoch_reward_actual(spark, data))
+
+
+def test_stream_stopped_between_write_and_commit(spark, sf001, tmp_path, monkeypatch):
+    """The files of the stopped batch are written but not in force; the restart does the batch again."""
+    data, state = str(tmp_path / "data"), str(tmp_path / "state")
+    tables = ["chain_rewards", "block_headers"]
+    _stage(spark, sf001, data, tables, [0, 1, 2], 3)
+    commit = BucketedTables.commit
+
+    def stopping(self, batch_id, *changes):
+        if batch_id == "1":
+            raise RuntimeError("stopped for the test")
+        commit(self, batch_id, *changes)
+
+    monkeypatch.setattr(BucketedTables, "commit", stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.streaming_reward_rollup_hourly(spark, data, out_dir=state, max_files_per_trigger=1)
+    monkeypatch.setattr(BucketedTables, "commit", commit)
+    out = jobs.streaming_reward_rollup_hourly(spark, data, out_dir=state, max_files_per_trigger=1)
     _same(out, jobs.per_epoch_reward_actual(spark, data))
 
 
