@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from chainpulse.functions.units import GENESIS
 from chainpulse.plans import (
-    adhoc, audit, blocks, deals, maintenance, network, prices, providers, refresh, report, sectors, supply,
+    adhoc, alerts, audit, blocks, deals, gaps, live_deals, maintenance, network, prices, providers, publish, refresh,
+    report, sectors, supply,
 )
 from chainpulse.session import configure, scratch_path
-from chainpulse.sources.tables import ChainTables
 from chainpulse.sources.bucketed import BucketedTables
+from chainpulse.sources.tables import ChainTables
 from chainpulse.streaming import rollups
 
 
@@ -390,8 +391,34 @@ def price_daily_close(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.price_daily_close(t.price_payloads)
 
 
+# ---------------------------------------------------- storage and providers
+
+def active_deal_storage_daily(spark: SparkSession, base_dir: str, genesis: int = GENESIS) -> DataFrame:
+    """Deals live at the end of each day, their providers, clients and bytes."""
+    t = _tables(spark, base_dir)
+    return live_deals.active_deal_storage_daily(t.market_deal_proposals, t.market_deal_states, genesis)
+
+
+def provider_win_luck_monthly(spark: SparkSession, base_dir: str, genesis: int = GENESIS) -> DataFrame:
+    """Election wins per provider and month against the wins that its power would give."""
+    t = _tables(spark, base_dir)
+    return providers.provider_win_luck_monthly(t.block_headers, t.power_actor_claims, genesis)
+
+
+def sector_renewal_monthly(spark: SparkSession, base_dir: str, genesis: int = GENESIS) -> DataFrame:
+    """Sector commitments due per month and the share extended in time."""
+    t = _tables(spark, base_dir)
+    return sectors.sector_renewal_monthly(t.miner_sector_infos, genesis)
+
+
 # -------------------------------------------------------------- audits
 
+def chain_gap_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranges of heights at which a per-root table lacks states that other tables know."""
+    t = _tables(spark, base_dir)
+    return gaps.chain_gap_ranges({n: t[n] for n in gaps.TABLES})
+
+
 def header_fanout_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hour: blocks, roots, most blocks on one root, roots with several heights."""
     t = _tables(spark, base_dir)
@@ -446,6 +473,12 @@ def current_deal_state_merge(spark: SparkSession, base_dir: str, out_dir: str |
     return maintenance.merge_deal_state(tables, t.market_deal_states, t.market_deal_proposals, batch_id)
 
 
+def chain_tables_publish_daily(spark: SparkSession, base_dir: str, out_dir: str | None = None):
+    """Publish the fact tables by day under ``out_dir``, rewriting only days that changed."""
+    t = _tables(spark, base_dir)
+    return publish.publish({n: t[n] for n in publish.FACT_TABLES}, t.block_headers, _out(spark, "published", out_dir))
+
+
 # ------------------------------------------------------------- report
 
 def _report_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -463,6 +496,16 @@ def health_report_build(spark: SparkSession, base_dir: str, as_of: int | None =
     return spark.read.parquet(path).select("position", "metric", "time", "variable", "value")
 
 
+def health_report_alerts(spark: SparkSession, base_dir: str, as_of: int | None = None, out_dir: str | None = None):
+    """Score every report point against its recent history; write all scores and, apart, the alerts."""
+    path = _out(spark, "health_report_alerts", out_dir)
+    report_rows = health_report_build(spark, base_dir, as_of, f"{path}/report")
+    alerts.score_report(report_rows).write.mode("errorifexists").parquet(f"{path}/scores")
+    scored = spark.read.parquet(f"{path}/scores")
+    alerts.write_alerts(scored, f"{path}/alerts")
+    return scored
+
+
 def report_result_sizes(spark: SparkSession, base_dir: str, as_of: int | None = None):
     """Row and column counts of each dashboard metric's result."""
     tables = _report_tables(spark, base_dir)

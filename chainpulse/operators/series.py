@@ -14,20 +14,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_days(daily: DataFrame, date_col: str = "date") -> DataFrame:
-    """Every date from the first to the last date of ``daily``, gaps included.
+def every_day(daily: DataFrame, day_col: str, last_col: str) -> DataFrame:
+    """Repeat each row for the days up to the next row's, the last one up to ``last_col``.
 
-    The bounds come from a one-row aggregate and the calendar is generated
-    with ``sequence`` on an executor; nothing is collected to the driver.
+    Days are whole numbers.  ``last_col`` is dropped.
     """
-    bounds = daily.agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    return (bounds.where(F.col("_lo").isNotNull())
-            .select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias(date_col)))
+    upto = F.coalesce(F.lead(day_col).over(_ordered(day_col)) - 1, F.col(last_col))
+    rest = [c for c in daily.columns if c not in (day_col, last_col)]
+    return (daily.withColumn("_upto", upto)
+            .select(F.explode(F.sequence(day_col, "_upto")).alias(day_col), *rest))
 
 
 def on_calendar(daily: DataFrame, date_col: str = "date") -> DataFrame:
-    """Left-join a one-row-per-date frame onto its dense calendar."""
-    return dense_days(daily, date_col).join(daily, date_col, "left")
+    """Put a one-row-per-date frame on a dense calendar: dates between its rows get nulls.
+
+    Each row also gives the empty dates up to the next one, so the input is
+    evaluated once and nothing is joined.
+    """
+    upto = F.coalesce(F.date_sub(F.lead(date_col).over(_ordered(date_col)), 1), F.col(date_col))
+    rest = [c for c in daily.columns if c != date_col]
+    days = (daily.where(F.col(date_col).isNotNull()).withColumn("_upto", upto)
+            .select(F.posexplode(F.sequence(date_col, "_upto")).alias("_empty", date_col), *rest))
+    return days.select(date_col, *(F.when(F.col("_empty") == 0, F.col(c)).alias(c) for c in rest))
 
 
 def _ordered(order: Column | str) -> Window:
@@ -71,18 +79,3 @@ def to_long(df: DataFrame, ids: Sequence[str], values: Sequence[str],
     """Wide to long: one row per id tuple and value column; nulls are kept."""
     return df.select(*ids, *[F.col(v).cast("double").alias(v) for v in values]).unpivot(
         list(ids), list(values), variable, value)
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   struct_cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the row that is greatest under ``order``.
-
-    Implemented as a ``max_by`` over a struct, which Spark aggregates partially
-    on the map side, so a key with millions of rows is combined before the
-    shuffle instead of being sorted whole in one task (as a ``row_number``
-    window would).  ``order`` columns are compared left to right.
-    """
-    cols = list(struct_cols) if struct_cols is not None else [c for c in df.columns if c not in keys]
-    ordk = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
-    best = F.max_by(F.struct(*cols), ordk).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, "_best.*")

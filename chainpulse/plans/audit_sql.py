@@ -80,3 +80,34 @@ FROM {table}"""
 
 
 CHAIN_TABLES_VALIDATE_SQL = "\nUNION ALL".join(_validate(t) for t in _BIG)
+
+CHAIN_GAP_RANGES_SQL = """
+WITH rows AS (
+    SELECT 'block_headers' AS table_name, parent_state_root AS root, height FROM block_headers
+    UNION ALL SELECT 'chain_economics', parent_state_root, height FROM chain_economics
+    UNION ALL SELECT 'chain_powers', state_root, height FROM chain_powers
+    UNION ALL SELECT 'chain_rewards', state_root, height FROM chain_rewards),
+roots AS (SELECT root, MIN(height) AS height FROM rows GROUP BY root),
+names AS (SELECT DISTINCT table_name FROM rows),
+per_height AS (
+    SELECT n.table_name, r.height, COUNT(*) FILTER (NOT EXISTS (
+               SELECT 1 FROM rows x WHERE x.root = r.root AND x.table_name = n.table_name)) AS lacks
+    FROM roots r CROSS JOIN names n GROUP BY ALL),
+runs AS (
+    SELECT *, SUM(CASE WHEN lacks = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY table_name ORDER BY height) AS run
+    FROM per_height)
+SELECT table_name, MIN(height) AS from_height, MAX(height) AS to_height, CAST(SUM(lacks) AS BIGINT) AS n_roots
+FROM runs WHERE lacks > 0 GROUP BY table_name, run
+"""
+
+_FACTS = {"chain_economics": "parent_state_root", "chain_powers": "state_root", "chain_rewards": "state_root",
+          "miner_sector_infos": "state_root", "market_deal_proposals": "state_root", "market_deal_states": "state_root",
+          "power_actor_claims": "state_root"}
+
+CHAIN_TABLES_PUBLISH_DAILY_SQL = """
+WITH t AS (SELECT parent_state_root AS root, MIN(timestamp) AS first FROM block_headers GROUP BY ALL)
+""" + " UNION ALL ".join(f"""
+SELECT '{name}' AS table_name, CAST(to_timestamp(first) AT TIME ZONE 'UTC' AS DATE) AS date,
+       COUNT(*) AS n_rows, COUNT(DISTINCT {root}) AS n_roots
+FROM (SELECT DISTINCT * FROM {name}) LEFT JOIN t ON {root} = t.root GROUP BY ALL
+""" for name, root in _FACTS.items())

@@ -139,3 +139,24 @@ SELECT date, COUNT(days) AS n_deals, MIN(days) AS min_days,
        quantile_cont(days, 0.75) AS q3_days, MAX(days) AS max_days
 FROM d WHERE days IS NOT NULL GROUP BY date
 """
+
+ACTIVE_DEAL_STORAGE_DAILY_SQL = """
+WITH s AS (
+    SELECT deal_id, MIN(sector_start_epoch) FILTER (sector_start_epoch > 0) AS started,
+           MIN(slash_epoch) FILTER (slash_epoch > 0) AS slashed
+    FROM market_deal_states GROUP BY deal_id),
+d AS (
+    SELECT DISTINCT deal_id, provider_id, client_id, padded_piece_size AS size,
+           COALESCE(LOWER(TRIM(is_verified)) IN ('true', 't', 'yes', 'y', 'on', '1'), FALSE) AS verified,
+           1672531200 + 30 * started AS a, 1672531200 + 30 * LEAST(end_epoch, slashed) AS b
+    FROM s JOIN market_deal_proposals USING (deal_id) WHERE started IS NOT NULL),
+days AS (
+    SELECT UNNEST(generate_series((SELECT MIN(a) // 86400 FROM d),
+                                  (SELECT (1672531200 + 30 * MAX(height)) // 86400 FROM market_deal_states))) AS day)
+SELECT CAST(DATE '1970-01-01' + CAST(day AS INT) AS DATE) AS date, COUNT(deal_id) AS n_deals,
+       COUNT(DISTINCT provider_id) AS n_providers, COUNT(DISTINCT client_id) AS n_clients,
+       CAST(COALESCE(SUM(size), 0) AS BIGINT) AS padded_bytes,
+       CAST(COALESCE(SUM(size) FILTER (verified), 0) AS BIGINT) AS verified_bytes
+FROM days LEFT JOIN d ON a < (day + 1) * 86400 AND (day + 1) * 86400 <= b
+GROUP BY day
+"""

@@ -13,3 +13,20 @@ latest AS (
 SELECT miner_id, date, power / 1125899906842624 AS qa_power_pib, power / SUM(power) OVER (PARTITION BY date) AS share
 FROM latest WHERE n = 1 AND power > 0
 """
+
+PROVIDER_WIN_LUCK_MONTHLY_SQL = f"""
+WITH shares AS ({PROVIDER_POWER_SHARE_DAILY_SQL}),
+b AS (
+    SELECT miner AS miner_id, CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS date, win_count
+    FROM (SELECT DISTINCT * FROM block_headers)),
+day_wins AS (SELECT date, SUM(win_count) AS wins FROM b GROUP BY date),
+e AS (
+    SELECT miner_id, CAST(date_trunc('month', date) AS DATE) AS month, SUM(share * wins) AS expected
+    FROM shares JOIN day_wins USING (date) GROUP BY ALL),
+o AS (
+    SELECT miner_id, CAST(date_trunc('month', date) AS DATE) AS month, COUNT(*) AS n_blocks, SUM(win_count) AS wins
+    FROM b GROUP BY ALL)
+SELECT miner_id, month, COALESCE(n_blocks, 0) AS n_blocks, CAST(COALESCE(wins, 0) AS BIGINT) AS wins,
+       COALESCE(expected, 0) AS expected_wins, CASE WHEN expected > 0 THEN COALESCE(wins, 0) / expected END AS luck
+FROM o FULL JOIN e USING (miner_id, month) WHERE COALESCE(n_blocks, 0) > 0 OR expected > 0
+"""

@@ -80,3 +80,16 @@ SELECT CAST(COALESCE(m.date, t.date) AS DATE) AS day,
        CAST(COALESCE(t.number_of_terminated_deals, 0) AS BIGINT) AS deals_terminated
 FROM m FULL JOIN t ON CAST(m.date AS DATE) IS NOT DISTINCT FROM CAST(t.date AS DATE)
 """
+
+HEALTH_REPORT_ALERTS_SQL = f"""
+WITH points AS (SELECT metric, variable, time, value FROM ({HEALTH_REPORT_BUILD_SQL}) WHERE time IS NOT NULL AND value IS NOT NULL),
+scored AS (
+    SELECT *, COUNT(*) OVER w AS n, median(value) OVER w AS baseline, mad(value) OVER w AS spread
+    FROM points WINDOW w AS (PARTITION BY metric, variable ORDER BY time ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING)),
+known AS (
+    SELECT metric, variable, time, value, CASE WHEN n >= 24 THEN baseline END AS baseline, CASE WHEN n >= 24 THEN spread END AS spread
+    FROM scored)
+SELECT *, CASE WHEN spread > 1e-9 * ABS(baseline) THEN (value - baseline) / (1.4826 * spread) END AS score,
+       COALESCE(spread > 1e-9 * ABS(baseline) AND ABS(value - baseline) / (1.4826 * spread) > 5, FALSE) AS is_alert
+FROM known
+"""

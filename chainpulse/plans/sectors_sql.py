@@ -68,3 +68,14 @@ SELECT a.miner_id, a.n_sectors, a.n_records, c.pledge, a.first_activation_epoch,
        c.last_expiration_epoch
 FROM a JOIN c USING (miner_id)
 """
+
+SECTOR_RENEWAL_MONTHLY_SQL = """
+WITH c AS (SELECT DISTINCT miner_id, sector_id, expiration_epoch AS due FROM miner_sector_infos),
+r AS (
+    SELECT due, EXISTS (SELECT 1 FROM miner_sector_infos s WHERE s.miner_id = c.miner_id AND s.sector_id = c.sector_id
+                        AND s.expiration_epoch > due AND s.height <= due) AS renewed
+    FROM c WHERE due <= (SELECT MAX(height) FROM miner_sector_infos))
+SELECT CAST(date_trunc('month', to_timestamp(1672531200 + 30 * due) AT TIME ZONE 'UTC') AS DATE) AS month,
+       COUNT(*) AS n_due, COUNT(*) FILTER (renewed) AS n_renewed, COUNT(*) FILTER (renewed) / COUNT(*) AS renewal_rate
+FROM r GROUP BY month
+"""

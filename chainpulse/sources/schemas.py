@@ -94,6 +94,7 @@ ROOT_COLUMN = {
     "miner_sector_infos": "state_root",
     "market_deal_proposals": "state_root",
     "market_deal_states": "state_root",
+    "power_actor_claims": "state_root",
 }
 
 # Big-number text columns per table (validated as optional '-' plus digits).

@@ -18,6 +18,11 @@ from chainpulse.plans import (
 
 CASES = {
     "provider_power_share_daily": providers_sql.PROVIDER_POWER_SHARE_DAILY_SQL,
+    "provider_win_luck_monthly": providers_sql.PROVIDER_WIN_LUCK_MONTHLY_SQL,
+    "active_deal_storage_daily": deals_sql.ACTIVE_DEAL_STORAGE_DAILY_SQL,
+    "sector_renewal_monthly": sectors_sql.SECTOR_RENEWAL_MONTHLY_SQL,
+    "chain_gap_ranges": audit_sql.CHAIN_GAP_RANGES_SQL,
+    "chain_tables_publish_daily": audit_sql.CHAIN_TABLES_PUBLISH_DAILY_SQL,
     "per_epoch_reward_actual": network_sql.PER_EPOCH_REWARD_ACTUAL_SQL,
     "per_epoch_reward_estimate": network_sql.PER_EPOCH_REWARD_ESTIMATE_SQL,
     "per_epoch_reward_velocity_estimate": network_sql.PER_EPOCH_REWARD_VELOCITY_ESTIMATE_SQL,
@@ -104,3 +109,17 @@ def test_matches_reference_sql(spark, sf001, name, tmp_path):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql_on_dirty_data(spark, odd, name, tmp_path):
     _check(spark, odd, name, tmp_path)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_alerts_match_reference_sql(spark, request, folder, tmp_path):
+    """A spread within rounding of the baseline has no exact digits, so it is compared as 0."""
+    base = request.getfixturevalue(folder)
+    got = testing.spark_frame(jobs.health_report_alerts(spark, base, out_dir=str(tmp_path / "alerts")))
+    want = testing.duckdb_frame(report_sql.HEALTH_REPORT_ALERTS_SQL, base)
+    for frame in (got, want):
+        frame.loc[frame["spread"] <= 1e-9 * frame["baseline"].abs(), "spread"] = 0.0
+    problems = testing.compare(got, want, rel=1e-9)
+    assert not problems, problems
+    alerts = spark.read.parquet(str(tmp_path / "alerts" / "alerts"))
+    assert alerts.count() == got["is_alert"].sum()
