@@ -195,14 +195,12 @@ def deal_lifecycle_daily(proposals: DataFrame, states: DataFrame,
     firsts = states.groupBy("deal_id").agg(
         F.min(F.when(F.col("sector_start_epoch") > 0, F.col("sector_start_epoch"))).alias("_a"),
         F.min(F.when(F.col("slash_epoch") > 0, F.col("slash_epoch"))).alias("_s"))
-    events = (pub.select(epoch_date("_e", genesis).alias("date"), F.lit(1).alias("p"),
-                         F.lit(0).alias("a"), F.lit(0).alias("s"))
-              .unionByName(firsts.where(F.col("_a").isNotNull()).select(
-                  epoch_date("_a", genesis).alias("date"), F.lit(0).alias("p"),
-                  F.lit(1).alias("a"), F.lit(0).alias("s")))
-              .unionByName(firsts.where(F.col("_s").isNotNull()).select(
-                  epoch_date("_s", genesis).alias("date"), F.lit(0).alias("p"),
-                  F.lit(0).alias("a"), F.lit(1).alias("s"))))
+    happened = F.array(F.struct(F.col("_a").alias("_e"), F.lit(1).alias("a"), F.lit(0).alias("s")),
+                       F.struct(F.col("_s").alias("_e"), F.lit(0).alias("a"), F.lit(1).alias("s")))
+    events = (pub.select("_e", F.lit(1).alias("p"), F.lit(0).alias("a"), F.lit(0).alias("s"))
+              .unionByName(firsts.select(F.explode(happened).alias("_h")).select("_h.*", F.lit(0).alias("p"))
+                           .where(F.col("_e").isNotNull()))
+              .withColumn("date", epoch_date("_e", genesis)))
     return events.groupBy("date").agg(
         F.sum("p").cast("long").alias("n_published"), F.sum("a").cast("long").alias("n_activated"),
         F.sum("s").cast("long").alias("n_slashed"))

@@ -20,6 +20,7 @@ from chainpulse.functions.units import (
 from chainpulse.operators import timeline as tl
 from chainpulse.operators.quantiles import estimated_percentiles, exact_percentiles
 from chainpulse.operators.series import on_calendar, to_long
+from chainpulse.session import written_once
 
 
 def _root_weighted(facts: DataFrame, root: str, headers: DataFrame,
@@ -228,14 +229,16 @@ def projection_distribution_hourly(rewards: DataFrame, powers: DataFrame,
     A root's k blocks in an hour give k equal values, so each per-root value
     carries weight k instead of being replicated.  Both projections are
     attached to the block index in one join and stacked, the projection name
-    becoming part of the group key.  Percentiles are exact
+    becoming part of the group key.  The result of this join, one short row per root
+    and hour, is written once; groups, ranks and values all start from it.  Percentiles are exact
     (``chainpulse.operators.quantiles``): only values in the narrow bins that hold
     a wanted rank are ranked, so neither an hour nor the null-time group is ever
     held whole in one task.
     """
     facts = rewards_with_power(rewards, powers).select(
         "state_root", *[projection(*PROJECTIONS[n]).alias(n) for n in PROJECTIONS])
-    attached = tl.attach_blocks(facts, "state_root", tl.block_index(headers, "hour"))
+    attached = written_once(
+        tl.attach_blocks(facts, "state_root", tl.block_index(headers, "hour")).drop("state_root"), "projections")
     stacked = attached.unpivot(
         [tl.BUCKET, tl.FIRST, tl.WEIGHT], list(PROJECTIONS), "projection", "value")
     v = stacked.withColumns({"_kb": F.coalesce(F.col(tl.BUCKET), F.lit(0)),

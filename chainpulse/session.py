@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the metrics assume; applied to an existing session without
 # replacing anything the cluster configured explicitly, except the time zone,
@@ -34,6 +34,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder of the session, if it has one."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -41,7 +46,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     be shared storage every executor can reach.  It is read from the session;
     a job never invents a machine-local default.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = configured_checkpoint_dir(spark)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     return d
@@ -58,3 +63,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for one job's state."""
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the checkpoint folder and read back, for results that are used several times."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

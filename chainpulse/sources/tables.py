@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chainpulse.session import configured_checkpoint_dir
 from chainpulse.sources.schemas import ALIASES, SCHEMAS
+from chainpulse.sources.versioned import is_missing
 
 
 class MissingColumnError(ValueError):
@@ -46,19 +50,50 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{ALIASES.get(name, name)}.parquet"
 
 
+def file_columns(spark: SparkSession, file: str) -> set[str]:
+    """Top-level columns of one Parquet file, from its footer; runs no Spark job."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        schema = reader.getFileMetaData().getSchema()
+        return {schema.getFieldName(i) for i in range(schema.getFieldCount())}
+    finally:
+        reader.close()
+
+
 def check_files(spark: SparkSession, base_dir: str, names: Iterable[str]) -> None:
     """Fail unless every file of the named tables has all declared columns.
 
     A dataset's own schema comes from one of its files; a column that other files
-    lack would silently read as null there.
+    lack would silently read as null there.  Files that passed are noted in the
+    session's shared checkpoint folder, if it names one, by path, size and time of
+    change, so a later run opens only new files.
     """
-    def check(name: str, file: str) -> None:
-        conform(spark.read.parquet(file), SCHEMAS[name], f"{name} ({file})")
+    listed = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(base_dir, n))
+              .select(F.lit(n).alias("name"), "path", "length", F.unix_millis("modificationTime").alias("changed"))
+              for n in sorted({ALIASES.get(n, n) for n in names})]
+    files = reduce(DataFrame.unionByName, listed).where(F.col("path").endswith(".parquet"))
+    folder = configured_checkpoint_dir(spark)
+    record = f"{folder}/checked-files"
+    if folder:
+        try:
+            files = files.join(spark.read.schema(files.schema).json(record), ["name", "path", "length", "changed"], "left_anti")
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
+    new = files.collect()  # paths of the files to open here
+
+    def check(row) -> None:
+        columns = file_columns(spark, row["path"])
+        missing = [c for c in SCHEMAS[row["name"]].names if c not in columns]
+        if missing:
+            raise MissingColumnError(f"{row['name']} ({row['path']}): missing declared column(s) {missing}")
 
-    real = {ALIASES.get(n, n) for n in names}
-    files = [(n, f) for n in sorted(real) for f in spark.read.parquet(table_path(base_dir, n)).inputFiles()]
     with ThreadPoolExecutor(16) as pool:
-        list(pool.map(lambda x: check(*x), files))
+        list(pool.map(check, new))
+    if new and folder:
+        spark.createDataFrame(new, files.schema).coalesce(1).write.mode("append").json(record)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chainpulse import jobs
 from chainpulse.plans import audit
 from chainpulse.sources.prices import parse_payloads
+from chainpulse.sources import tables
 from chainpulse.sources.schemas import SCHEMAS
 from chainpulse.sources.tables import MissingColumnError, read_table
 from chainpulse.sources.versioned import VersionedTable
@@ -20,7 +21,8 @@ GOOD = '{"prices": [[86400000, 2.5], [172800000, null]], "market_caps": []}'
 # Made-up damaged bodies.
 BODIES = {GOOD: None, "{'prices': [[1, 2]]}": "unparsable body", GOOD + " trailing": "unparsable body",
           GOOD + "}": "unparsable body", '{"prices": [[1, NaN]]}': "no prices", GOOD[:-5]: "unparsable body",
-          GOOD.replace("[]", "[[1, NaN]]"): "unparsable body", f"{GOOD}, {GOOD}": "unparsable body", '{"other": 1}': "no prices", " ": "empty body"}
+          GOOD.replace("[]", "[[1, NaN]]"): "unparsable body", f"{GOOD}, {GOOD}": "unparsable body", GOOD + "]": "unparsable body",
+          GOOD + '], {"x": [': "unparsable body", GOOD + "," : "unparsable body", f"[{GOOD}]": "unparsable body", '{"other": 1}': "no prices", " ": "empty body"}
 
 
 def _payloads(spark):
@@ -33,6 +35,14 @@ def test_only_complete_valid_json_counts(spark):
     assert {r.body: r.reason for r in got} == BODIES
 
 
+def test_stream_quarantines_what_the_batch_job_does(spark, tmp_path):
+    _payloads(spark).coalesce(1).write.parquet(f"{tmp_path}/data/price_payloads.parquet")
+    jobs.streaming_price_ingest(spark, f"{tmp_path}/data", out_dir=f"{tmp_path}/stream")
+    jobs.price_history_ingest(spark, f"{tmp_path}/data", out_dir=f"{tmp_path}/batch")
+    bad = [sorted((r.payload_id, r.reason) for r in spark.read.parquet(f"{tmp_path}/{d}/quarantine").collect()) for d in ("stream", "batch")]
+    assert bad[0] == bad[1] == [(i, reason) for i, reason in enumerate(BODIES.values()) if reason]
+
+
 def test_replayed_price_batch_leaves_one_quarantine_row_each(spark, tmp_path, monkeypatch):
     _payloads(spark).coalesce(1).write.parquet(f"{tmp_path}/data/price_payloads.parquet")
     commit = VersionedTable.commit
@@ -93,3 +103,23 @@ def test_an_unreadable_log_is_not_a_new_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("pyspark.sql.readwriter.DataFrameReader.json", denied)
     with pytest.raises(AnalysisException):
         t.commit(spark.range(4), "second")
+
+
+def test_unchanged_files_are_checked_once(spark, sf001, tmp_path, monkeypatch):
+    read = []
+    columns_of = tables.file_columns
+    monkeypatch.setattr(tables, "file_columns", lambda spark, file: read.append(file) or columns_of(spark, file))
+    path = f"{tmp_path}/data/chain_rewards.parquet"
+    rows = read_table(spark, sf001, "chain_rewards").limit(20)
+    rows.repartition(3).write.parquet(path)
+    for n_files in (3, 0):
+        read.clear()
+        tables.check_files(spark, f"{tmp_path}/data", ["chain_rewards"])
+        assert len(read) == n_files
+    rows.coalesce(1).write.mode("append").parquet(path)
+    tables.check_files(spark, f"{tmp_path}/data", ["chain_rewards"])
+    assert len(read) == 1
+    rows.drop("height").coalesce(1).write.mode("append").parquet(path)
+    for _ in range(2):                                   # a file that fails is not taken as checked
+        with pytest.raises(MissingColumnError, match="height"):
+            tables.check_files(spark, f"{tmp_path}/data", ["chain_rewards"])
