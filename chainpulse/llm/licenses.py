@@ -8,6 +8,7 @@ that of the nearest directory above it that has a licence file.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from importlib.resources import files as package_files
 
@@ -50,14 +51,24 @@ TEMPLATES = [
                  "or (at your option) any later version."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    ("BSD-2-Clause OR BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 MIN_COSINE = 0.8
-_SPDX_TAG = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
+#: Identifiers that count in an SPDX tag.
+SPDX_IDS = [
+    "0BSD", "AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-1.1", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause",
+    "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0", "CDDL-1.0", "EPL-1.0", "EPL-2.0", "EUPL-1.2",
+    "GPL-2.0", "GPL-2.0+", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0+", "GPL-3.0-only", "GPL-3.0-or-later", "ISC",
+    "LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MIT-0", "MPL-1.1",
+    "MPL-2.0", "MS-PL", "OFL-1.1", "Python-2.0", "PSF-2.0", "Unlicense", "WTFPL", "Zlib",
+    "Classpath-exception-2.0", "LLVM-exception", "Linux-syscall-note",
+]
+_ID = rf"\(*(?:{'|'.join(re.escape(i) for i in SPDX_IDS)})(?![\w.+-]*\w|\+)\)*"
+_SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 
 
