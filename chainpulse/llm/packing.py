@@ -57,8 +57,8 @@ class WordEncoder:
 
     def _learn(self, word: str) -> bytes:
         stem, mark = (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() else (word, "")
-        if stem.isalpha() and "Σ" not in stem and unicodedata.is_normalized("NFC", stem):
-            plain = stem.lower()
+        plain = stem.lower()  # may add a combining mark, at which the tokenizer splits
+        if stem.isalpha() and plain.isalpha() and "Σ" not in stem and unicodedata.is_normalized("NFC", stem):
             ids = self.known.get(plain) or self._store(plain, self._tokenize(plain))
             if mark:
                 ids += self.known.get(mark) or self._store(mark, self._whole(mark))
