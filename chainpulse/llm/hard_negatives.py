@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainpulse.llm.tables import stored
+from chainpulse.llm.vectors import check_magnitudes, quantised
 
-#: Vector components are compared as whole numbers of this fraction.
-SCALE = 256
 _NO_ID = (1 << 63) - 1
 _BLOCK = 2048
 _ANCHORS = 128
@@ -114,17 +113,12 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, n_positives: int = 5,
     candidate like any other and an anchor of its own.  A positive with a score below 0 has no
     negatives.  Components so large that a score could leave 64 bits raise an error.
     """
-    x = F.transform("embedding", lambda v: v.cast("double"))
-    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
     rows = stored(vectors.select(
         F.coalesce(F.col("vec_id").cast("long"), F.lit(_NO_ID)).alias("vec_id"), F.col("label").cast("long").alias("label"),
-        F.when(finite, F.transform(x, lambda v: F.floor(v * SCALE))).alias("v"),
-        F.coalesce(is_anchor, F.lit(False)).alias("asks"), F.monotonically_increasing_id().alias("row"),
+        quantised(F.col("embedding")).alias("v"), F.coalesce(is_anchor, F.lit(False)).alias("asks"), F.monotonically_increasing_id().alias("row"),
     ).filter("size(v) > 0 AND label IS NOT NULL").withColumn("size", F.size("v")), "labelled-vectors")
-    n, n_anchors, largest, size = rows.agg(
-        F.count("*"), F.count_if("asks"), F.max(F.greatest(F.array_max("v"), -F.array_min("v") - 1)), F.max("size")).first()
-    if n and 100 * size * (largest + 1) ** 2 >= 1 << 63:
-        raise ValueError("vector components are too large for 64-bit scores")
+    check_magnitudes(rows, times=100)
+    n, n_anchors = rows.agg(F.count("*"), F.count_if("asks")).first()
     n_blocks, n_groups = -(-n // _BLOCK) or 1, -(-n_anchors // _ANCHORS) or 1
 
     index = stored(rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n_blocks)).cast("int")).groupBy("size", "block")

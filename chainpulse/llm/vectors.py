@@ -19,18 +19,23 @@ from pyspark.sql import functions as F
 from chainpulse.llm.tables import stored
 
 SCALE = 256
-_LIMIT = 1 << 22
 _NO_ID = (1 << 63) - 1
 _BLOCK = 4096
 _QUERIES = 1024
 
 
 def quantised(vector: Column) -> Column:
-    """floor(256 * x) of each component, at most 2^22 in magnitude; null unless all are finite."""
+    """floor(256 * x) of each component; null unless all are finite."""
     x = F.transform(vector, lambda v: v.cast("double"))
     fine = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
-    return F.when(fine, F.transform(x, lambda v: F.greatest(F.lit(-_LIMIT), F.least(F.lit(_LIMIT), F.floor(v * SCALE)))
-                                    .cast("long")))
+    return F.when(fine, F.transform(x, lambda v: F.floor(v * SCALE)))
+
+
+def check_magnitudes(rows: DataFrame, times: int = 1) -> None:
+    """Raise an error if ``times`` an inner product of two vectors ``v`` could leave 64 bits."""
+    largest, size = rows.agg(F.max(F.greatest(F.array_max("v"), -F.array_min("v") - 1)), F.max(F.size("v"))).first()
+    if size and times * size * (largest + 1) ** 2 >= 1 << 63:
+        raise ValueError("vector components are too large for 64-bit scores")
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
@@ -44,10 +49,10 @@ def _index(table: pa.Table) -> pa.Table:
     value = values[vector, dimension]
     level = np.frexp(np.abs(value).astype(float))[1]
     order = np.lexsort((vector, dimension, -level))
-    postings = np.stack([level, dimension, vector, value])[:, order].astype("<i4")
+    postings = np.stack([level, dimension, vector, value])[:, order].astype("<i8" if level.max(initial=0) > 31 else "<i4")
     return pa.table({"size": table["size"][:1], "block": table["block"][:1],
                      "ids": [table["vec_id"].to_numpy().tobytes()], "rows": [table["row"].to_numpy().tobytes()],
-                     "postings": [postings.tobytes()]})
+                     "width": pa.array([postings.itemsize], pa.int32()), "postings": [postings.tobytes()]})
 
 
 def _queries(table: pa.Table) -> pa.Table:
@@ -63,6 +68,7 @@ def _best(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, postings: np.nd
     whole[dimension, vector] = value
     norms = np.linalg.norm(queries, axis=1)
     left = (whole**2).sum(axis=0)
+    rounding = 1 + 1e-7 * norms[:, None] * np.sqrt(left)
     score = np.zeros((len(queries), len(ids)))
     possible = ~own
     for step in np.unique(level)[::-1]:
@@ -73,7 +79,7 @@ def _best(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, postings: np.nd
         segment[dimension[part], vector[part]] = value[part]
         score += queries @ segment
         left -= (segment**2).sum(axis=0)
-        reach = norms[:, None] * np.sqrt(np.maximum(left, 0)) + 1  # Cauchy-Schwarz, and room for rounding
+        reach = norms[:, None] * np.sqrt(np.maximum(left, 0)) + rounding  # Cauchy-Schwarz
         sure = np.where(own, -np.inf, score - reach)
         kth = np.partition(sure, len(ids) - k, axis=1)[:, len(ids) - k]
         possible = ~own & (score + reach >= kth[:, None])
@@ -93,17 +99,19 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` has (vec_id, embedding); rows where ``is_query`` holds are compared with
     every other row, and ties go to the smaller ``vec_id``, a null one last.  Null vectors, empty ones and
     those with a null or non-finite component take no part, and only vectors of one
-    length are compared.  A repeated row is a candidate like any other, and a query of
+    length are compared.  Components so large that a score could leave 64 bits raise an
+    error.  A repeated row is a candidate like any other, and a query of
     its own.  If there are fewer than ``k`` candidates, all are returned.
     """
     rows = stored(vectors.select(
         F.coalesce(F.col("vec_id").cast("long"), F.lit(_NO_ID)).alias("vec_id"), quantised(F.col("embedding")).alias("v"),
         F.coalesce(is_query, F.lit(False)).alias("asks"), F.monotonically_increasing_id().alias("row"),
     ).filter("size(v) > 0").withColumn("size", F.size("v")), "vectors")
+    check_magnitudes(rows)
     n_blocks = -(-rows.count() // _BLOCK) or 1
     n_groups = -(-rows.filter("asks").count() // _QUERIES) or 1
     index = (rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n_blocks)).cast("int")).groupBy("size", "block")
-             .applyInArrow(_index, "size int, block int, ids binary, rows binary, postings binary"))
+             .applyInArrow(_index, "size int, block int, ids binary, rows binary, width int, postings binary"))
     queries = (rows.filter("asks").withColumn("group", F.pmod(F.xxhash64("row"), F.lit(n_groups)).cast("int"))
                .groupBy("size", "group").applyInArrow(_queries, "size int, ids binary, rows binary, vectors binary")
                .select("size", F.col("ids").alias("query_ids"), F.col("rows").alias("query_rows"), "vectors",
@@ -114,7 +122,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             for r in batch.to_pylist():
                 ids, own, asking, asks = (np.frombuffer(r[c], dtype="<i8") for c in ("ids", "rows", "query_ids", "query_rows"))
                 vectors = np.frombuffer(r["vectors"], dtype="<i8").reshape(len(asks), -1).astype(float)
-                postings = np.frombuffer(r["postings"], dtype="<i4").reshape(4, -1)
+                postings = np.frombuffer(r["postings"], dtype=f"<i{r['width']}").reshape(4, -1)
                 q, v, score = _best(vectors, asks[:, None] == own[None, :], ids, postings, k)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (asks[q], asking[q], ids[v], score)],
                                                  ["row", "query_id", "vec_id", "score"])

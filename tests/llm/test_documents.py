@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -12,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chainpulse.llm import language_model, mixing, near, packing, quality, repeats, sharding
@@ -288,3 +290,42 @@ def test_filtering_measures_each_text_once(docs):
     judged = quality.judge(docs).filter("quality.kept")
     assert kept.columns == docs.columns
     assert sorted(r["_doc"] for r in kept.collect()) == sorted(r["_doc"] for r in judged.collect())
+
+
+def test_cuts_reach_the_smallest_largest_shard():
+    """Against every way to cut a few groups."""
+    r = random.Random(8)
+    for _ in range(300):
+        sizes = [r.choice((1, 2, 3, 50)) * r.randrange(1, 9) for _ in range(r.randrange(1, 9))]
+        shards = r.randrange(1, 6)
+        ways = [[0, *c, len(sizes)] for n in range(shards) for c in itertools.combinations(range(1, len(sizes)), n)]
+        def largest(ends):
+            return max(sum(sizes[a:b]) for a, b in itertools.pairwise(ends))
+        assert largest([0, *sharding.minimax_cuts(sizes, shards), len(sizes)]) == min(map(largest, ways))
+    for n in (9, 50):
+        ends = [0, *sharding.minimax_cuts([10] * n, 8), n]
+        assert len(ends) == 9 and {b - a for a, b in itertools.pairwise(ends)} <= {n // 8, n // 8 + 1}
+
+
+def test_shards_are_planned_down_to_single_texts(spark, monkeypatch):
+    """With ranges of two bits, many groups share a range, and the largest shard is still the smallest possible."""
+    monkeypatch.setattr(sharding, "_GROUP_BITS", 4)
+    r = random.Random(9)
+    rows = spark.createDataFrame([(i, f"{i} " * r.randrange(1, 40)) for i in range(500)], "doc_id long, text string")
+    hashed = rows.select(F.xxhash64("text").alias("h"), (F.octet_length("text") + 1).alias("size")).orderBy("h").collect()
+    best = sharding.smallest_capacity([x["size"] for x in hashed], 8)
+    filled = {x["shard"]: x["n"] for x in sharding.shard(rows).groupBy("shard").agg(F.sum("size").alias("n")).collect()}
+    assert len(filled) == 8 and max(filled.values()) == best
+
+
+def test_one_small_source_with_half_the_weight(spark):
+    rows = spark.createDataFrame([(0, "text", "small")] + [(i, "text", "large") for i in range(1, 40_000)], "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("small", 1.0), ("large", 1.0)], "source string, weight double")
+    n = {x["source"]: x["count"] for x in mixing.mix(rows, weights).groupBy("source").count().collect()}
+    assert abs(n["small"] - 20_000) < 900 and abs(n["large"] - 20_000) < 900  # six standard deviations
+
+
+def test_words_whose_small_letters_split(tokenizer):
+    encoder, whole = packing.WordEncoder(tokenizer), Tokenizer.from_str(tokenizer)
+    for text in ("İstanbul", "DİYARBAKIR.", "ΣΟΦΟΣ Éa ǅ"):
+        assert list(memoryview(encoder.encode(text)).cast("I")) == whole.encode(text, add_special_tokens=False).ids

@@ -41,14 +41,15 @@ def test_url_rules(spark, monkeypatch):
     assert {r["verdict"] for r in urls.judge_urls(table, rules.limit(0)).collect()} == {"allow"}
 
 
-def test_top_k_is_exact(spark, monkeypatch):
+@pytest.mark.parametrize("scale", [0.2, 300_000.0])
+def test_top_k_is_exact(spark, monkeypatch, scale):
     monkeypatch.setattr(vectors, "_BLOCK", 50)
     r = random.Random(3)
-    rows = [(i, [r.gauss(0, 0.2) for _ in range(16)]) for i in range(300)]
+    rows = [(i, [r.gauss(0, scale) for _ in range(16)]) for i in range(300)]
     rows += [(i + 300, rows[7][1]) for i in range(30)] + [(7, rows[7][1]), (None, rows[8][1])]
     odd = [(900, None), (950, []), (1000, [1.0, None]), (1050, [float("nan")] * 16), (1100, [float("inf")] * 16),
            (1150, [0.5, 0.25]), (1151, [0.5, -0.25])]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     whole = [[int(256 * x // 1) for x in v] for _, v in ((r["vec_id"], r["embedding"]) for r in table.limit(len(rows)).collect())]
     ids, expected = [i for i, _ in rows], Counter()
     for a, i in enumerate(ids):
@@ -61,6 +62,11 @@ def test_top_k_is_exact(spark, monkeypatch):
     assert vectors.nearest_by_inner_product(table.limit(0)).count() == 0
 
 
+def test_scores_beyond_64_bits_are_refused(spark):
+    with pytest.raises(ValueError, match="too large"):
+        vectors.nearest_by_inner_product(spark.createDataFrame([(0, [1e9, 0.0]), (1, [1e9, 1.0])], "vec_id long, embedding array<double>"))
+
+
 def test_licenses_pass_down_directories(spark):
     mit, gpl = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
     files = spark.createDataFrame([
@@ -81,6 +87,8 @@ def test_real_licence_files_and_headers(spark):
     rows = [(f"{name}/LICENSE", f"{name} licence\n\nCopyright (c) 2020 Somebody Made Up\n\n{text}", name) for name, text in whole.items()]
     rows += [("MIT/a.py", "x = 1", "MIT"), ("b.c", "// SPDX-License-Identifier: MIT\nint x;", "MIT"),
              ("c.c", "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */", "(GPL-2.0-only OR MIT)"),
+             ("f.c", "// SPDX-License-Identifier: MIT.", "MIT"), ("g.html", "<!-- SPDX-License-Identifier: MIT-->", "MIT"),
+             ("h.txt", "Files have SPDX-License-Identifier: tags in them.", None), ("i.c", "/* SPDX-License-Identifier: MIT-0 */", "MIT-0"),
              ("d.txt", f"Some words of our own come first here. {apache} Then the story goes on with other words.", "Apache-2.0"),
              ("e.txt", "of the and to the or a of the", None)]
     files = spark.createDataFrame([(i, path, text) for i, (path, text, _) in enumerate(rows)], "doc_id long, path string, text string")
