@@ -36,6 +36,8 @@ _SPLITS = 6
 _FIRST_SAMPLES = 4
 _BUCKET = 128
 _BLOCK = 512
+#: Proposed sets whose identities, some 40 bytes each, are sent to all tasks instead of shuffling all texts.
+_SENT_TO_ALL = 1_000_000
 #: Five standard deviations of a 64-minima estimate near the threshold.
 _SLACK = 0.25
 
@@ -300,9 +302,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
 
     members = stored(proposed.join(classes, "set").select("group", "set", "copies", "source.*"), "proposed")
     blocks = members.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    n_tasks = max(1, members.count() // _BLOCK)
+    n_members = members.count()
+    n_tasks = max(1, n_members // _BLOCK)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = (texts.join(members, ["_doc", "_text"]).dropDuplicates(["set"])
+    placed = (texts.join(F.broadcast(members) if n_members <= _SENT_TO_ALL else members, ["_doc", "_text"]).dropDuplicates(["set"])
               .select("group", "set", "copies", "text").mapInArrow(
                   _with_shingles, "group long, set long, copies long, text binary")
               .join(blocks, "group").withColumn("block", F.pmod("set", "blocks").cast("int"))
