@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from chainpulse.functions.units import GENESIS
 from chainpulse.plans import (
-    adhoc, alerts, audit, blocks, deals, gaps, live_deals, maintenance, network, prices, providers, publish, refresh,
-    report, sectors, supply,
+    adhoc, alerts, audit, blocks, clients, deals, gaps, income, live_deals, maintenance, network, outages, prices, providers,
+    publish, refresh, report, sectors, supply,
 )
 from chainpulse.session import configure, scratch_path
 from chainpulse.sources.bucketed import BucketedTables
@@ -339,6 +339,13 @@ def upcoming_sector_expiration_observed(spark: SparkSession, base_dir: str, as_o
                                                        as_of, genesis)
 
 
+def upcoming_sector_expiration_by_expiry(spark: SparkSession, base_dir: str, as_of: int | None = None, genesis: int = GENESIS):
+    """Hourly count of sector rows still to expire, at the hour in which they expire."""
+    t = _tables(spark, base_dir)
+    as_of = chain_now(t) if as_of is None else as_of
+    return sectors.upcoming_sector_expiration_by_expiry(t.miner_sector_infos, t.block_headers, as_of, genesis)
+
+
 def sector_expiration_schedule_daily(spark: SparkSession, base_dir: str, as_of: int | None = None,
                                      genesis: int = GENESIS):
     """Sectors, providers and pledge due to expire per future day (latest records)."""
@@ -405,6 +412,25 @@ def provider_win_luck_monthly(spark: SparkSession, base_dir: str, genesis: int =
     return providers.provider_win_luck_monthly(t.block_headers, t.power_actor_claims, genesis)
 
 
+def provider_income_monthly(spark: SparkSession, base_dir: str, genesis: int = GENESIS) -> DataFrame:
+    """Block rewards and storage fees per provider and month, in tokens and US dollars."""
+    t = _tables(spark, base_dir)
+    return income.provider_income_monthly(t.chain_rewards, t.block_headers, t.market_deal_proposals, t.market_deal_states,
+                                          t.price_payloads, genesis)
+
+
+def provider_outage_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outages of storage providers with the power lost and the deals, clients and data hit."""
+    t = _tables(spark, base_dir)
+    return outages.provider_outage_impact(t.power_actor_claims, t.market_deal_proposals, t.market_deal_states)
+
+
+def verified_client_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each client's verified data spreads over providers, and how much of it is distinct."""
+    t = _tables(spark, base_dir)
+    return clients.verified_client_spread(t.market_deal_proposals)
+
+
 def sector_renewal_monthly(spark: SparkSession, base_dir: str, genesis: int = GENESIS) -> DataFrame:
     """Sector commitments due per month and the share extended in time."""
     t = _tables(spark, base_dir)

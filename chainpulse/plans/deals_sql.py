@@ -160,3 +160,15 @@ SELECT CAST(DATE '1970-01-01' + CAST(day AS INT) AS DATE) AS date, COUNT(deal_id
 FROM days LEFT JOIN d ON a < (day + 1) * 86400 AND (day + 1) * 86400 <= b
 GROUP BY day
 """
+
+VERIFIED_CLIENT_SPREAD_SQL = f"""
+WITH p AS (SELECT DISTINCT deal_id, client_id, provider_id, piece_cid, padded_piece_size AS size
+           FROM market_deal_proposals WHERE {VERIFIED.format(c='is_verified')}),
+t AS (SELECT client_id, provider_id, SUM(size) AS top FROM p GROUP BY client_id, provider_id
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY client_id ORDER BY SUM(size) DESC, provider_id) = 1),
+u AS (SELECT client_id, SUM(size) AS bytes FROM (SELECT client_id, piece_cid, MAX(size) AS size FROM p GROUP BY ALL) GROUP BY ALL)
+SELECT p.client_id, COUNT(*) AS n_deals, COUNT(DISTINCT p.provider_id) AS n_providers, CAST(SUM(size) AS BIGINT) AS verified_bytes,
+       CAST(ANY_VALUE(u.bytes) AS BIGINT) AS distinct_bytes, ANY_VALUE(t.provider_id) AS top_provider,
+       ANY_VALUE(t.top) / NULLIF(SUM(size), 0) AS top_share
+FROM p JOIN t USING (client_id) JOIN u USING (client_id) GROUP BY p.client_id
+"""

@@ -8,7 +8,7 @@ of its deals is live, that is, over its merged intervals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainpulse.functions.units import DAY, GENESIS, epoch_seconds, is_true
@@ -22,23 +22,31 @@ def _day(epoch: str, genesis: int):
     return F.floor(epoch_seconds(epoch, genesis) / F.lit(DAY))
 
 
-def _live_spans(proposals: DataFrame, states: DataFrame, genesis: int) -> DataFrame:
-    """Per started deal with a proposal: first day at whose end it is live, and the day after the last."""
+def deal_terms(proposals: DataFrame, states: DataFrame, *columns: str | Column) -> DataFrame:
+    """Heights from which (``start``) to before which (``end``) each started deal with a proposal runs.
+
+    A deal starts at its first positive ``sector_start_epoch`` and ends at its agreed end or at
+    its first slash.  ``columns`` of the proposal are added.
+    """
     bounds = states.groupBy("deal_id").agg(
         F.min(F.when(F.col("sector_start_epoch") > 0, F.col("sector_start_epoch"))).alias("start"),
         F.min(F.when(F.col("slash_epoch") > 0, F.col("slash_epoch"))).alias("slashed"))
-    facts = F.struct("end_epoch", "provider_id", "client_id", "padded_piece_size", is_true("is_verified").alias("verified"))
-    deals = proposals.groupBy("deal_id").agg(F.min(facts).alias("p")).select("deal_id", "p.*")
+    deals = proposals.groupBy("deal_id").agg(F.min(F.struct("end_epoch", *columns)).alias("p"))
     return bounds.where(F.col("start").isNotNull()).join(deals, "deal_id").select(
-        _day("start", genesis).alias("first"), _day(F.least("end_epoch", "slashed"), genesis).alias("end"),
-        "provider_id", "client_id", F.col("padded_piece_size").alias("size"), "verified")
+        "deal_id", "start", F.least("p.end_epoch", "slashed").alias("end"), "p.*").drop("end_epoch")
+
+
+def _live_spans(proposals: DataFrame, states: DataFrame, genesis: int) -> DataFrame:
+    """Per deal: first day at whose end it is live, and the day after the last."""
+    terms = deal_terms(proposals, states, "provider_id", "client_id", "padded_piece_size", is_true("is_verified").alias("verified"))
+    return terms.select(_day("start", genesis).alias("first"), _day("end", genesis).alias("end"),
+                        "provider_id", "client_id", F.col("padded_piece_size").alias("size"), "verified")
 
 
 def active_deal_storage_daily(proposals: DataFrame, states: DataFrame, genesis: int = GENESIS) -> DataFrame:
     """Per date: live deals, their providers and clients, and the padded and verified bytes they store.
 
-    A deal starts at its first positive ``sector_start_epoch`` and ends at its agreed end or
-    at its first slash.  It is live on a date if it has started before the midnight that ends
+    Starts and ends are those of ``deal_terms``.  A deal is live on a date if it has started before the midnight that ends
     the date and not ended before it.  Dates run from the earliest start to the date of the
     highest deal state; those without live deals have zeros.
     """

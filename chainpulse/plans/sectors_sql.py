@@ -24,6 +24,14 @@ UPCOMING_SECTOR_EXPIRATION_BY_EPOCH_SQL = _upcoming(f"expiration_epoch > {AS_OF}
 UPCOMING_SECTOR_EXPIRATION_OBSERVED_SQL = _upcoming(
     f"{GENESIS} + 30 * expiration_epoch > {AS_OF}")
 
+UPCOMING_SECTOR_EXPIRATION_BY_EXPIRY_SQL = f"""
+WITH {BLOCKS},
+s AS (SELECT DISTINCT * FROM miner_sector_infos WHERE {GENESIS} + 30 * expiration_epoch > {AS_OF}),
+c AS (SELECT {GENESIS} + 30 * expiration_epoch AS x FROM s LEFT JOIN b ON b.parent_state_root = s.state_root)
+SELECT {TS.format(x='MIN(x)')} AS time, COUNT(*) AS upcoming_sector_expiration
+FROM c GROUP BY x // 3600
+"""
+
 _LATEST = """SELECT * FROM (SELECT DISTINCT * FROM miner_sector_infos)
   QUALIFY row_number() OVER (PARTITION BY miner_id, sector_id
                              ORDER BY height DESC, expiration_epoch DESC) = 1"""

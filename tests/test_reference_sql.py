@@ -17,6 +17,10 @@ from chainpulse.plans import (
 )
 
 CASES = {
+    "provider_income_monthly": providers_sql.PROVIDER_INCOME_MONTHLY_SQL,
+    "provider_outage_impact": providers_sql.PROVIDER_OUTAGE_IMPACT_SQL,
+    "verified_client_spread": deals_sql.VERIFIED_CLIENT_SPREAD_SQL,
+    "upcoming_sector_expiration_by_expiry": sectors_sql.UPCOMING_SECTOR_EXPIRATION_BY_EXPIRY_SQL,
     "provider_power_share_daily": providers_sql.PROVIDER_POWER_SHARE_DAILY_SQL,
     "provider_win_luck_monthly": providers_sql.PROVIDER_WIN_LUCK_MONTHLY_SQL,
     "active_deal_storage_daily": deals_sql.ACTIVE_DEAL_STORAGE_DAILY_SQL,
