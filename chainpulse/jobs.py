@@ -579,6 +579,12 @@ def streaming_price_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
     return rollups.price_ingest(spark, base_dir, _out(spark, "price_stream", out_dir), **kw)
 
 
+def streaming_missed_deal_starts(spark: SparkSession, base_dir: str, out_dir: str | None = None, **kw):
+    """Deals that weren't started by the agreed height, maintained from proposal and deal-state streams."""
+    configure(spark)
+    return rollups.missed_deal_starts(spark, base_dir, _out(spark, "missed_deal_stream", out_dir), **kw)
+
+
 def streaming_sector_onboarding_daily(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                       genesis: int = GENESIS, **kw):
     """Daily sector onboarding maintained from a stream of sector rows."""

@@ -172,3 +172,11 @@ SELECT p.client_id, COUNT(*) AS n_deals, COUNT(DISTINCT p.provider_id) AS n_prov
        ANY_VALUE(t.top) / NULLIF(SUM(size), 0) AS top_share
 FROM p JOIN t USING (client_id) JOIN u USING (client_id) GROUP BY p.client_id
 """
+
+MISSED_DEAL_STARTS_SQL = """
+WITH s AS (SELECT deal_id, MIN(sector_start_epoch) AS started FROM market_deal_states WHERE sector_start_epoch > 0 GROUP BY deal_id),
+p AS (SELECT DISTINCT deal_id, client_id, provider_id, padded_piece_size, start_epoch FROM market_deal_proposals)
+SELECT p.*, started AS started_epoch FROM p LEFT JOIN s USING (deal_id)
+WHERE start_epoch < (SELECT MAX(height) FROM (SELECT height FROM market_deal_states UNION ALL SELECT height FROM market_deal_proposals))
+  AND (started IS NULL OR started > start_epoch)
+"""

@@ -228,3 +228,43 @@ def sector_onboarding_daily(spark, base_dir, state_dir, genesis: int = GENESIS,
     stream = table_stream(spark, base_dir, table, max_files_per_trigger)
     q = _run(stream, process, f"{state_dir}/checkpoint", available_now)
     return _result(store, by_day, "totals", q, available_now)
+
+
+def missed_deal_starts(spark, base_dir, state_dir, available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Deals that their provider didn't start by the agreed height, from proposal and deal-state streams.
+
+    A deal is judged by the greatest height seen in either table, so one that was reported as
+    missed disappears when a late row shows a start in time, and others appear as the chain
+    goes on.  ``started_epoch`` is the actual, late start, null if there is none yet.  Per deal
+    only its terms and earliest start are kept.
+    """
+    store = BucketedTables(spark, f"{state_dir}/state")
+    tables = ("market_deal_proposals", "market_deal_states")
+    terms = ["start_epoch", "client_id", "provider_id", "padded_piece_size"]
+
+    def one_per_deal(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("deal_id").agg(F.min("terms").alias("terms"), F.min("started_epoch").alias("started_epoch"))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("clock").agg(F.max("height").alias("height")).where("height IS NOT NULL")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if store.is_applied(str(batch_id)):
+            return
+        proposals, states = (split(batch, name) for name in tables)
+        started = F.when(F.col("sector_start_epoch") > 0, F.col("sector_start_epoch")).alias("started_epoch")
+        rows = proposals.select("deal_id", F.struct(*terms).alias("terms")).unionByName(
+            states.select("deal_id", started), allowMissingColumns=True)
+        heights = latest(batch.select(F.lit("chain").alias("clock"), "height"))
+        store.commit(str(batch_id), store.change("deals", ["deal_id"], one_per_deal(rows), one_per_deal),
+                     store.change("clock", ["clock"], heights, latest))
+
+    def missed(deals: DataFrame) -> DataFrame:
+        now = store.read("clock").select(F.col("height").alias("now"))  # one row
+        late = F.col("started_epoch").isNull() | (F.col("started_epoch") > F.col("terms.start_epoch"))
+        return deals.join(F.broadcast(now)).where((F.col("terms.start_epoch") < F.col("now")) & late).select(
+            "deal_id", "terms.client_id", "terms.provider_id", "terms.padded_piece_size", "terms.start_epoch", "started_epoch")
+
+    streams = {name: table_stream(spark, base_dir, name, max_files_per_trigger) for name in tables}
+    q = _run(tagged_union(streams), process, f"{state_dir}/checkpoint", available_now)
+    return _result(store, missed, "deals", q, available_now)

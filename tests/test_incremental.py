@@ -11,6 +11,8 @@ from chainpulse import jobs, testing
 from chainpulse.plans import maintenance
 from chainpulse.sources.bucketed import BucketedTables
 from chainpulse.sources.tables import read_table
+from chainpulse.streaming import rollups
+from tests.helpers import table
 
 TABLES = ["block_headers", "chain_economics", "chain_powers", "chain_rewards", "miner_sector_infos",
           "market_deal_states", "market_deal_proposals", "price_payloads"]
@@ -170,3 +172,22 @@ def test_report_refresh_keeps_null_group_for_facts_with_blocks(spark, sf001, tmp
     out = jobs.health_report_incremental_refresh(spark, data, as_of=1716091200, out_dir=report_dir)
     assert decisions == [False]
     _same(out, jobs.health_report_build(spark, data, as_of=1716091200, out_dir=str(tmp_path / "b")))
+
+
+def test_missed_deals_come_and_go_with_late_rows(spark, tmp_path):
+    """Each step is a restart of the stream; files keep arriving in its folder."""
+    data, state = tmp_path / "data", str(tmp_path / "state")
+
+    def run(proposals, states):
+        table(spark, "market_deal_proposals", [
+            {"deal_id": d, "height": h, "start_epoch": e, "client_id": "c", "provider_id": "p", "padded_piece_size": 8} for d, h, e in proposals]
+        ).coalesce(1).write.mode("append").parquet(str(data / "market_deal_proposals.parquet"))
+        table(spark, "market_deal_states", [{"deal_id": d, "height": h, "sector_start_epoch": e} for d, h, e in states]
+              ).coalesce(1).write.mode("append").parquet(str(data / "market_deal_states.parquet"))
+        found = rollups.missed_deal_starts(spark, str(data), state).collect()
+        return sorted((r["deal_id"], r["started_epoch"]) for r in found)
+
+    assert run([(1, 1, 10), (2, 1, 20), (3, 1, 30)], [(1, 11, -1)]) == [(1, None)]
+    assert run([(2, 1, 20)], [(9, 25, 5), (1, 25, 12)]) == [(1, 12), (2, None)]      # time goes on; 1 started too late
+    assert run([], [(2, 24, 20), (2, 26, 22)]) == [(1, 12)]                          # a late row: 2 started in time
+    assert run([(9, 2, 4)], [(3, 40, -1)]) == [(1, 12), (3, None), (9, 5)]           # a proposal after its states

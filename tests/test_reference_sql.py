@@ -17,6 +17,7 @@ from chainpulse.plans import (
 )
 
 CASES = {
+    "streaming_missed_deal_starts": deals_sql.MISSED_DEAL_STARTS_SQL,
     "provider_income_monthly": providers_sql.PROVIDER_INCOME_MONTHLY_SQL,
     "provider_outage_impact": providers_sql.PROVIDER_OUTAGE_IMPACT_SQL,
     "verified_client_spread": deals_sql.VERIFIED_CLIENT_SPREAD_SQL,
