@@ -84,16 +84,20 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Runs of 50-word windows that also start in a document with a smaller id: _doc, _text, start, windows."""
+    """Runs of 50-word windows that also start in a document with a smaller id: _doc, _text, start, windows.
+
+    What is known of each anchor is stored before rows are joined with it.  The join then sends a
+    small table to all tasks, or splits the partition of a passage that very many documents have.
+    """
     texts = docs.select(*_identity(), "text")
     seeds = stored(texts.mapInArrow(
         _seeds, "anchor long, stretch long, _doc long, _text long, start int, windows int"), "seeds")
-    shared = (seeds.groupBy("anchor")
+    shared = stored(seeds.groupBy("anchor")
               .agg(F.min("_doc").alias("a"), F.max("_doc").alias("b"),
                    (F.min("stretch") != F.max("stretch")).alias("differs"))
-              .filter("a < b").select("anchor", "differs"))
+              .filter("a < b").select("anchor", "differs"), "shared-anchors")
     met = stored(seeds.join(shared, "anchor"), "met-seeds")
-    sources = met.groupBy("anchor", "stretch").agg(F.min("_doc").alias("source"))
+    sources = stored(met.groupBy("anchor", "stretch").agg(F.min("_doc").alias("source")), "sources")
     met = met.join(sources, ["anchor", "stretch"])
     whole = met.filter("source < _doc").select("_doc", "_text", "start", "windows")
 
@@ -102,8 +106,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                  .agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("stretches")))
     windows = stored(texts.join(open_ends, ["_doc", "_text"]).mapInArrow(
         _window_rows, "anchor long, window long, _doc long, _text long, start int"), "windows")
-    first = (windows.groupBy("anchor", "window").agg(F.min("_doc").alias("source"), F.max("_doc").alias("last"))
-             .filter("source < last").drop("last"))
+    first = stored(windows.groupBy("anchor", "window").agg(F.min("_doc").alias("source"), F.max("_doc").alias("last"))
+             .filter("source < last").drop("last"), "first-windows")
     partial = (windows.join(first, ["anchor", "window"]).filter("source < _doc")
                .select("_doc", "_text", "start", F.lit(1).alias("windows")))
     return whole.unionByName(partial)
