@@ -36,6 +36,8 @@ _SPLITS = 6
 _FIRST_SAMPLES = 4
 _BUCKET = 128
 _BLOCK = 512
+#: Shingles, 8 bytes each, that a block of texts holds on average at most.
+_BLOCK_SHINGLES = 4_000_000
 #: Proposed sets whose identities, some 40 bytes each, are sent to all tasks instead of shuffling all texts.
 _SENT_TO_ALL = 1_000_000
 #: Five standard deviations of a 64-minima estimate near the threshold.
@@ -128,9 +130,9 @@ def _sketched(runs: int, threshold: float):
                 rows, nodes = (np.concatenate(x) for x in zip(*found, strict=True))
                 take = pa.array(s.first + full)
                 yield pa.RecordBatch.from_arrays(
-                    [doc.take(take), text.take(take), pa.array(mix(marks).view(np.int64)),
+                    [doc.take(take), text.take(take), pa.array(mix(marks).view(np.int64)), pa.array(np.diff(edges)[full]),
                      pa.array([x.tobytes() for x in sketches.astype("<u4")], pa.binary()), _lists(rows, nodes, len(full))],
-                    ["_doc", "_text", "set", "sketch", "nodes"])
+                    ["_doc", "_text", "set", "size", "sketch", "nodes"])
 
     return of
 
@@ -290,20 +292,22 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     fingerprints.
 
     Texts with equal sets are compared once.  Groups of any size are compared whole, in
-    blocks that one task can hold.
+    blocks of as many texts, or as long ones, as one task can hold.
     """
     texts = docs.select(*_identity(), "text")
     rows = stored(texts.mapInArrow(
-        _sketched(runs_for(recall, threshold), threshold), "_doc long, _text long, set long, sketch binary, nodes array<long>"),
+        _sketched(runs_for(recall, threshold), threshold),
+        "_doc long, _text long, set long, size long, sketch binary, nodes array<long>"),
         "sketches")
     sets = rows.groupBy("set").agg(F.first("sketch").alias("sketch"), F.first("nodes").alias("nodes"))
-    classes = rows.groupBy("set").agg(F.count("*").alias("copies"), F.min(F.struct("_doc", "_text")).alias("source"))
+    classes = rows.groupBy("set").agg(F.count("*").alias("copies"), F.min(F.struct("_doc", "_text")).alias("source"), F.first("size").alias("size"))
     proposed = components(_proposed_links(sets, threshold)).select(F.col("node").alias("set"), F.col("component").alias("group"))
 
-    members = stored(proposed.join(classes, "set").select("group", "set", "copies", "source.*"), "proposed")
-    blocks = members.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    n_members = members.count()
-    n_tasks = max(1, n_members // _BLOCK)
+    members = stored(proposed.join(classes, "set").select("group", "set", "copies", "size", "source.*"), "proposed")
+    needed = F.greatest(F.count("*") / _BLOCK, F.least(F.sum("size") / _BLOCK_SHINGLES, F.count("*")))
+    blocks = members.groupBy("group").agg(F.ceil(needed).cast("int").alias("blocks"))
+    n_members, n_shingles = members.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    n_tasks = max(1, n_members // _BLOCK, n_shingles // _BLOCK_SHINGLES)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     placed = (texts.join(F.broadcast(members) if n_members <= _SENT_TO_ALL else members, ["_doc", "_text"]).dropDuplicates(["set"])
               .select("group", "set", "copies", "text").mapInArrow(
