@@ -11,6 +11,7 @@ statistics by word number, and one array of word-number pairs.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
@@ -35,9 +36,14 @@ _PACKED = "shard int, kind int, keys binary, counts binary"
 _ONCE, _TWICE, _OFTEN, _FOLLOWS = range(4)
 
 
+def _open(address: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of an address as Spark writes it; its s3a and s3n are plain s3 here."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+
+
 def _write(folder: str, arrays: Iterable[np.ndarray]) -> str:
     """Writes int64 arrays one after another to a new file; an attempt that is lost leaves one that nobody reads."""
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = _open(folder)
     store.create_dir(path, recursive=True)
     name = uuid.uuid4().hex
     with store.open_output_stream(f"{path}/{name}") as f:
@@ -50,7 +56,7 @@ def _map(file: str, n: int) -> np.ndarray:
     """The arrays of a file, each of length ``n``, mapped into memory."""
     if not n:
         return np.zeros((2, 0), dtype="<i8")
-    store, path = fs.FileSystem.from_uri(file)
+    store, path = _open(file)
     if isinstance(store, fs.LocalFileSystem):
         return np.memmap(path, dtype="<i8", mode="r").reshape(-1, n)
     with tempfile.TemporaryFile() as copy, store.open_input_stream(path) as f:

@@ -92,8 +92,9 @@ def test_one_document_of_each_near_group_stays(docs, no_docs):
     assert near.keep_one_of_each(no_docs).count() == 0
 
 
-def test_near_groups_larger_than_a_block(spark, monkeypatch):
-    monkeypatch.setattr(near, "_BLOCK", 8)
+@pytest.mark.parametrize("limit, size", [("_BLOCK", 8), ("_BLOCK_SHINGLES", 2000)])
+def test_near_groups_larger_than_a_block(spark, monkeypatch, limit, size):
+    monkeypatch.setattr(near, limit, size)
     monkeypatch.setattr(near, "_BUCKET", 4)
     base = [f"x{i}" for i in range(300)]
     many = spark.createDataFrame([(i, " ".join([*base[:i], "new", *base[i + 1 :]])) for i in range(40)], "doc_id long, text string")
