@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chainpulse.functions.units import GENESIS
 from chainpulse.plans import (
-    adhoc, alerts, audit, blocks, clients, deals, gaps, income, live_deals, maintenance, network, outages, prices, providers,
+    adhoc, alerts, audit, blocks, clients, deals, forecast, gaps, income, live_deals, maintenance, network, outages, prices, providers,
     publish, refresh, report, sectors, supply,
 )
 from chainpulse.session import configure, scratch_path
@@ -532,6 +532,16 @@ def health_report_alerts(spark: SparkSession, base_dir: str, as_of: int | None =
     return scored
 
 
+def health_report_forecast(spark: SparkSession, base_dir: str, as_of: int | None = None, out_dir: str | None = None):
+    """Forecast every report series 30 days ahead and test it on its last 30; write forecasts and, apart, expected declines."""
+    path = _out(spark, "health_report_forecast", out_dir)
+    report_rows = health_report_build(spark, base_dir, as_of, f"{path}/report")
+    forecast.forecast_report(report_rows).write.mode("errorifexists").parquet(f"{path}/forecasts")
+    forecasts = spark.read.parquet(f"{path}/forecasts")
+    forecast.expected_declines(forecasts).write.mode("errorifexists").parquet(f"{path}/declines")
+    return forecasts
+
+
 def report_result_sizes(spark: SparkSession, base_dir: str, as_of: int | None = None):
     """Row and column counts of each dashboard metric's result."""
     tables = _report_tables(spark, base_dir)

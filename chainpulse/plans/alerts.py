@@ -14,7 +14,7 @@ THRESHOLD = 5.0
 _MAD_TO_SIGMA = 1.4826
 
 
-def _median(ordered: Column) -> Column:
+def median(ordered: Column) -> Column:
     """Median of a sorted array; the mean of the middle two for an even length."""
     n = F.size(ordered)
     return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
@@ -32,9 +32,9 @@ def score_report(report: DataFrame) -> DataFrame:
     points = report.where(F.col("time").isNotNull() & F.col("value").isNotNull()).select(
         "metric", "variable", "time", "value", F.collect_list("value").over(before).alias("history"))
     enough = F.size("history") >= MIN_HISTORY
-    based = points.withColumn("history", F.when(enough, F.sort_array("history"))).withColumn("baseline", _median(F.col("history")))
+    based = points.withColumn("history", F.when(enough, F.sort_array("history"))).withColumn("baseline", median(F.col("history")))
     spread = based.withColumn("away", F.sort_array(F.transform("history", lambda v: F.abs(v - F.col("baseline"))))).withColumn(
-        "spread", _median(F.col("away")))
+        "spread", median(F.col("away")))
     score = F.when(F.col("spread") > 1e-9 * F.abs("baseline"), (F.col("value") - F.col("baseline")) / (_MAD_TO_SIGMA * F.col("spread")))
     return spread.withColumn("score", score).select(
         "metric", "variable", "time", "value", "baseline", "spread", "score",
