@@ -4,7 +4,7 @@ Each text is a set of five-word shingles, sketched by 64 minima.  A run samples
 tokens of each sketch, at a rate of 1 / threshold per set, and sets that chose the same
 token meet in a bucket.  Large buckets are split again by further samples, which pairs
 below the threshold rarely survive, until they are small enough to be compared by brute
-force.  Runs are repeated until a pair at the threshold is found with the wanted
+force; members that are near to such a bucket's centre are linked with it at once.  Runs are repeated until a pair at the threshold is found with the wanted
 probability.
 
 What meets this way only proposes groups.  Within a group the whole shingle sets are
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ _SPLITS = 6
 #: Samples of the first split: more of them cost crowded buckets only, more runs cost every text.
 _FIRST_SAMPLES = 4
 _BUCKET = 128
+#: Members, on average, that the centre of a crowded bucket is taken from.  It only saves work: no link depends on it.
+_CENTRE_OF = 64
 _BLOCK = 512
 #: Shingles, 8 bytes each, that a block of texts holds on average at most.
 _BLOCK_SHINGLES = 4_000_000
@@ -100,6 +103,11 @@ def _sketch_column(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype="<u4").reshape(-1, _BINS)
 
 
+def _agreement(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of bins in which two sketches agree, and of those that either fills."""
+    return ((x == y) & (x != 0)).sum(axis=1), ((x | y) != 0).sum(axis=1)
+
+
 def _lists(rows: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
     order = np.argsort(rows, kind="stable")
     offsets = np.searchsorted(rows[order], np.arange(n + 1)).astype(np.int32)
@@ -137,22 +145,37 @@ def _sketched(runs: int, threshold: float):
     return of
 
 
-def _split(threshold: float):
-    """Follows each member of a crowded bucket along further samples; gives the buckets of every split on its way."""
+def _centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Middle value of each bin over some members of a bucket: the common one wherever most of them agree."""
+    for batch in batches:
+        found = [np.sort(_sketch_column(x.values), axis=0)[len(x) // 2].tobytes() for x in batch["sketches"]]
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.binary())], ["node", "centre"])
+
+
+def _split(threshold: float, samples: int):
+    """Deals the members of crowded buckets to smaller ones by further samples, but for those that are near its centre.
+
+    Whoever could be linked with a member near the centre is still alike to the centre itself:
+    all of these are linked with the bucket, and the near ones need no further look.
+    """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        again = mix(np.arange(1, _FIRST_SAMPLES + 1, dtype=np.uint64))
+        again = mix(np.arange(1, samples + 1, dtype=np.uint64))
         for batch in (b.slice(i, _BLOCK) for b in batches for i in range(0, b.num_rows, _BLOCK)):
-            tokens = _tokens(_sketch_column(batch["sketch"]))
-            rows = np.repeat(np.arange(len(tokens)), _FIRST_SAMPLES)
-            nodes = (batch["node"].to_numpy().view(np.uint64)[:, None] ^ again).reshape(-1)
-            for depth in range(1, _SPLITS + 1):
-                kept, chosen = _chosen(tokens[rows], nodes, threshold)
-                rows, parents, nodes = rows[kept], nodes[kept], chosen
-                yield pa.RecordBatch.from_arrays(
-                    [batch["set"].take(pa.array(rows)), pa.array(nodes.view(np.int64)), pa.array(parents.view(np.int64)),
-                     pa.array(np.full(len(rows), depth, dtype=np.int32))],
-                    ["set", "node", "parent", "depth"])
+            sketches, centres = _sketch_column(batch["sketch"]), _sketch_column(batch["centre"])
+            shared, filled = _agreement(sketches, centres)
+            linked = np.flatnonzero(shared >= (threshold - _SLACK) * filled)
+            yield pa.RecordBatch.from_arrays(
+                [batch["set"].take(pa.array(linked)), pa.nulls(len(linked), pa.binary()), batch["node"].take(pa.array(linked)),
+                 pa.array(np.ones(len(linked), dtype=bool))], ["set", "sketch", "node", "linked"])
+            rest = np.flatnonzero(shared < (1 - _SLACK / 2) * filled)
+            rows = np.repeat(rest, samples)
+            nodes = (batch["node"].to_numpy().view(np.uint64)[rest, None] ^ again).reshape(-1)
+            kept, chosen = _chosen(_tokens(sketches[rows]), nodes, threshold)
+            at = pa.array(rows[kept])
+            yield pa.RecordBatch.from_arrays(
+                [batch["set"].take(at), batch["sketch"].take(at), pa.array(chosen.view(np.int64)),
+                 pa.array(np.zeros(len(at), dtype=bool))], ["set", "sketch", "node", "linked"])
 
     return of
 
@@ -180,8 +203,8 @@ def _compared(threshold: float):
             at = np.flatnonzero(nodes[step:] == nodes[:-step])
             if not len(at):
                 break
-            x, y = sketches[at], sketches[at + step]
-            alike = ((x == y) & (x != 0)).sum(axis=1) >= (threshold - _SLACK) * ((x | y) != 0).sum(axis=1)
+            shared, filled = _agreement(sketches[at], sketches[at + step])
+            alike = shared >= (threshold - _SLACK) * filled
             pairs.append(np.stack([at[alike], at[alike] + step]))
         root = _roots(len(nodes), *np.concatenate(pairs, axis=1))
         other = np.flatnonzero(root != np.arange(len(root)))
@@ -206,27 +229,31 @@ def _compared(threshold: float):
 
 
 def _proposed_links(sets: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) between shingle sets that met and look alike."""
-    members = sets.select("set", F.explode("nodes").alias("node"))
-    sizes = members.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
-    met = members.join(sizes, "node")
+    """Links (a, b) between shingle sets that met and look alike, or between a set and a bucket full of its like."""
     sketches = sets.select("set", "sketch")
-    deep = stored(met.filter(F.col("n") > _BUCKET).join(sketches, "set").select("set", "sketch", "node").mapInArrow(
-        _split(threshold), "set long, node long, parent long, depth int"), "split")
-    buckets = stored(deep.groupBy("node").agg(F.count("*").alias("n"), F.min("set").alias("b"), F.first("parent").alias("parent"),
-                                              F.first("depth").alias("depth")).filter("n > 1"), "buckets")
-    # A bucket is compared as soon as it is small: its own parts need no further look.
-    crowded = buckets.filter(F.col("n") > _BUCKET)
-    small = buckets.filter(F.col("n") <= _BUCKET)
-    reached = small.filter("depth = 1").select("node").unionByName(
-        small.filter("depth > 1").join(crowded.select(F.col("node").alias("parent")), "parent", "left_semi").select("node"))
-    compared = (met.filter(F.col("n") <= _BUCKET).select("set", "node").unionByName(deep.join(reached, "node").select("set", "node"))
-                .join(sketches, "set"))
-    # Only near copies stay together through all splits: they go on to the exact comparison as they are.
-    crowds = (deep.filter(F.col("depth") == _SPLITS).join(crowded.filter(F.col("depth") == _SPLITS).select("node", "b"), "node")
-              .select(F.col("set").alias("a"), "b"))
-    return (compared.select("set", "sketch", "node").repartition("node").sortWithinPartitions("node")
-            .mapInArrow(_compared(threshold), "a long, b long").unionByName(crowds))
+    members = sets.select("set", F.explode("nodes").alias("node"))
+    small, links = [], []
+    for depth in range(_SPLITS + 1):
+        sizes = members.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
+        met = members.join(sizes, "node")
+        small.append(met.filter(F.col("n") <= _BUCKET).drop("n"))
+        crowded = met.filter(F.col("n") > _BUCKET)
+        if depth == _SPLITS:  # only near copies stay together for so long: the exact comparison tells them apart
+            links.append(crowded.select(F.col("set").alias("a"), F.col("node").alias("b")))
+            break
+        if not depth:
+            small[0], crowded = small[0].join(sketches, "set"), crowded.join(sketches, "set")
+        crowded = stored(crowded.select("set", "sketch", "node", "n"), "crowded")
+        if crowded.isEmpty():
+            break
+        some = crowded.filter(F.pmod(F.xxhash64("set", "node"), "n") < _CENTRE_OF)
+        centres = some.groupBy("node").agg(F.collect_list("sketch").alias("sketches")).mapInArrow(_centres, "node long, centre binary")
+        split = stored(crowded.join(centres, "node").select("set", "sketch", "node", "centre").mapInArrow(
+            _split(threshold, 1 if depth else _FIRST_SAMPLES), "set long, sketch binary, node long, linked boolean"), "split")
+        links.append(split.filter("linked").select(F.col("set").alias("a"), F.col("node").alias("b")))
+        members = split.filter("not linked").drop("linked")
+    compared = reduce(DataFrame.unionByName, small).select("set", "sketch", "node").repartition("node").sortWithinPartitions("node")
+    return reduce(DataFrame.unionByName, links, compared.mapInArrow(_compared(threshold), "a long, b long"))
 
 
 def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
