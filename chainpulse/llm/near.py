@@ -4,8 +4,8 @@ Each text is a set of five-word shingles, sketched by 64 minima.  A run samples
 tokens of each sketch, at a rate of 1 / threshold per set, and sets that chose the same
 token meet in a bucket.  Large buckets are split again by further samples, which pairs
 below the threshold rarely survive, until they are small enough to be compared by brute
-force; members that are near to such a bucket's centre are linked with it at once.  Runs are repeated until a pair at the threshold is found with the wanted
-probability.
+force; members that are near to such a bucket's centre are linked with it at once.  Runs
+are repeated until a pair at the threshold is found with the wanted probability.
 
 What meets this way only proposes groups.  Within a group the whole shingle sets are
 compared, so every link that is reported is exact.

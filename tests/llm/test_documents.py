@@ -101,6 +101,19 @@ def test_near_groups_larger_than_a_block(spark, monkeypatch, limit, size):
     assert rows_of(near.near_duplicate_groups(many)) == Counter((i, 0, 39) for i in range(40))
 
 
+def test_texts_at_the_edge_of_a_large_group_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(near, "_BUCKET", 8)
+    base, rows = [f"x{i}" for i in range(400)], []
+    for i in range(40):  # made-up near copies, and one text beside each fourth that is just alike enough
+        copy = [*base[: 10 * i], f"new{i}", *base[10 * i + 1 :]]
+        rows.append((i, " ".join(copy)))
+        if i % 4 == 0:
+            rows.append((100 + i, " ".join(f"edge{i}" if k % 50 == i else w for k, w in enumerate(copy))))
+    links = linked(rows)
+    got = near.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["n_links"] for r in got.collect()} == {i: len(x) for (i, _), x in zip(rows, links, strict=True)}
+
+
 def test_near_pairs_made_of_widespread_passages(spark, monkeypatch):
     monkeypatch.setattr(near, "_BUCKET", 8)
     draw, rows = random.Random(5), []
