@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from chainpulse.llm import licenses, urls, vectors
@@ -62,6 +63,31 @@ def test_top_k_is_exact(spark, monkeypatch, scale):
     assert vectors.nearest_by_inner_product(table.limit(0)).count() == 0
 
 
+def test_queries_for_every_block_stay_out_of_the_driver(spark):
+    r = random.Random(5)
+    table = spark.createDataFrame([(i, [r.gauss(0, 1) for _ in range(8)]) for i in range(200)], "vec_id long, embedding array<double>")
+    found = vectors.nearest_by_inner_product(table)
+    assert len(found.collect()) == 20
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("outlier", [1, 1 << 20])
+def test_bounds_lose_no_neighbour(monkeypatch, outlier):
+    monkeypatch.setattr(vectors, "_TILE", 64)
+    r = np.random.default_rng(6)
+    block = r.normal(0, 30, (500, 12)).astype(np.int64)
+    block[r.integers(0, 500, 150)] = block[3]
+    block[r.integers(0, 500, 60)] = 0
+    block[::50, 0] *= outlier
+    rows = np.arange(500)
+    asks = np.concatenate([rows[::7], [3]])
+    scores = block[asks] @ block.T
+    scores[np.arange(len(asks)), asks] = -(1 << 62)
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    q, v, score = vectors._best(block[asks], asks, block, rows, vectors._large_values(block), 5)
+    assert (v.reshape(-1, 5) == expected).all() and (score == scores[q, v]).all()
+
+
 def test_scores_beyond_64_bits_are_refused(spark):
     with pytest.raises(ValueError, match="too large"):
         vectors.nearest_by_inner_product(spark.createDataFrame([(0, [1e9, 0.0]), (1, [1e9, 1.0])], "vec_id long, embedding array<double>"))
