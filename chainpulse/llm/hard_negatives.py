@@ -1,9 +1,10 @@
 """Hard-negative mining by exact inner products from lookup tables.
 
-Candidates are stored as bit planes: one byte holds one bit of eight components.  For each
+Candidates are split into bit planes: one byte holds one bit of eight components.  For each
 anchor and each eight dimensions, a table lists the sums of all 256 subsets of the anchor's
 components.  A byte looks up its subset's sum, and shifting and adding the planes gives the
-full product, so no score is estimated and no candidate is skipped.
+full product, so no score is estimated.  Positives are sought among the vectors of the
+anchor's own label, negatives among all others.
 """
 
 from __future__ import annotations
@@ -11,89 +12,118 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainpulse.llm.tables import stored
-from chainpulse.llm.vectors import check_magnitudes, quantised
+from chainpulse.llm.vectors import Best, block_count, meet, packed, whole_numbers
 
 _NO_ID = (1 << 63) - 1
-_BLOCK = 2048
-_ANCHORS = 128
+_BLOCK = 1 << 17
+_ANCHORS = 512
+_TILE = 256
 
 
 def _bit_planes(values: np.ndarray) -> np.ndarray:
     """Bytes by (plane, eight dimensions, vector); the last plane is the sign of two's complement."""
     values = np.pad(values, ((0, 0), (0, -values.shape[1] % 8)))
     n_planes = max(int(values.max()), -int(values.min())).bit_length() + 1
-    return np.stack([np.packbits(((values >> b) & 1).astype(np.uint8), axis=1, bitorder="little").T for b in range(n_planes)])
-
-
-def _scores(anchors: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """Inner products by (vector, anchor)."""
-    anchors = np.pad(anchors, ((0, 0), (0, -anchors.shape[1] % 8)))
-    total = np.zeros((planes.shape[2], len(anchors)), dtype=np.int64)
-    for group in range(planes.shape[1]):
-        sums = np.zeros((1, len(anchors)), dtype=np.int64)
-        for component in anchors[:, 8 * group : 8 * group + 8].T:
-            sums = np.concatenate([sums, sums + component])
-        part = -sums[planes[-1, group]]
-        for plane in planes[-2::-1, group]:
-            part <<= 1
-            part += sums[plane]
-        total += part
-    return total
-
-
-def _block(table: pa.Table) -> pa.Table:
-    """One block of candidates in ascending order of id."""
-    table = table.sort_by("vec_id")
-    planes = _bit_planes(np.array(table["v"].to_pylist(), dtype=np.int64))
-    return pa.table({"size": table["size"][:1], "block": table["block"][:1], "n_planes": pa.array([len(planes)], pa.int32()),
-                     "planes": [planes.tobytes()]}
-                    | {c: [table[c].to_numpy().tobytes()] for c in ("vec_id", "row", "label")})
-
-
-def _positives(scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, same: np.ndarray, anchor: dict, k: int) -> Iterator[tuple]:
-    """The best ``k`` of the anchor's own label: anchor row, 0, id, score."""
-    best = np.flatnonzero(same & (rows != anchor["row"]))
-    best = best[np.argsort(-scores[best], kind="stable")[:k]]
-    for at in best.tolist():
-        yield anchor["row"], 0, ids[at], scores[at]
-
-
-def _negatives(scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, same: np.ndarray, anchor: dict, k: int,
-               low: int, high: int) -> Iterator[tuple]:
+    return np.stack([np.packbits(((values >> min(b, 8 * values.itemsize - 1)) & 1).astype(np.uint8), axis=1, bitorder="little").T
+                     for b in range(n_planes)])
+
+
+def _holds(most: int) -> type:
+    return next((t for t in (np.int16, np.int32) if most < np.iinfo(t).max), np.int64)
+
+
+def _scores(anchors: np.ndarray, planes: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some of the ``places`` at a time, with their inner products by (vector, anchor)."""
+    anchors = np.pad(anchors, ((0, 0), (0, -anchors.shape[1] % 8))).astype(np.int64)
+    most = int(np.abs(anchors).sum(axis=1).max())
+    subsets = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
+    tables = [(subsets @ anchors[:, i : i + 8].T).astype(_holds(most)) for i in range(0, anchors.shape[1], 8)]
+    span = max(1, (np.iinfo(tables[0].dtype).max // max(most, 1)).bit_length() - 1)  # planes that fit before a wider sum
+    for start in range(0, len(places), _TILE):
+        some = places[start : start + _TILE]
+        total = np.zeros((len(some), len(anchors)), dtype=_holds(most << len(planes)))
+        found = np.empty(total.shape, dtype=tables[0].dtype)
+        tile = planes[::-1, :, some]
+        for first in range(0, len(tile), span):
+            part = np.zeros_like(found)
+            for b, plane in enumerate(tile[first : first + span], first):
+                part <<= 1
+                for table, bits in zip(tables, plane, strict=True):
+                    part += np.take(table, bits, axis=0, out=found, mode="clip")
+                if b == 0:
+                    np.negative(part, out=part)
+            total <<= len(tile[first : first + span])
+            total += part
+        yield some, total
+
+
+def _within(scores: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vector and anchor of the scores from ``low`` to ``high``."""
+    kind = np.iinfo(scores.dtype)
+    low, high = (np.clip(x, kind.min + 1, kind.max).astype(scores.dtype) for x in (low, high))
+    return np.divmod(np.flatnonzero((scores >= low) & (scores <= high)), scores.shape[1])
+
+
+def _kth(ordered: np.ndarray, high: np.ndarray, k: int) -> np.ndarray:
+    """Each anchor's ``k``-th highest score up to ``high``, or the least number if there are fewer."""
+    at = (ordered <= high).sum(axis=0) - k
+    kth = np.take_along_axis(ordered, np.maximum(at, 0)[None], axis=0)[0].astype(np.int64)
+    return np.where(at >= 0, kth, -(1 << 63))
+
+
+def _positives(block: dict, group: dict, k: int) -> list[np.ndarray]:
+    """The best ``k`` of each anchor's own label: anchor row, 0, id, score."""
+    out = []
+    for label in np.unique(group["label"]):
+        asking, places = np.flatnonzero(group["label"] == label), np.flatnonzero(block["label"] == label)
+        rows, best = group["row"][asking], Best(k, np.full(len(asking), -(1 << 63)))
+        for some, scores in _scores(group["v"][asking], block["planes"], places):
+            if some[0] == places[0]:
+                best.least = _kth(np.sort(scores, axis=0), np.full(len(asking), (1 << 63) - 1), k + 1)
+            v, a = _within(scores, best.least, np.full(len(asking), (1 << 63) - 1))
+            score, v = scores[v, a], some[v]
+            other = block["row"][v] != rows[a]
+            best.add(a[other], v[other], score[other])
+        a, v, score = best.settle()
+        out.append(np.stack([rows[a], np.zeros_like(a), block["vec_id"][v], score]))
+    return list(np.concatenate(out, axis=1))
+
+
+def _negatives(block: dict, group: dict, k: int, low: int, high: int) -> list[np.ndarray]:
     """For each positive the best ``k`` of other labels within its limits: anchor row, positive's rank, id, score."""
-    other = np.flatnonzero(~same)
-    other = other[np.argsort(-scores[other], kind="stable")]
-    falling = -100 * scores[other]
-    for positive in anchor["positives"]:
-        first = np.searchsorted(falling, -high * positive["score"], "left")
-        last = np.searchsorted(falling, -low * positive["score"], "right")
-        for at in other[first : min(last, first + k)].tolist():
-            yield anchor["row"], positive["rank"], ids[at], scores[at]
-
-
-def _search(anchors: DataFrame, index: DataFrame, n_blocks: int, pick: Callable[..., Iterator[tuple]], k: int, **limits) -> DataFrame:
+    positives = np.stack([group[c] for c in sorted(c for c in group if c.startswith("score_"))])
+    n = len(positives)
+    least, most = -(-low * positives // 100), high * positives // 100
+    best = Best(k, np.where(least <= most, least, (1 << 63) - 1).T.ravel())
+    for some, scores in _scores(group["v"], block["planes"], np.arange(len(block["row"]))):
+        np.copyto(scores, np.iinfo(scores.dtype).min, where=block["label"][some][:, None] == group["label"])
+        if some[0] == 0:  # these show what is needed at least
+            ordered = np.sort(scores, axis=0)
+            for i in range(n):
+                best.least[i::n] = np.maximum(best.least[i::n], _kth(ordered, most[i], k))
+        v, a = _within(scores, best.least.reshape(-1, n).min(axis=1), most.max(axis=0))
+        score = scores[v, a]
+        for i in range(n):
+            fit = score <= most[i, a]
+            best.add(a[fit] * n + i, some[v[fit]], score[fit])
+    key, v, score = best.settle()
+    return [group["row"][key // n], key % n + 1, block["vec_id"][v], score]
+
+
+def _search(anchors: DataFrame, index: DataFrame, n_blocks: int, pick: Callable[..., list[np.ndarray]], k: int,
+            **limits: int) -> DataFrame:
     """``pick`` for every anchor in every block, then the best ``k`` over all blocks by score and smaller id."""
-    groups = (anchors.groupBy("size", "group").agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in batch.to_pylist():
-                ids, rows, labels = (np.frombuffer(r[c], dtype=np.int64) for c in ("vec_id", "row", "label"))
-                planes = np.frombuffer(r["planes"], dtype=np.uint8).reshape(r["n_planes"], -1, len(ids))
-                scores = _scores(np.array([a["v"] for a in r["anchors"]], dtype=np.int64), planes).T.copy()
-                found = [x for a, s in zip(r["anchors"], scores, strict=True)
-                         for x in pick(s, ids, rows, labels == a["label"], a, k, **limits)]
-                columns = np.array(found, dtype=np.int64).reshape(-1, 4).T
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "positive", "vec_id", "score"])
+    def search(block: dict, group: dict) -> list[np.ndarray]:
+        if "planes" not in block:
+            block["planes"] = _bit_planes(block["v"])
+        return pick(block, group, k, **limits)
 
     best = Window.partitionBy("row", "positive").orderBy(F.desc("score"), "vec_id")
-    return (groups.join(index, ["size", "block"]).mapInArrow(run, "row long, positive long, vec_id long, score long")
+    return (meet(index, anchors, n_blocks, search, "row long, positive long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k))
 
 
@@ -113,25 +143,20 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, n_positives: int = 5,
     candidate like any other and an anchor of its own.  A positive with a score below 0 has no
     negatives.  Components so large that a score could leave 64 bits raise an error.
     """
-    rows = stored(vectors.select(
-        F.coalesce(F.col("vec_id").cast("long"), F.lit(_NO_ID)).alias("vec_id"), F.col("label").cast("long").alias("label"),
-        quantised(F.col("embedding")).alias("v"), F.coalesce(is_anchor, F.lit(False)).alias("asks"), F.monotonically_increasing_id().alias("row"),
-    ).filter("size(v) > 0 AND label IS NOT NULL").withColumn("size", F.size("v")), "labelled-vectors")
-    check_magnitudes(rows, times=100)
-    n, n_anchors = rows.agg(F.count("*"), F.count_if("asks")).first()
-    n_blocks, n_groups = -(-n // _BLOCK) or 1, -(-n_anchors // _ANCHORS) or 1
-
-    index = stored(rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n_blocks)).cast("int")).groupBy("size", "block")
-                   .applyInArrow(_block, "size int, block int, n_planes int, planes binary, vec_id binary, row binary, label binary"),
-                   "bit-planes")
-    anchors = (rows.filter("asks").withColumn("group", F.pmod(F.xxhash64("row"), F.lit(n_groups)))
-               .select("size", "group", "row", "vec_id", "label", "v"))
-    positives = stored(_search(anchors, index, n_blocks, _positives, n_positives).select(
+    rows = whole_numbers(vectors.filter(F.col("label").cast("long").isNotNull()), "labelled-vectors",
+                         label=F.col("label").cast("long"), asks=F.coalesce(is_anchor, F.lit(False)))
+    n_blocks = block_count(rows, _BLOCK, times=100)
+    anchors = rows.filter("asks")
+    n_groups = -(-anchors.count() // _ANCHORS) or 1
+    index = packed(rows, "block", n_blocks)
+    positives = stored(_search(packed(anchors, "group", n_groups), index, n_blocks, _positives, n_positives).select(
         "row", F.col("rank").cast("long").alias("positive"), F.col("vec_id").alias("positive_id"),
         F.col("score").alias("positive_score")), "positives")
-    lists = positives.groupBy("row").agg(F.collect_list(F.struct(
-        F.col("positive").alias("rank"), F.col("positive_score").alias("score"))).alias("positives"))
-    negatives = _search(anchors.join(lists, "row"), index, n_blocks, _negatives, n_negatives, low=low, high=high)
+    scores = positives.groupBy("row").agg(*(
+        F.coalesce(F.max(F.when(F.col("positive") == i + 1, F.col("positive_score"))), F.lit(-1)).alias(f"score_{i:09}")
+        for i in range(n_positives)))
+    negatives = _search(packed(anchors.join(scores, "row"), "group", n_groups), index, n_blocks, _negatives, n_negatives,
+                        low=low, high=high)
     return (negatives.join(positives, ["row", "positive"]).join(anchors.select("row", F.col("vec_id").alias("anchor_id")), "row")
             .select(*(F.nullif(c, F.lit(_NO_ID)).alias(c) for c in ("anchor_id", "positive_id")), "rank",
                     F.nullif("vec_id", F.lit(_NO_ID)).alias("negative_id"), "positive_score", F.col("score").alias("negative_score")))

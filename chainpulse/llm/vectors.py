@@ -28,20 +28,6 @@ _QUERIES = 512
 _TILE = 2048
 
 
-def quantised(vector: Column) -> Column:
-    """floor(256 * x) of each component; null unless all are finite."""
-    x = F.transform(vector, lambda v: v.cast("double"))
-    fine = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
-    return F.when(fine, F.transform(x, lambda v: F.floor(v * SCALE)))
-
-
-def check_magnitudes(rows: DataFrame, times: int = 1) -> None:
-    """Raise an error if ``times`` an inner product of two vectors ``v`` could leave 64 bits."""
-    largest, size = rows.agg(F.max(F.greatest(F.array_max("v"), -F.array_min("v") - 1)), F.max(F.size("v"))).first()
-    if size and times * size * (largest + 1) ** 2 >= 1 << 63:
-        raise ValueError("vector components are too large for 64-bit scores")
-
-
 def _quantised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``v``: floor(256 * x) of each component as 64-bit numbers; vectors that aren't finite are left out."""
     for batch in batches:

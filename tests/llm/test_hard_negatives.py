@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,35 @@ def test_negatives_are_exact(spark, monkeypatch, scale):
     assert len(want) > 500
 
 
+def test_each_pair_is_scored_once(monkeypatch):
+    """Positives are sought in the anchor's own label only, and tiles that can't matter are left early."""
+    monkeypatch.setattr(mining, "_TILE", 32)
+    r = np.random.default_rng(7)
+    v, label, rows = r.normal(8, 30, (400, 11)).astype(np.int64), r.integers(0, 4, 400), np.arange(400)
+    v[r.integers(0, 400, 90)] = v[5]
+    block = {"v": v, "label": label, "row": rows, "vec_id": rows + 1000, "planes": mining._bit_planes(v)}
+    anchors = rows[::9]
+    group = {c: block[c][anchors] for c in ("v", "label", "row", "vec_id")}
+    scored, scores = [], mining._scores
+    monkeypatch.setattr(mining, "_scores", lambda a, planes, places: scored.append(len(a) * len(places)) or scores(a, planes, places))
+    products, own = v[anchors] @ v.T, label[anchors][:, None] == label
+    positives = np.argsort(np.where(own & (anchors[:, None] != rows), -products, 1 << 40), axis=1, kind="stable")[:, :3]
+    found = mining._positives(block, group, 3)
+    assert sum(scored) == own.sum()
+    assert sorted(zip(*(x.tolist() for x in found), strict=True)) == sorted(
+        (a, 0, p + 1000, s) for a, i, t in zip(anchors.tolist(), positives.tolist(), np.take_along_axis(products, positives, 1).tolist(), strict=True)
+        for p, s in zip(i, t, strict=True))
+
+    limits = np.take_along_axis(products, positives, 1)
+    group |= {f"score_{i}": limits[:, i] for i in range(3)}
+    want = []
+    for a, anchor in enumerate(anchors.tolist()):
+        for i, p in enumerate(limits[a].tolist()):
+            near = np.flatnonzero(~own[a] & (30 * p <= 100 * products[a]) & (100 * products[a] <= 90 * p))
+            want += [(anchor, i + 1, j + 1000, int(products[a, j])) for j in near[np.argsort(-products[a, near], kind="stable")][:4].tolist()]
+    assert sorted(zip(*(x.tolist() for x in mining._negatives(block, group, 4, 30, 90)), strict=True)) == sorted(want)
+
+
 def test_no_vectors_and_too_large_ones(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert mining.hard_negatives(none, F.lit(True)).count() == 0
